@@ -4,7 +4,7 @@ Among a million million different rows, the chance that any two share a fingerpr
 The hash is not cryptographic: it guards against accidents, not against forged rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +15,18 @@ FINGERPRINT_SCHEMA = fields(fingerprint_a=LONG, fingerprint_b=LONG)
 FINGERPRINT = tuple(FINGERPRINT_SCHEMA.names)
 
 
-def fingerprint(columns: Sequence[str] = SOURCE_COLUMNS) -> list[Column]:
-    """Two differently seeded hashes of ``columns``, named as in `FINGERPRINT`.
+def null_mask(expressions: Iterable[str]) -> str:
+    """SQL for a number whose bit ``i`` tells whether the ``i``-th of up to 63 values is null."""
+    return " | ".join(f"if({sql} IS NULL, {1 << bit}L, 0L)" for bit, sql in enumerate(expressions))
 
-    ``xxhash64`` skips nulls, so each value follows a null flag; otherwise a value that moved to an
-    empty neighbouring column would go unnoticed.
+
+def fingerprint() -> list[Column]:
+    """Two differently seeded hashes of the source columns, named as in `FINGERPRINT`.
+
+    ``xxhash64`` skips nulls, so the pattern of nulls is hashed too; otherwise a value that moved to
+    an empty neighbouring column would go unnoticed.
     """
-    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in columns)
+    values = ", ".join([null_mask(SOURCE_COLUMNS), *SOURCE_COLUMNS])
     return [
         F.expr(f"xxhash64({seed}, {values})").alias(name) for seed, name in enumerate(FINGERPRINT)
     ]

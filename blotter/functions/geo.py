@@ -27,8 +27,11 @@ def is_on_map(lat: str = "lat", lon: str = "lon") -> Column:
 
 
 def map_units(degrees: Column) -> Column:
-    """Whole ten-thousandths of a degree, so that distances and cell borders compare exactly."""
-    return F.round(degrees * UNITS_PER_DEGREE).try_cast("int")
+    """The nearest whole ten-thousandth of a degree, so that distances compare exactly.
+
+    The cast truncates; Spark's ``round`` would take each value through a slow decimal.
+    """
+    return (degrees * UNITS_PER_DEGREE + F.signum(degrees) / 2).try_cast("int")
 
 
 def cell_number(units: Column, size: int) -> Column:

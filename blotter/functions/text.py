@@ -25,10 +25,13 @@ def title_words(text: Column) -> Column:
 def title_letter_runs(text: Column) -> Column:
     """Trim white space and capitalise each run of letters: ``Club/Bat 7Th``.
 
-    ``initcap`` only starts a word after a space, so each run borrows one for the call.
+    ``initcap`` only starts a word after a space. That is enough for most texts; in the others, each
+    run of letters borrows a space for the call.
     """
-    spaced = F.regexp_replace(F.btrim(text, F.lit(WHITE_SPACE)), r"\p{L}+", " $0")
-    return F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    spaced = F.regexp_replace(trimmed, r"\p{L}+", " $0")
+    in_full = F.regexp_replace(F.initcap(spaced), r" (?=\p{L})", "")
+    return F.when(trimmed.rlike(r"[^\p{L} ]\p{L}"), in_full).otherwise(F.initcap(trimmed))
 
 
 def distinct_words(text: Column) -> Column:

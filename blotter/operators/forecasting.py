@@ -9,6 +9,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from blotter.operators.sarima import Order, predict_counts
 from blotter.operators.series import MONTHS_PER_YEAR, months_earlier, months_to_end, without_noise
@@ -35,20 +36,24 @@ def forecast(
     values = F.col("values")
     active_months = F.size(F.array_remove(values, 0.0))
     is_long = (F.size(values) >= MIN_MONTHS) & (active_months >= min_active_months)
-    fit = _predictor([order], horizon)(values, F.when(is_long, 0))
-    return (
-        _spread(_packed(series, value, keys), keys)
-        .withColumn("fit", fit)
-        .select("*", F.posexplode("fit.predictions").alias("month_index", "prediction"))
-        .select(
-            *keys,
-            F.add_months("first_month", "month_index").alias("month_period"),
-            "month_index",
-            F.get(values, "month_index").cast(series.schema[value].dataType).alias(value),
-            "prediction",
-            F.col("fit.status").alias("fit_status"),
-        )
-    )
+    packed = _packed(series, value, keys).withColumn("candidate", F.when(is_long, 0))
+    return _extended(packed, series.schema[value], keys, [order], horizon)
+
+
+def forecast_with_orders(
+    series: DataFrame,
+    value: str,
+    keys: Sequence[str],
+    orders: Sequence[Order],
+    choices: DataFrame,
+    horizon: int = DEFAULT_HORIZON,
+) -> DataFrame:
+    """Like `forecast`, with each series' ``candidate`` in ``choices`` as its place in ``orders``.
+
+    A series without a choice counts as short.
+    """
+    packed = _packed(series, value, keys).join(choices.select(*keys, "candidate"), [*keys], "left")
+    return _extended(packed, series.schema[value], keys, orders, horizon)
 
 
 def backtest(
@@ -176,6 +181,25 @@ def _packed(series: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
     return packed.where(F.size("values") > 0)
 
 
+def _extended(
+    packed: DataFrame, value: StructField, keys: Sequence[str], orders: Sequence[Order], horizon: int
+) -> DataFrame:
+    """Fit packed series, and unpack them together with their predictions."""
+    return (
+        _spread(packed, keys)
+        .withColumn("fit", _predictor(orders, horizon)("values", "candidate"))
+        .select("*", F.posexplode("fit.predictions").alias("month_index", "prediction"))
+        .select(
+            *keys,
+            F.add_months("first_month", "month_index").alias("month_period"),
+            "month_index",
+            F.get("values", "month_index").cast(value.dataType).alias(value.name),
+            "prediction",
+            F.col("fit.status").alias("fit_status"),
+        )
+    )
+
+
 def _spread(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fitting is much work on few bytes, which Spark would otherwise leave to very few tasks."""
     if not keys:

@@ -1,9 +1,9 @@
 """Grouping by closeness on integer axes, without comparing all pairs.
 
-Space is cut into cells, and only a cell and the few cells that touch it ever meet, in an equi-join.
+Space is cut into cells, and a cell meets only a fixed number of nearby cells, in an equi-join.
 """
 
-import itertools
+import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geo import cell_number
 from blotter.operators.components import EDGES_PER_TASK, connected_components
-from blotter.scratch import checkpoint, materialize
+from blotter.scratch import checkpoint
+
+_BLOCK_CELLS = 4
+_SALTS = 1024
 
 
 def merge_touching_cells(
     cells: DataFrame,
     axes: Sequence[str],
-    scope: str | None = None,
+    scope: Column | None = None,
     linked: Column | None = None,
     edges_per_task: int = EDGES_PER_TASK,
 ) -> DataFrame:
@@ -27,22 +30,12 @@ def merge_touching_cells(
     ``cells`` has one row per ``scope`` and place on the ``axes``, with a unique long ``node``. It
     is read several times. ``linked`` may demand more of two touching cells, ``near`` and ``far``.
     """
-    within = [scope] if scope else []
-    origin = (0,) * len(axes)
-    forward = [list(s) for s in itertools.product((-1, 0, 1), repeat=len(axes)) if s > origin]
-    stepped = [(F.col(axis) + F.col("step")[i]).alias(axis) for i, axis in enumerate(axes)]
-    cell = F.struct(*(name for name in cells.columns if name not in (*within, *axes)))
-
-    near = cells.withColumn("step", F.explode(F.lit(forward)))
-    pairs = near.select(*within, *stepped, cell.alias("near")).join(
-        cells.select(*within, *axes, cell.alias("far")), [*within, *axes]
-    )
-    edges = pairs.where(F.lit(True) if linked is None else linked).select(
-        (F.col(scope) if scope else F.lit("all")).alias("scope"),
-        F.col("near.node").alias("a"),
-        F.col("far.node").alias("b"),
+    pairs = _touching_pairs(cells, axes, F.lit("all") if scope is None else scope)
+    edges = (pairs if linked is None else pairs.where(linked)).select(
+        "scope", F.col("near.node").alias("a"), F.col("far.node").alias("b")
     )
-    labelled = cells.join(connected_components(edges, edges_per_task), "node", "left")
+    labels = connected_components(edges, edges_per_task)
+    labelled = cells.join(labels.hint("merge"), "node", "left")
     return labelled.withColumn("component", F.coalesce("component", "node"))
 
 
@@ -61,19 +54,46 @@ def link_nearby_points(
     """
     axes = [f"_cell_{axis}" for axis in reach]
     numbers = [cell_number(F.col(axis), distance + 1) for axis, distance in reach.items()]
-    placed = materialize(points).withColumns(dict(zip(axes, numbers)))
+    # The salt spreads a crowded cell's points over many tasks when they are given their label.
+    salt = F.pmod(F.hash(point_id), F.lit(_SALTS))
+    placed = checkpoint(points).withColumns({**dict(zip(axes, numbers)), "_salt": salt})
     cells = checkpoint(
         placed.groupBy(scope, *axes).agg(
-            F.min(point_id).alias("node"), F.collect_set(F.struct(*reach)).alias("positions")
+            F.min(point_id).alias("node"),
+            F.collect_set(F.struct(*reach)).alias("positions"),
+            F.collect_set("_salt").alias("salts"),
         )
     )
-
-    def within_reach(a: Column, b: Column) -> Column:
-        close = (F.abs(a[axis] - b[axis]) <= distance for axis, distance in reach.items())
-        return reduce(lambda all_so_far, this: all_so_far & this, close)
-
     linked = F.exists(
-        "near.positions", lambda a: F.exists("far.positions", lambda b: within_reach(a, b))
+        "near.positions", lambda a: F.exists("far.positions", lambda b: _within(a, b, reach))
+    )
+    labels = merge_touching_cells(cells, axes, F.col(scope), linked, edges_per_task).select(
+        scope, *axes, F.explode("salts").alias("_salt"), "component"
     )
-    merged = merge_touching_cells(cells, axes, scope, linked, edges_per_task)
-    return placed.join(merged.select(scope, *axes, "component"), [scope, *axes]).drop(*axes)
+    return placed.join(labels.hint("merge"), [scope, *axes, "_salt"]).drop(*axes, "_salt")
+
+
+def _touching_pairs(cells: DataFrame, axes: Sequence[str], scope: Column) -> DataFrame:
+    """Each pair of touching cells once, as the structs ``near`` and ``far``.
+
+    Sending a cell to each of its neighbours would copy it 13 times in three dimensions. Instead it
+    goes to the blocks of 4 x 4 x 4 cells that those neighbours lie in: fewer than 3 on average.
+    """
+    near = cells.select(scope.alias("scope"), F.struct(*cells.columns).alias("near"))
+    far = cells.select(scope.alias("scope"), F.struct(*cells.columns).alias("far"))
+    for axis in axes:
+        place = F.col("near")[axis]
+        reached = (place if axis == axes[0] else place - 1, place + 1)
+        blocks = F.sequence(*(cell_number(end, _BLOCK_CELLS) for end in reached))
+        near = near.withColumn(axis, F.explode(blocks))
+        far = far.withColumn(axis, cell_number(F.col("far")[axis], _BLOCK_CELLS))
+
+    a, b = F.col("near"), F.col("far")
+    in_order = F.struct(*(a[axis] for axis in axes)) < F.struct(*(b[axis] for axis in axes))
+    touching = _within(a, b, dict.fromkeys(axes, 1))
+    # Spark's size estimates ignore the copying, so it must not pick a broadcast from them.
+    return near.join(far.hint("merge"), ["scope", *axes]).where(touching & in_order)
+
+
+def _within(a: Column, b: Column, reach: Mapping[str, int]) -> Column:
+    return reduce(operator.and_, (F.abs(a[axis] - b[axis]) <= reach[axis] for axis in reach))

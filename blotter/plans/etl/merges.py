@@ -42,9 +42,9 @@ class CurrentReports:
         """Insert new reports, and replace those that have a later release than the stored one."""
         offered = latest_per_key(self._numbered(updates, "updates"), "dr_no", _RELEASE_ORDER)
         release = F.struct(*_RELEASE_ORDER)
-        held = self._table.read().select("dr_no", "started_as", release.alias("held_release"))
+        held = self._table.look_up(updates).select("dr_no", "started_as", release.alias("held"))
         newer = offered.join(held, "dr_no", "left").where(
-            F.col("held_release.update_id").isNull() | (release > F.col("held_release"))
+            F.col("held.update_id").isNull() | (release > F.col("held"))
         )
         self._table.merge(newer.select(self._SCHEMA.names))
 
@@ -76,8 +76,9 @@ class MonthlyCounts:
         )
 
     def start_from(self, staged: DataFrame) -> None:
-        """Count the staged incidents. Later merges never have to read staging again."""
-        self._count(staged, "incidents_before")
+        """Count the staged incidents, unless that is done. Merges never read staging again."""
+        if not self._tally.exists():
+            self._count(staged, "incidents_before")
 
     def merge(self, updates: DataFrame) -> None:
         """Add the incidents that have not been counted yet, however old their month."""

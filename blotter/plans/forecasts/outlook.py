@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators import forecasting, series
 from blotter.operators.forecasting import DEFAULT_HORIZON, DEFAULT_ORDER, MIN_MONTHS
 from blotter.operators.sarima import Order
 from blotter.plans.forecasts.trends import full_months, incident_series
+from blotter.scratch import checkpoint
 from blotter.sources.warehouse import publish
 from blotter.workspace import JobResult, Workspace, finish
 
@@ -107,7 +108,7 @@ def choose_orders(
     of the default order, if it is a candidate. A series too short to hold months out has no row.
     """
     scores = forecasting.score_orders(months, "incidents", keys, candidates)
-    name = F.lit([str(order) for order in candidates])[F.col("candidate")]
+    name = _names(candidates)[F.col("candidate")]
     return scores.groupBy(*keys).agg(
         F.min_by(name, F.struct(F.round("mae", 9), "candidate")).alias("best_order"),
         F.min("mae").alias("mae"),
@@ -115,3 +116,37 @@ def choose_orders(
         F.max("scored_months").alias("scored_months"),
         F.count("*").cast("int").alias("candidates"),
     )
+
+
+def forecast_with_best_orders(
+    months: DataFrame, keys: Sequence[str], candidates: Sequence[Order] = CANDIDATE_ORDERS
+) -> DataFrame:
+    """Each series' fit and forecast under its own ``best_order``, refitted to all of its months."""
+    months = checkpoint(months)
+    best = checkpoint(choose_orders(months, keys, candidates).select(*keys, "best_order"))
+    place = F.array_position(_names(candidates), F.col("best_order")) - 1
+    forecasts = forecasting.forecast_with_orders(
+        months, "incidents", keys, candidates, best.withColumn("candidate", place)
+    )
+    return forecasts.drop("month_index").join(best, [*keys], "left")
+
+
+def score_city_model(staged: DataFrame, order: Order = DEFAULT_ORDER) -> DataFrame:
+    """The city model's error on the months it was fitted to, and on months held out from it.
+
+    The first flatters a model with many coefficients, so the two naive forecasts are scored on the
+    held-out months too. Percentage errors are the same for counts as for rates.
+    """
+    months = checkpoint(full_months(staged))
+    fitted = forecasting.forecast(months, "incidents", order=order, horizon=0).select(
+        "incidents", F.lit("model_in_sample").alias("method"), "prediction"
+    )
+    held_out = forecasting.backtest(months, "incidents", order=order).select(
+        "incidents", F.col("prediction").alias("model_held_out"), "naive", "seasonal_naive"
+    )
+    predictions = fitted.unionByName(held_out.unpivot("incidents", None, "method", "prediction"))
+    return forecasting.accuracy(predictions, "incidents", ["method"])
+
+
+def _names(orders: Sequence[Order]) -> Column:
+    return F.lit([str(order) for order in orders])

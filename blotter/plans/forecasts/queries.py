@@ -68,6 +68,17 @@ def forecast_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.choose_orders(months, ["area"])
 
 
+def tuned_area_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's fit and seven-month forecast under the order that forecasts it best."""
+    months = trends.full_months(staged_reports(spark, data_dir), ["area"])
+    return outlook.forecast_with_best_orders(months, ["area"])
+
+
+def city_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city model's accuracy in sample and on held-out months, beside two naive forecasts."""
+    return outlook.score_city_model(staged_reports(spark, data_dir))
+
+
 def late_report_model(
     spark: SparkSession, data_dir: str, train_before: date | str = "2023-01-01"
 ) -> DataFrame:

@@ -1,14 +1,14 @@
 """Column-by-column profiles of the staged incidents, before and after cleaning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import is_stated_age
-from blotter.functions.fingerprint import fingerprint
+from blotter.functions.fingerprint import fingerprint, null_mask
 from blotter.functions.times import hour_of_day, report_delay
 from blotter.operators import profiling, sketches
 from blotter.operators.cleaning import ANALYSIS, ETL, FREE_TEXT_COLUMNS, Rules
-from blotter.operators.incidents import distinct_reports, incidents
+from blotter.operators.incidents import add_up, distinct_reports, incidents
 from blotter.schema import CLEANED_COLUMNS, SOURCE_COLUMNS, SOURCE_OF, SOURCE_SCHEMA
 
 CODED_COLUMNS = ("vict_descent", "vict_sex", "status_desc", "crm_cd_desc")
@@ -33,18 +33,13 @@ def null_profile(staged: DataFrame, rules: Rules = ETL) -> DataFrame:
     The percentage after is null for a column that cleaning drops. Each incident's nulls cross the
     shuffle as the bits of two numbers.
     """
-    cleaned = staged.withColumns(
-        {f"cleaned_{source}": rules.untidied(name) for name, source in SOURCE_OF.items()}
-    )
-    is_kept = [name in SOURCE_OF.values() for name in SOURCE_COLUMNS]
-    before = [f"nvl2({name}, 0, {1 << bit})" for bit, name in enumerate(SOURCE_COLUMNS)]
-    after = [
-        f"nvl2(cleaned_{name}, 0, {1 << bit})"
-        for bit, name in enumerate(SOURCE_COLUMNS)
-        if is_kept[bit]
-    ]
+    cleaned = {source: rules.untidied(name) for name, source in SOURCE_OF.items()}
+    is_kept = [name in cleaned for name in SOURCE_COLUMNS]
+    after = {f"cleaned_{name}": cleaned.get(name, F.lit(None)) for name in SOURCE_COLUMNS}
     patterns = incidents(
-        cleaned, F.expr(" | ".join(before)).alias("before"), F.expr(" | ".join(after)).alias("after")
+        staged.withColumns(after),
+        F.expr(null_mask(SOURCE_COLUMNS)).alias("before"),
+        F.expr(null_mask(after)).alias("after"),
     )
 
     def null_counts(bits: str) -> str:
@@ -83,12 +78,10 @@ def distinct_cleaned_values(staged: DataFrame, rules: Rules = ANALYSIS) -> DataF
     Repeated rows add no values, so they are not removed; free text is tidied once per spelling.
     """
     untidied = staged.select(*(rules.untidied(name).alias(name) for name in CLEANED_COLUMNS))
-    spellings = profiling.column_values(untidied).distinct()
     name, value = F.col("column_name"), F.col("value")
     tidied = [F.when(name == text, rules.tidy(text, value)) for text in FREE_TEXT_COLUMNS]
-    counts = spellings.groupBy(name).agg(
-        F.count_distinct(F.coalesce(*tidied, value)).alias("distinct_values")
-    )
+    values = add_up(profiling.value_counts(untidied), name, F.coalesce(*tidied, value))
+    counts = values.groupBy(name).agg(F.count("incidents").alias("distinct_values"))
     return profiling.for_every_column(counts, CLEANED_COLUMNS, "distinct_values")
 
 
@@ -105,6 +98,24 @@ def rule_differences(staged: DataFrame, one: Rules = ETL, other: Rules = ANALYSI
     )
 
 
+def label_spellings(staged: DataFrame) -> DataFrame:
+    """Each raw spelling of an offence, weapon or premises, with the label each rule set makes."""
+    names = ("crime_description", "weapon_description", "crime_location")
+    counts = profiling.value_counts(incidents(staged, *(SOURCE_OF[name] for name in names)))
+
+    def label(rules: Rules) -> Column:
+        is_of = F.col("column_name").eqNullSafe
+        return F.coalesce(*(F.when(is_of(SOURCE_OF[name]), rules.column(name)) for name in names))
+
+    return counts.withColumns({SOURCE_OF[name]: F.col("value") for name in names}).select(
+        "column_name",
+        F.col("value").alias("raw_value"),
+        label(ETL).alias("etl_label"),
+        label(ANALYSIS).alias("analysis_label"),
+        "incidents",
+    )
+
+
 def estimated_quartiles(staged: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Sketched quartiles of the victims' stated ages and of the reporting delay, per offence."""
     age = F.col("vict_age")

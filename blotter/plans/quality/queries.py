@@ -41,6 +41,11 @@ def cleaning_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.rule_differences(staged_reports(spark, data_dir))
 
 
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw offence, weapon and premises text, with the labels that cleaning makes of it."""
+    return profiles.label_spellings(staged_reports(spark, data_dir))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of the number of distinct values in each source column."""
     return sketches.distinct_estimates(staged_reports(spark, data_dir).select(*SOURCE_COLUMNS))
@@ -76,6 +81,11 @@ def source_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_audits.window_sizes(staged_reports(spark, data_dir))
 
 
+def run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every monthly run, its rows before and after removing repeats, and its daily rate."""
+    return staging_audits.run_summaries(staged_reports(spark, data_dir))
+
+
 def drop_empty_columns(
     spark: SparkSession, data_dir: str, run_date: date | str = "2023-12-01"
 ) -> DataFrame:
@@ -100,6 +110,11 @@ def feed_staging_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_audits.reconcile(feed_replies(spark, data_dir), staged_reports(spark, data_dir))
 
 
+def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each CSV export, the lines that a load would set aside and the values it would blank."""
+    return source_audits.export_losses(export_data_lines(spark, data_dir))
+
+
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that inference would give each column of each CSV export."""
     return source_audits.inferred_types(export_data_lines(spark, data_dir))

@@ -19,7 +19,6 @@ from blotter.schema import (
     as_text,
     joined,
 )
-from blotter.scratch import materialize
 from blotter.sources import csv_files, feed
 
 
@@ -101,8 +100,7 @@ def reconcile(replies: DataFrame, staged: DataFrame) -> DataFrame:
     number, and else ``missing``. ``staged_only`` counts report numbers that the feed never had.
     The two sides are stacked and grouped instead of joined, so copies collapse before any shuffle.
     """
-    failures = materialize(feed.failed_replies(replies).select("extract_id"))
-    delivered = feed.page_records(feed.sound_extracts(replies, failures))
+    delivered = feed.page_records(feed.without_extracts(replies, feed.failed_replies(replies)))
 
     def side(rows: DataFrame, is_feed: bool) -> DataFrame:
         return rows.select("dr_no", "date_rptd", *fingerprint(), F.lit(is_feed).alias("is_feed"))
@@ -142,6 +140,30 @@ def reconcile(replies: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def export_losses(lines: DataFrame, file: str = "file_id") -> DataFrame:
+    """For each export file, how many lines a load would set aside and how many values it blanks."""
+    blanked = sum(
+        (F.col(f.name).isNotNull() & from_text(F.col(f.name), f.dataType).isNull()).cast("int")
+        for f in SOURCE_SCHEMA
+        if f.dataType != TEXT
+    )
+    is_whole, is_empty = F.col("is_whole"), F.col("is_empty")
+    marked = lines.withColumns(
+        {"is_whole": csv_files.is_well_formed(), "is_empty": F.col("line_text") == ""}
+    )
+    return (
+        csv_files.text_fields(marked, keep=[file, "is_whole", "is_empty"])
+        .groupBy(file)
+        .agg(
+            F.count("*").alias("data_lines"),
+            F.count_if(is_whole).alias("well_formed"),
+            F.count_if(is_empty).alias("empty_lines"),
+            F.count_if(~is_whole & ~is_empty).alias("broken_lines"),
+            F.sum(F.when(is_whole, blanked).otherwise(0)).alias("unconvertible_values"),
+        )
+    )
+
+
 def inferred_types(lines: DataFrame, file: str = "file_id") -> DataFrame:
     """The narrowest type that fits each column of each export, and if it would lose leading zeros.
 

@@ -89,6 +89,13 @@ CLEANING_DIFFERENCES = f"WITH {INCIDENTS} " + _stacked(
     for name in CLEANED_COLUMNS
 )
 
+LABEL_SPELLINGS = f"WITH {INCIDENTS} " + _stacked(
+    f"""SELECT '{name}' AS column_name, {name} AS raw_value, {_ETL[RENAMES[name]]} AS etl_label,
+               {_ANALYSIS[RENAMES[name]]} AS analysis_label, count(*) AS incidents
+        FROM incident GROUP BY {name}"""
+    for name in ("crm_cd_desc", "weapon_desc", "premis_desc")
+)
+
 _PROBLEMS = {
     "no_report_number": "dr_no IS NULL",
     "no_date": "date_rptd IS NULL OR date_occ IS NULL",
@@ -142,14 +149,24 @@ FROM run LEFT JOIN staged_reports ON date_rptd BETWEEN window_start AND run_date
 GROUP BY run_date, window_start
 """
 
+_WINDOW_ROWS = """(
+    SELECT last_day(date_rptd) + 1 AS run_date, * FROM staged_reports WHERE date_rptd IS NOT NULL
+    UNION ALL SELECT date_rptd, * FROM staged_reports WHERE day(date_rptd) = 1
+)"""
+
+RUN_SUMMARIES = f"""
+SELECT run_date, count(*) AS rows_before, count(DISTINCT row({SOURCE})) AS rows_after,
+       min(date_occ) AS first_date, max(date_occ) AS last_date,
+       (last_date - first_date)::INT AS span_days, rows_after // nullif(span_days, 0) AS per_day
+FROM {_WINDOW_ROWS} GROUP BY run_date
+"""
+
 _KEPT = " + ".join(f"(count({name}) > 0)::INT" for name in STAGING_SCHEMA.names)
 _EMPTY = ", ".join(f"if(count({name}) = 0, '{name}', NULL)" for name in STAGING_SCHEMA.names)
 DROP_EMPTY_COLUMNS = f"""
 SELECT run_date, count(*) AS row_count, {_KEPT} AS kept_columns,
        concat_ws(',', {_EMPTY}) AS dropped_columns
-FROM (SELECT last_day(date_rptd) + 1 AS run_date, * FROM staged_reports WHERE date_rptd IS NOT NULL
-      UNION ALL SELECT date_rptd, * FROM staged_reports WHERE day(date_rptd) = 1)
-GROUP BY run_date
+FROM {_WINDOW_ROWS} GROUP BY run_date
 """
 
 EXTRACT_COMPLETENESS_AUDIT = f"""
@@ -219,6 +236,23 @@ SELECT date_rptd, count(*) AS feed_rows, count(*) FILTER (class = 'stored') AS s
 FROM classed LEFT JOIN unfed USING (date_rptd) WHERE date_rptd IS NOT NULL GROUP BY date_rptd
 """
 
+_BLANKED = " + ".join(
+    f"count({field.name}) - count({converted(field.name, field.dataType.simpleString())})"
+    for field in SOURCE_SCHEMA
+)
+EXPORT_FILE_AUDIT = f"""
+WITH {EXPORTS},
+seen AS (
+    SELECT file_id, count(*) AS data_lines, count(*) FILTER (line_text = '') AS empty_lines
+    FROM split_line GROUP BY file_id
+),
+kept AS (SELECT file_id, count(*) AS lines, {_BLANKED} AS blanked FROM text_line GROUP BY file_id)
+SELECT file_id, data_lines, coalesce(lines, 0) AS well_formed, empty_lines,
+       data_lines - well_formed - empty_lines AS broken_lines,
+       coalesce(blanked, 0) AS unconvertible_values
+FROM seen LEFT JOIN kept USING (file_id)
+"""
+
 _NARROWEST = " ".join(
     f"WHEN count({converted('text', name)}) = count(text) THEN '{name}'"
     for name in ("int", "bigint", "double", "date")

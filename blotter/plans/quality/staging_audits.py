@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from blotter.functions import codes
@@ -11,6 +11,7 @@ from blotter.functions.geo import has_no_position
 from blotter.functions.times import is_valid_time, month_start, report_delay
 from blotter.operators.columns import filled_counts, without_empty_columns
 from blotter.operators.incidents import incidents
+from blotter.operators.profiling import span_and_rate
 from blotter.operators.ranking import commonest
 from blotter.runs import ReportWindow
 from blotter.schema import SOURCE_COLUMNS
@@ -62,10 +63,9 @@ def version_conflicts(staged: DataFrame) -> DataFrame:
         )
         .where(F.col("versions") > 1)
     )
+    # Hashes tell null from a value, and aggregate without the sort that text would need.
     varies = {
-        name: F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
-        for name in SOURCE_COLUMNS
-        if name != "dr_no"
+        name: F.expr(f"min(xxhash64({name})) != max(xxhash64({name}))") for name in SOURCE_COLUMNS
     }
     changes = (
         numbered.groupBy("dr_no")
@@ -118,25 +118,29 @@ def window_sizes(staged: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> Dat
     )
 
 
+def run_summaries(staged: DataFrame) -> DataFrame:
+    """For each monthly run whose window has rows, the figures that its transform would report."""
+    copies = staged.groupBy(*_part_of_month(), "date_occ", *fingerprint()).count()
+    return (
+        _by_run(copies)
+        .agg(F.sum("count").alias("rows_before"), *span_and_rate("date_occ", count="rows_after"))
+        .select(
+            "run_date", "rows_before", "rows_after", "first_date", "last_date", "span_days", "per_day"
+        )
+    )
+
+
 def empty_columns_by_run(staged: DataFrame) -> DataFrame:
     """For each monthly run whose window has rows, the columns that are null throughout it."""
-    month = F.col("_month")
-    run_dates = F.array(F.add_months(month, 1), F.when(F.col("_is_first_day"), month))
+    filled = staged.groupBy(*_part_of_month()).agg(
+        F.count("*").alias("row_count"), *filled_counts(staged.columns)
+    )
     is_empty = {name: F.expr(f"sum({name}) = 0") for name in staged.columns}
     dropped = F.array_compact(_names_where(is_empty))
-    return (
-        staged.groupBy(
-            month_start("date_rptd").alias("_month"),
-            (F.dayofmonth("date_rptd") == 1).alias("_is_first_day"),
-        )
-        .agg(F.count("*").alias("row_count"), *filled_counts(staged.columns))
-        .withColumn("run_date", F.explode(F.array_compact(run_dates)))
-        .groupBy("run_date")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            (len(staged.columns) - F.size(dropped)).alias("kept_columns"),
-            F.array_join(dropped, ",").alias("dropped_columns"),
-        )
+    return _by_run(filled).agg(
+        F.sum("row_count").alias("row_count"),
+        (len(staged.columns) - F.size(dropped)).alias("kept_columns"),
+        F.array_join(dropped, ",").alias("dropped_columns"),
     )
 
 
@@ -149,6 +153,19 @@ def trim_window(staged: DataFrame, workspace: Workspace, run_date: date | str) -
     return finish("trim_window", stored, dropped_columns=dropped)
 
 
+def _part_of_month() -> list[Column]:
+    """All that `_by_run` needs to know of a report date."""
+    is_first_day = F.dayofmonth("date_rptd") == 1
+    return [month_start("date_rptd").alias("month"), is_first_day.alias("is_first_day")]
+
+
+def _by_run(rows: DataFrame) -> GroupedData:
+    """Group by monthly ``run_date``. The first day of a month lies in two runs' windows."""
+    run_dates = F.array(F.add_months("month", 1), F.when(F.col("is_first_day"), F.col("month")))
+    in_runs = rows.withColumn("run_date", F.explode(run_dates))
+    return in_runs.where(F.col("run_date").isNotNull()).groupBy("run_date")
+
+
 def _names_where(conditions: dict[str, Column]) -> Column:
     """An array with each name whose condition holds, and null in the place of the others."""
     return F.array(*(F.when(condition, name) for name, condition in conditions.items()))

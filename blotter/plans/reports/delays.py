@@ -59,3 +59,31 @@ def lag_triangle(staged: DataFrame) -> DataFrame:
     return count_incidents(with_known_delay(staged), "month_period", lag).withColumns(
         {"known_so_far": known, "known_share": known / F.sum("incidents").over(month)}
     )
+
+
+def nowcast(staged: DataFrame) -> DataFrame:
+    """How many incidents each month will have once its late reports are in (chain-ladder method).
+
+    Counts are taken up to the end of the last full month of reports. A month's ``completeness`` is
+    the share that older months had reached after as many ``months_observed``.
+    """
+    reported_in = month_number("month_period") + F.col("lag_months")
+    cells = checkpoint(lag_triangle(staged))
+    last_full_month = cells.agg(F.max(reported_in) - 1).scalar()
+    age = F.col("months_observed")
+    cells = cells.withColumn("months_observed", last_full_month - month_number("month_period"))
+    cells = cells.where(F.col("lag_months") <= age)
+
+    # Among the months that have reached each lag, the share that was known a month earlier.
+    known_before = F.sum(F.when(F.col("lag_months") < F.col("lag"), F.col("incidents")).otherwise(0))
+    later_lags = Window.orderBy(F.desc("lag")).rowsBetween(Window.unboundedPreceding, -1)
+    completeness = F.coalesce(F.product("share").over(later_lags), F.lit(1.0))
+    ladder = (
+        cells.withColumn("lag", F.explode(F.sequence("lag_months", age)))
+        .groupBy("lag")
+        .agg((known_before / F.sum("incidents")).alias("share"))
+        .select(F.col("lag").alias("months_observed"), completeness.alias("completeness"))
+    )
+    months = cells.groupBy("month_period", age).agg(F.sum("incidents").alias("reported"))
+    expected = F.try_divide("reported", "completeness").alias("expected_incidents")
+    return months.join(ladder, "months_observed").select(*months.columns, "completeness", expected)

@@ -154,6 +154,11 @@ def reporting_lag_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.lag_triangle(staged_reports(spark, data_dir))
 
 
+def monthly_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count that each month is expected to reach once all its late reports have arrived."""
+    return delays.nowcast(staged_reports(spark, data_dir))
+
+
 def map_grid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per map cell, with the cell's commonest offence."""
     return places.grid_counts(staged_reports(spark, data_dir))

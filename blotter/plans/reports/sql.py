@@ -295,6 +295,24 @@ FROM (SELECT {MONTH} AS month_period, date_diff('month', date_occ, date_rptd)::I
       FROM incident WHERE date_rptd >= date_occ GROUP BY 1, 2)
 """
 
+MONTHLY_NOWCAST = f"""
+WITH {INCIDENTS},
+known AS (
+    SELECT {MONTH} AS month_period, date_diff('month', date_occ, date_rptd) AS lag,
+           date_diff('month', date_occ, max(date_rptd) OVER ())::INT - 1 AS months_observed
+    FROM incident WHERE date_rptd >= date_occ QUALIFY lag <= months_observed
+),
+growth AS (
+    SELECT step, count(*) FILTER (lag < step) / nullif(count(*) FILTER (lag <= step), 0) AS share
+    FROM (SELECT lag, unnest(range(1, months_observed + 1)) AS step FROM known) GROUP BY step
+)
+SELECT *, reported / nullif(completeness, 0) AS expected_incidents
+FROM (SELECT month_period, months_observed, count(*) AS reported,
+             (SELECT coalesce(product(share), 1) FROM growth WHERE step > months_observed)
+                 AS completeness
+      FROM known GROUP BY month_period, months_observed)
+"""
+
 MAP_GRID_COUNTS = f"""
 WITH {_POINTS}
 SELECT cell_y, cell_x, sum(n)::BIGINT AS incidents,

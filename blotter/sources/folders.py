@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.operators.columns import no_rows
+from blotter.scratch import materialize
 
 _MARKER = "_COMMITTED"
 _FOLLOWS = "through."
@@ -203,7 +204,9 @@ class KeyedTable:
         if not self.exists():
             self._base.replace(rows)
             return
-        self._changes.replace(self._overlay(self._changes.read(), rows))
+        if self._changes.commits():
+            rows = self._overlay(self._changes.read(), materialize(rows))
+        self._changes.replace(rows)
         base, changes = (t.size_in_bytes(t.commits()[-1]) for t in (self._base, self._changes))
         if changes > self._FOLD_AT * base:
             # A stop between these two writes is harmless: the changes then repeat base rows.
@@ -214,6 +217,10 @@ class KeyedTable:
         """The current row of each key."""
         return self._overlay(self._base.read(), self._changes.read())
 
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. Few keys filter the table as it is scanned."""
+        return self.read().join(keys.select(self.key).distinct(), self.key, "left_semi")
+
     def superseded(self) -> list[str]:
         """The folders of earlier contents."""
         return self._base.superseded() + self._changes.superseded()

@@ -34,25 +34,29 @@ def months_in(rows: DataFrame, month: Column | str) -> list[date | None]:
 
 
 class StagingTable:
-    """Append-only Parquet staging, partitioned by the month of the report date.
+    """Append-only Parquet in the folder ``staging`` of ``root``, partitioned by month of report.
 
     ``archive`` holds rows that were staged elsewhere before. They count as stored rows, but are
     read where they lie instead of being copied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, archive: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str, archive: DataFrame | None = None):
         self._archive = archive
-        self._definition = ReplacedTable(spark, f"{path}/definition")
+        self._definition = ReplacedTable(spark, f"{root}/staging/definition")
         self._loads = AppendedTable(
             spark,
-            f"{path}/loads",
+            f"{root}/staging/loads",
             joined(_WITH_ORIGIN, fields(report_month=DATE)),
             partition_by=["report_month"],
         )
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return bool(self._definition.commits())
+
     def create(self) -> bool:
         """Create the table unless it exists, and say whether it did. Stored rows are untouched."""
-        if not self._definition.commits():
+        if not self.exists():
             self._definition.replace(no_rows(self._definition.spark, STAGING_SCHEMA))
             return True
         found = self._definition.read().schema.simpleString()
@@ -100,7 +104,7 @@ class StagingTable:
         return self._loads.read(commits).drop("report_month")
 
     def _store(self, rows: DataFrame, label: str) -> Commit:
-        if not self._definition.commits():
+        if not self.exists():
             raise FileNotFoundError(f"The staging table {self._loads.path} has not been created")
         return self._loads.append(self._laid_out(rows), label)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter import schema
 from blotter.sources.csv_files import stored_data_lines
+from blotter.sources.staging import StagingTable
 
 SCHEMAS = {
     "staged_reports": schema.STAGING_SCHEMA,
@@ -20,8 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def staged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging table, which most reports read."""
-    return read_table(spark, data_dir, "staged_reports")
+    """The staging table, which most reports read. The folder may also be a workspace."""
+    staging = StagingTable(spark, data_dir)
+    return staging.read() if staging.exists() else read_table(spark, data_dir, "staged_reports")
 
 
 def weekly_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,10 @@ class Tally:
         self._totals = ReplacedTable(spark, f"{path}/totals", totals)
         self._ledger = AppendedTable(spark, f"{path}/ledger", entries, partition_by=["month"])
 
+    def exists(self) -> bool:
+        """Whether any totals have been stored."""
+        return bool(self._totals.commits())
+
     def uncounted(self, items: DataFrame) -> DataFrame:
         """The distinct items that the ledger does not hold."""
         items = items.distinct()

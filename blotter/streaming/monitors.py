@@ -102,7 +102,8 @@ def follow_cases(updates: DataFrame, workspace: Workspace, every: str | None = N
         commits = history.commits()
         touched = history.read(commits[-1:])
         if len(commits) > 1:
-            touched = history.read(commits).join(touched, "dr_no", "left_semi").distinct()
+            reports = touched.select("dr_no").distinct()
+            touched = history.read(commits).distinct().join(reports, "dr_no", "left_semi")
         cases.merge(case_summaries(touched))
 
     run_batches(events, workspace, "follow_cases", handle, every)

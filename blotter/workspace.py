@@ -40,7 +40,7 @@ class Workspace:
         warehouse: Warehouse | None = None,
     ):
         self.spark, self.root = spark, root.rstrip("/")
-        self.staging = StagingTable(spark, self.path("staging"), archive)
+        self.staging = StagingTable(spark, self.root, archive)
         self.warehouse = warehouse or FolderWarehouse(spark, self.path("warehouse"))
 
     @classmethod
