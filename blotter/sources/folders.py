@@ -91,9 +91,12 @@ class _FolderTable:
         writer.partitionBy(*self.partition_by).save(path)
         for name in subfolders:
             self._files.mkdirs(self._hadoop_path(f"{path}/{name}"))
-        self._files.create(self._hadoop_path(f"{path}/{_MARKER}")).close()
+        self._mark_finished(path)
         return Commit(number, label, path)
 
+    def _mark_finished(self, path: str) -> None:
+        self._files.create(self._hadoop_path(f"{path}/{_MARKER}")).close()
+
     def _read(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
         if not paths:

@@ -34,10 +34,15 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    ordered = rows.select(*columns).orderBy(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in ordered]
+
+
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows, in any order; doubles may differ in their last digits."""
-    if isinstance(actual, DataFrame):
-        actual = actual.toArrow()
+    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
