@@ -7,7 +7,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from blotter.catalog import QUERIES
 from blotter.operators.forecasting import DEFAULT_HORIZON, DEFAULT_ORDER
@@ -16,6 +16,7 @@ from blotter.plans.etl import exports, extract, merges, samples, transform
 from blotter.plans.forecasts import outlook
 from blotter.runs import ReportWindow, add_months, as_date
 from blotter.schema import REPLY_SCHEMA, UPDATE_SCHEMA
+from blotter.scratch import tidied_up
 from blotter.session import build_session
 from blotter.sources import csv_files, paged, tables
 from blotter.sources.warehouse import ConnectorWarehouse
@@ -125,7 +126,8 @@ def _forecast(workspace: Workspace, args: Arguments) -> Figures:
     staged, model = workspace.staging.read(), {"order": args.order, "horizon": args.horizon}
     if args.by:
         return outlook.forecast_counts(staged, workspace, args.by, **model).figures
-    return outlook.forecast_city_rate(staged, workspace, population=args.population, **model).figures
+    city = outlook.forecast_city_rate(staged, workspace, population=args.population, **model)
+    return city.figures
 
 
 def _stream(workspace: Workspace, args: Arguments) -> Figures:
@@ -227,24 +229,29 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run_query(spark: SparkSession, args: Arguments) -> None:
+    logging.basicConfig()
+    logging.getLogger("blotter").setLevel(logging.INFO)
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _run_job(spark: SparkSession, args: Arguments) -> None:
+    outside = ConnectorWarehouse(spark, args.connector, dict(args.option))
+    workspace = Workspace(spark, args.workspace, warehouse=outside if args.connector else None)
+    print(json.dumps(_JOBS[args.command].run(workspace, args), indent=2, default=str))
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A job prints its figures as JSON."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         print("\n".join(f"{name:30}{inspect.getdoc(query)}" for name, query in QUERIES.items()))
         return
-
     spark = build_session(args.master, dict(args.conf))
-    if args.command == "query":
-        logging.basicConfig()
-        logging.getLogger("blotter").setLevel(logging.INFO)
-        result = QUERIES[args.name](spark, args.data_dir)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(truncate=False)
-        return
-
-    outside = ConnectorWarehouse(spark, args.connector, dict(args.option))
-    workspace = Workspace(spark, args.workspace, warehouse=outside if args.connector else None)
-    print(json.dumps(_JOBS[args.command].run(workspace, args), indent=2, default=str))
+    run = _run_query if args.command == "query" else _run_job
+    with tidied_up(spark):
+        run(spark, args)

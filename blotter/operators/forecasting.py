@@ -182,7 +182,11 @@ def _packed(series: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
 
 
 def _extended(
-    packed: DataFrame, value: StructField, keys: Sequence[str], orders: Sequence[Order], horizon: int
+    packed: DataFrame,
+    value: StructField,
+    keys: Sequence[str],
+    orders: Sequence[Order],
+    horizon: int,
 ) -> DataFrame:
     """Fit packed series, and unpack them together with their predictions."""
     return (
@@ -194,7 +198,7 @@ def _extended(
             F.add_months("first_month", "month_index").alias("month_period"),
             "month_index",
             F.get("values", "month_index").cast(value.dataType).alias(value.name),
-            "prediction",
+            F.when(F.col("month_index") > 0, F.col("prediction")).alias("prediction"),
             F.col("fit.status").alias("fit_status"),
         )
     )

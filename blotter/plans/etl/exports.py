@@ -61,8 +61,7 @@ def build_report_pack(lines: DataFrame, workspace: Workspace) -> JobResult:
 def frequency_reports(cleaned: DataFrame) -> DataFrame:
     """The ranked labels of all `FREQUENCY_REPORTS` in one table."""
     counts = value_counts(cleaned.select(*FREQUENCY_REPORTS)).toDF("report", "label", "incidents")
-    limits = {report: limit for report, limit in FREQUENCY_REPORTS.items() if limit}
-    limit = F.try_element_at(F.map_from_arrays(F.lit([*limits]), F.lit([*limits.values()])), "report")
+    limit = F.coalesce(*(F.when(F.col("report") == r, n) for r, n in FREQUENCY_REPORTS.items()))
     return (
         rank_all(counts, "label", per=("report",))
         .where(limit.isNull() | (F.col("rank_no") <= limit))

@@ -19,6 +19,8 @@ from blotter.scratch import materialize
 # prior it holds back rare districts and premises, and fades as the training set grows.
 _PRIOR_DEVIATION = 0.5
 _HASH_SLOTS = 2**16
+# Later passes only trade weight between features that imply each other; the scores stay put.
+_MOST_PASSES = 20
 
 
 def score_late_reports(
@@ -51,7 +53,7 @@ def score_late_reports(
             family="binomial",
             regParam=1 / (_PRIOR_DEVIATION**2 * size),
             standardization=False,
-            tol=1e-4,
+            maxIter=_MOST_PASSES,
         )
         learner.fit(hasher.transform(training)).save(model_path)
         # Unlike the fitted model, the saved one holds no session, which tasks could not be sent.
@@ -62,9 +64,14 @@ def score_late_reports(
 
 def _features() -> dict[str, Column]:
     """Offence, premises, weapon, victim, place and time of day; nothing that involves a date."""
-    codes = "crm_cd", "premis_cd", "weapon_used_cd", "vict_sex", "vict_descent", "area", "rpt_dist_no"
     return {
-        **{name: F.col(name) for name in codes},
+        "offence": F.col("crm_cd"),
+        "premises": F.col("premis_cd"),
+        "weapon": F.col("weapon_used_cd"),
+        "gender": F.col("vict_sex"),
+        "descent": F.col("vict_descent"),
         "age_group": age_group(F.col("vict_age")),
+        "area": F.col("area"),
+        "district": F.col("rpt_dist_no"),
         "hour": hour_of_day(F.col("time_occ")),
     }

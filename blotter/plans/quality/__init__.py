@@ -1 +1 @@
-"""Profiles and audits: what the staged data, the feed and the exports look like, and their flaws."""
+"""Profiles and audits of the staged data, the feed and the exports."""

@@ -155,9 +155,9 @@ _WINDOW_ROWS = """(
 )"""
 
 RUN_SUMMARIES = f"""
-SELECT run_date, count(*) AS rows_before, count(DISTINCT row({SOURCE})) AS rows_after,
-       min(date_occ) AS first_date, max(date_occ) AS last_date,
-       (last_date - first_date)::INT AS span_days, rows_after // nullif(span_days, 0) AS per_day
+SELECT run_date, count(*) AS staged_rows, min(date_occ) AS first_date, max(date_occ) AS last_date,
+       (last_date - first_date)::INT AS span_days, count(DISTINCT row({SOURCE})) AS incidents,
+       incidents // nullif(span_days, 0) AS per_day
 FROM {_WINDOW_ROWS} GROUP BY run_date
 """
 

@@ -121,13 +121,7 @@ def window_sizes(staged: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> Dat
 def run_summaries(staged: DataFrame) -> DataFrame:
     """For each monthly run whose window has rows, the figures that its transform would report."""
     copies = staged.groupBy(*_part_of_month(), "date_occ", *fingerprint()).count()
-    return (
-        _by_run(copies)
-        .agg(F.sum("count").alias("rows_before"), *span_and_rate("date_occ", count="rows_after"))
-        .select(
-            "run_date", "rows_before", "rows_after", "first_date", "last_date", "span_days", "per_day"
-        )
-    )
+    return _by_run(copies).agg(F.sum("count").alias("staged_rows"), *span_and_rate("date_occ"))
 
 
 def empty_columns_by_run(staged: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ def cube(staged: DataFrame) -> DataFrame:
         F.sum("delay").alias("delay_days"),
         F.count("delay").alias("delays"),
     )
+    # A report has at most one row per cell by now, however many versions it has.
     is_spread = F.count("*").over(Window.partitionBy("dr_no")) > 1
     cells = (
         report_cells.withColumn("spread_report", F.when(is_spread, F.col("dr_no")))

@@ -27,7 +27,9 @@ def delay_mix(staged: DataFrame, offences: int = 15) -> DataFrame:
 def status_mix(staged: DataFrame) -> DataFrame:
     """The share of each case status within each delay category."""
     counts = count_incidents(with_known_delay(staged), "delay_category", "case_status")
-    cells = checkpoint(grids.complete_grid(counts, "case_status", "delay_category", DELAY_CATEGORIES))
+    cells = checkpoint(
+        grids.complete_grid(counts, "case_status", "delay_category", DELAY_CATEGORIES)
+    )
     return grids.with_share(cells, cells, "delay_category")
 
 
@@ -41,7 +43,8 @@ def delay_percentiles(staged: DataFrame) -> DataFrame:
     keys = ["crime_description", "year_no"]
     group, count = Window.partitionBy(*keys), F.sum("incidents")
     return (
-        counts.withColumns({"running": count.over(group.orderBy("delay")), "total": count.over(group)})
+        counts.withColumn("running", count.over(group.orderBy("delay")))
+        .withColumn("total", count.over(group))
         .groupBy(*keys)
         .agg(
             count.alias("incidents"),
@@ -75,7 +78,7 @@ def nowcast(staged: DataFrame) -> DataFrame:
     cells = cells.where(F.col("lag_months") <= age)
 
     # Among the months that have reached each lag, the share that was known a month earlier.
-    known_before = F.sum(F.when(F.col("lag_months") < F.col("lag"), F.col("incidents")).otherwise(0))
+    known_before = F.expr("sum(if(lag_months < lag, incidents, 0))")
     later_lags = Window.orderBy(F.desc("lag")).rowsBetween(Window.unboundedPreceding, -1)
     completeness = F.coalesce(F.product("share").over(later_lags), F.lit(1.0))
     ladder = (

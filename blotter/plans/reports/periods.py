@@ -78,7 +78,7 @@ def year_over_year(staged: DataFrame) -> DataFrame:
 
 
 def rolling_counts(staged: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
-    """Each district's incidents per day, with the totals of the ``spans`` of days that end there."""
+    """Each district's incidents per day, with totals over the ``spans`` of days ending there."""
     district = F.col("rpt_dist_no")
     daily = count_incidents(dated(staged).where(district.isNotNull()), district, "date_occurred")
     by_day = Window.partitionBy(district).orderBy(F.unix_date("date_occurred"))

@@ -59,8 +59,9 @@ def near_repeats(staged: DataFrame, distance: int = 10, days: int = 7) -> DataFr
         map_units(F.col("lon")).alias("x"),
         F.unix_date("date_occ").alias("day"),
     )
+    reach = {"y": distance, "x": distance, "day": days}
     return (
-        link_nearby_points(points, "first_id", "crm_cd", {"y": distance, "x": distance, "day": days})
+        link_nearby_points(points, "first_id", "crm_cd", reach)
         .groupBy("component")
         .agg(
             F.min("first_id").alias("chain_id"),

@@ -3,10 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.filesystem import FileSystem
+
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,4 +47,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     rows.write.parquet(path)
+    _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def tidied_up(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove the folders that `materialize` created inside the block, and no others."""
+    own_folders: list[str] = []
+    outer = _materialized.set(own_folders)
+    try:
+        yield
+    finally:
+        _materialized.reset(outer)
+        for folder in own_folders:
+            FileSystem(spark, folder).remove(folder)

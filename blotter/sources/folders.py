@@ -12,10 +12,13 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.filesystem import FileSystem
 from blotter.operators.columns import no_rows
-from blotter.scratch import materialize
+from blotter.operators.incidents import latest_per_key
+from blotter.schema import INT, fields, joined
 
 _MARKER = "_COMMITTED"
 _FOLLOWS = "through."
@@ -62,8 +65,7 @@ class _FolderTable:
     ):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.partition_by, self.file_format = list(partition_by), file_format
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, path)
 
     def commits(self) -> list[Commit]:
         """The finished writes, oldest first."""
@@ -80,9 +82,9 @@ class _FolderTable:
         included = int(labels[-1].removeprefix(_FOLLOWS)) if labels else 0
         return [commit for commit in upstream if commit.number > included]
 
-    def size_in_bytes(self, commit: Commit) -> int:
-        """The size of a commit's files."""
-        return self._files.getContentSummary(self._hadoop_path(commit.path)).getLength()
+    def size_in_bytes(self, commits: Sequence[Commit]) -> int:
+        """The size of some commits' files."""
+        return sum(self._files.size_in_bytes(commit.path) for commit in commits)
 
     def _write(self, rows: DataFrame, label: str, subfolders: Sequence[str] = ()) -> Commit:
         number = 1 + max((Commit.at(path).number for path in self._glob("commit=*")), default=0)
@@ -90,12 +92,12 @@ class _FolderTable:
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.partitionBy(*self.partition_by).save(path)
         for name in subfolders:
-            self._files.mkdirs(self._hadoop_path(f"{path}/{name}"))
+            self._files.make_folder(f"{path}/{name}")
         self._mark_finished(path)
         return Commit(number, label, path)
 
     def _mark_finished(self, path: str) -> None:
-        self._files.create(self._hadoop_path(f"{path}/{_MARKER}")).close()
+        self._files.touch(f"{path}/{_MARKER}")
 
     def _read(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
@@ -110,8 +112,7 @@ class _FolderTable:
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _glob(self, pattern: str) -> list[str]:
-        found = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
-        return [status.getPath().toString() for status in found or ()]
+        return self._files.glob(f"{self.path}/{pattern}")
 
 
 class ReplacedTable(_FolderTable):
@@ -187,8 +188,8 @@ class RunOutputs(_FolderTable):
 class KeyedTable:
     """A table with one row per non-null key, into which changed rows are merged.
 
-    A small merge must not rewrite a huge table, so changed rows collect beside the base rows, and
-    are folded into them once they reach a quarter of their size.
+    A small merge must not rewrite a huge table, so it writes only its own rows. They overlay the
+    base rows, and are folded into them once they add up to a quarter of their size.
     """
 
     _FOLD_AT = 0.25
@@ -196,7 +197,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
         self.key = key
         self._base = ReplacedTable(spark, f"{path}/base", schema)
-        self._changes = ReplacedTable(spark, f"{path}/changes", schema)
+        self._changes = AppendedTable(spark, f"{path}/changes", joined(schema, fields(merge=INT)))
 
     def exists(self) -> bool:
         """Whether anything has been merged yet."""
@@ -207,27 +208,30 @@ class KeyedTable:
         if not self.exists():
             self._base.replace(rows)
             return
-        if self._changes.commits():
-            rows = self._overlay(self._changes.read(), materialize(rows))
-        self._changes.replace(rows)
-        base, changes = (t.size_in_bytes(t.commits()[-1]) for t in (self._base, self._changes))
-        if changes > self._FOLD_AT * base:
-            # A stop between these two writes is harmless: the changes then repeat base rows.
-            self._base.replace(self.read())
-            self._changes.replace(rows.limit(0))
+        merges_before = max((commit.number for commit in self._changes.commits()), default=0)
+        latest = self._changes.append(rows.withColumn("merge", F.lit(merges_before)))
+        base_size = self._base.size_in_bytes(self._base.commits()[-1:])
+        if self._changes.size_in_bytes(self._unfolded()) > self._FOLD_AT * base_size:
+            self._base.replace(self.read(), latest.follower_label())
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._overlay(self._base.read(), self._changes.read())
+        base, unfolded = self._base.read(), self._unfolded()
+        changes = self._changes.read(unfolded)
+        unchanged = base.join(changes.select(self.key), self.key, "left_anti")
+        if len(unfolded) > 1:
+            changes = latest_per_key(changes, self.key, ["merge"])
+        return unchanged.unionByName(changes.drop("merge")).select(base.columns)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys. Few keys filter the table as it is scanned."""
         return self.read().join(keys.select(self.key).distinct(), self.key, "left_semi")
 
     def superseded(self) -> list[str]:
-        """The folders of earlier contents."""
-        return self._base.superseded() + self._changes.superseded()
+        """The folders of earlier bases and folded changes. The last change keeps the numbering."""
+        unfolded = self._unfolded()
+        folded = [commit.path for commit in self._changes.commits()[:-1] if commit not in unfolded]
+        return self._base.superseded() + folded
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        kept = older.join(newer.select(self.key), self.key, "left_anti")
-        return kept.unionByName(newer).select(older.columns)
+    def _unfolded(self) -> list[Commit]:
+        return self._base.unfollowed(self._changes.commits())

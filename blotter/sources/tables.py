@@ -13,6 +13,7 @@ SCHEMAS = {
     "export_lines": schema.EXPORT_LINE_SCHEMA,
     "area_residents": schema.RESIDENTS_SCHEMA,
 }
+_BYTES_PER_BATCH = 500 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,11 +49,14 @@ def stream_files(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read the files that land at ``path`` as a stream with the schema of the table ``name``."""
+    """Read the files that land at ``path`` as a stream with the schema of the table ``name``.
+
+    A backlog is cut into batches, by default by size, so a stop loses one batch's work at most.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).format(file_format)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+        return reader.option("maxFilesPerTrigger", files_per_batch).load(path)
+    return reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH).load(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from blotter.scratch import tidied_up
 from blotter.workspace import Workspace
 
 
@@ -19,9 +20,14 @@ def run_batches(
     Returns once the input that has landed is used up, or runs on at an interval ``every`` such as
     ``"5 minutes"``. Progress is kept in the workspace under ``name``; a later call resumes there.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with tidied_up(workspace.spark):
+            handle(batch, f"{name}.{number}")
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{name}.{number}"))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", workspace.path(f"progress/{name}"))
         .trigger(**trigger)
         .start()

@@ -10,7 +10,7 @@ from blotter.streaming.batches import run_batches
 from blotter.workspace import Workspace
 
 
-def ingest_reports(arrivals: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
+def ingest_reports(reports: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
     """Stage the new reports of a stream, and append them, cleaned, to the table that is returned.
 
     The cleaned table follows staging load by load. If the job stops between the two writes, the
@@ -26,7 +26,7 @@ def ingest_reports(arrivals: DataFrame, workspace: Workspace, every: str | None
             cleaned.append(clean(staging.read_commits(pending), ETL), pending[-1].follower_label())
 
     staging.create()
-    run_batches(arrivals.select(*SOURCE_COLUMNS), workspace, "ingest_reports", handle, every)
+    run_batches(reports.select(*SOURCE_COLUMNS), workspace, "ingest_reports", handle, every)
     return cleaned.read()
 
 

@@ -57,7 +57,8 @@ _VALUES = {
 }
 _DELAYS = [-400, -2, -1, 0, 0, 0, 1, 2, 3, 6, 7, 8, 29, 30, 31, 364, 365, 366]
 _COORDINATES = [None, 0.0, -0.0, NAN, 90.0, -90.00001, 180.5, 0.00005, -0.0051]
-_UNCONVERTIBLE = ["unk", "41,35", "2023-02-30", "2023", " 7", "7 ", "1.0", "NaN", "2147483648", "1d"]
+_UNCONVERTIBLE = ["unk", "41,35", "2023-02-30", "2023", " 7", "7 ", "1.0", "NaN", "2147483648"]
+_UNCONVERTIBLE += ["1d", "01/05/2023"]
 _FAILED_BODIES = [None, "", "<html>", '{"error":true}', '[{"dr_no":"1"', "[1]", "[null]", "[{}] x"]
 
 
@@ -135,7 +136,8 @@ def _replies(rng: random.Random, reports: list[dict]) -> list[dict]:
     run_dates = ["2023-09-01", "2023-09-01", "2023-11-01", "2023-12-01", "2024-01-01"]
     rows = [r for i, day in enumerate(run_dates) for r in factories.extract(i, day, pages())]
     for number, body in enumerate(_FAILED_BODIES, start=10):
-        rows += factories.extract(number, rng.choice(["2023-10-01", "2023-11-01"]), [*pages(), body])
+        run_date = rng.choice(["2023-10-01", "2023-11-01"])
+        rows += factories.extract(number, run_date, [*pages(), body])
     rows += factories.extract(20, "2023-08-01", [reports[:3]])
     rows += factories.extract(21, "2023-07-01", [])
     rows += [{**row, "http_status": None} for row in factories.extract(22, "2023-06-01", pages())]

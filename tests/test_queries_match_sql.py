@@ -37,6 +37,7 @@ def test_on_empty_tables(spark, name, empty_data):
 def test_other_queries_keep_their_columns_on_any_input(
     spark, name, odd_data, one_day_data, empty_data
 ):
-    results = [QUERIES[name](spark, data).toArrow() for data in (odd_data, one_day_data, empty_data)]
+    folders = (odd_data, one_day_data, empty_data)
+    results = [QUERIES[name](spark, data).toArrow() for data in folders]
     assert results[0].num_rows > 0
     assert len({tuple(zip(r.schema.names, r.schema.types)) for r in results}) == 1

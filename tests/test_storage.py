@@ -36,6 +36,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.shared_folder(session)
 
 
+def test_tidying_up_removes_only_what_the_block_materialized(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.tidied_up(spark):
+        files = scratch.materialize(earlier).inputFiles()
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert earlier.count() == 3
+
+
 def test_a_failed_replace_leaves_the_old_content(spark, tmp_path):
     table = ReplacedTable(spark, str(tmp_path))
     table.replace(spark.range(2))
@@ -78,11 +86,12 @@ def test_small_merges_leave_the_base_alone_until_they_add_up(spark, tmp_path):
     merge(10, 20, 2)
     merge(15, 25, 3)
     assert len(list(tmp_path.glob("base/commit=*"))) == 1
-    assert stops_at_write(lambda: merge(30_000, 60_000, 4), 2)
+    assert stops_at_write(lambda: merge(30_000, 60_000, 4), 1)
     merge(0, 1, 5)
+    assert len(list(tmp_path.glob("base/commit=*/_COMMITTED"))) == 2
     versions = values(table.read().groupBy("version").count(), "version", "count")
     assert versions == [(1, 29_984), (2, 5), (3, 10), (4, 30_000), (5, 1)]
-    assert all(Path(folder.removeprefix("file:")).is_dir() for folder in table.superseded())
+    assert [Path(folder).parent.name for folder in table.superseded()] == ["base"] + ["changes"] * 3
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)

@@ -6,8 +6,8 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from blotter.sources.tables import staged_reports, stream_files
-from blotter.streaming import ingest, monitors
+from blotter.sources.tables import staged_reports, stream_files, weekly_updates
+from blotter.streaming import ingest, monitors, queries
 from blotter.workspace import Workspace
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
 from tests.factories import write_file
@@ -82,3 +82,10 @@ def test_each_failed_reply_is_set_aside_once(spark, odd_data, tmp_path):
     assert_same_table(landing.run(workspace), landing.expected)
     failed = run_sql(STATEMENTS["extract_completeness_audit"], odd_data)["failed_replies"]
     assert workspace.rejects("failed_replies").read().count() == sum(failed.to_pylist())
+
+
+def test_a_table_that_is_a_folder_of_files_streams_too(spark, odd_data, tmp_path):
+    updates = weekly_updates(spark, odd_data).repartition(3)
+    updates.write.parquet(f"{tmp_path}/weekly_updates.parquet")
+    expected = run_sql(STATEMENTS["stream_release_monitor"], odd_data)
+    assert_same_table(queries.stream_release_monitor(spark, str(tmp_path)), expected)
