@@ -23,9 +23,13 @@ class FileSystem:
         """Create a folder unless it exists."""
         self._files.mkdirs(self._path(folder))
 
-    def touch(self, file: str) -> None:
-        """Create an empty file."""
-        self._files.create(self._path(file)).close()
+    def write_text(self, file: str, text: str = "") -> None:
+        """Create a small file."""
+        stream = self._files.create(self._path(file))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
     def remove(self, folder: str) -> None:
         """Delete a folder with all that it holds."""

@@ -14,7 +14,7 @@ from blotter.operators.ranking import rank_all
 from blotter.plans.etl.transform import MeasuredCleaning, publish_snapshot
 from blotter.sources import csv_files
 from blotter.sources.warehouse import publish
-from blotter.workspace import INCIDENTS_TABLE, RAW_REPORTS_TABLE, JobResult, Workspace, finish
+from blotter.workspace import INCIDENTS_TABLE, RAW_REPORTS_TABLE, JobResult, Workspace
 
 # The analysts' frequency charts: the column each counts, and how many labels it shows if not all.
 FREQUENCY_REPORTS = {
@@ -33,7 +33,7 @@ def load_exports(lines: DataFrame, workspace: Workspace) -> JobResult:
     """Replace the warehouse's table of raw reports with the typed lines, repeats included."""
     reports, broken_lines = _screen(lines, workspace)
     loaded = workspace.warehouse.replace(RAW_REPORTS_TABLE, reports)
-    return finish("load_exports", loaded, broken_lines=broken_lines)
+    return workspace.finish("load_exports", loaded, broken_lines=broken_lines)
 
 
 def clean_exports(lines: DataFrame, workspace: Workspace) -> JobResult:
@@ -42,7 +42,9 @@ def clean_exports(lines: DataFrame, workspace: Workspace) -> JobResult:
     cleaning = MeasuredCleaning(reports, ETL, with_nulls=True)
     written = workspace.csv("cleaned_exports").replace(renamed(cleaning.rows, display_name))
     published = publish(workspace.warehouse, INCIDENTS_TABLE, written.toDF(*cleaning.rows.columns))
-    return finish("clean_exports", published, broken_lines=broken_lines, **cleaning.figures())
+    return workspace.finish(
+        "clean_exports", published, broken_lines=broken_lines, **cleaning.figures()
+    )
 
 
 def build_report_pack(lines: DataFrame, workspace: Workspace) -> JobResult:
@@ -55,7 +57,9 @@ def build_report_pack(lines: DataFrame, workspace: Workspace) -> JobResult:
     snapshot = publish_snapshot(reports, workspace)
     tables = workspace.table("frequency_reports", partition_by=("report",))
     written = tables.replace(frequency_reports(snapshot.rows))
-    return finish("build_report_pack", written, broken_lines=broken_lines, **snapshot.figures)
+    return workspace.finish(
+        "build_report_pack", written, broken_lines=broken_lines, **snapshot.figures
+    )
 
 
 def frequency_reports(cleaned: DataFrame) -> DataFrame:

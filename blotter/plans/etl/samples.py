@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from blotter.operators.sampling import first_rows, with_random_id
 from blotter.schema import SOURCE_COLUMNS
 from blotter.sources import csv_files
-from blotter.workspace import JobResult, Workspace, finish
+from blotter.workspace import JobResult, Workspace
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 123
@@ -29,10 +29,10 @@ def tag_sample(
     """
     sample = workspace.table("sample").replace(with_random_id(rows.sample(fraction, seed)))
     preview = [row.asDict() for row in sample.take(PREVIEW_ROWS)]
-    return finish("tag_sample", sample, sampled_rows=sample.count(), preview=preview)
+    return workspace.finish("tag_sample", sample, sampled_rows=sample.count(), preview=preview)
 
 
 def write_head(staged: DataFrame, workspace: Workspace, count: int = 10_000) -> JobResult:
     """Write the rows that were staged first as CSV in the layout of an export."""
     head = first_rows(staged, "id", count).select("row_index", *SOURCE_COLUMNS)
-    return finish("write_head", workspace.csv("head_extract").replace(head))
+    return workspace.finish("write_head", workspace.csv("head_extract").replace(head))

@@ -14,7 +14,7 @@ from blotter.operators.profiling import null_percentages, span_and_rate
 from blotter.runs import ReportWindow, add_months, monthly_run_dates
 from blotter.schema import CLEANED_COLUMNS, SOURCE_COLUMNS
 from blotter.sources.warehouse import publish
-from blotter.workspace import INCIDENTS_TABLE, JobResult, Workspace, finish
+from blotter.workspace import INCIDENTS_TABLE, JobResult, Workspace
 
 
 class MeasuredCleaning:
@@ -60,7 +60,7 @@ def transform_window(staged: DataFrame, workspace: Workspace, run_date: date | s
     write_run_csv(workspace, cleaning.rows.withColumn("run_date", F.lit(window.end)), [window.end])
     written = read_run_csv(workspace, [window.end]).drop("run_date")
     output = workspace.run_csv().folders()[window.end]
-    return finish("transform_window", written, output=output, **cleaning.figures())
+    return workspace.finish("transform_window", written, output=output, **cleaning.figures())
 
 
 def backfill(
@@ -84,14 +84,14 @@ def backfill(
         reports = distinct_reports(staged.where(covered.holds() & run_date.isin(run_dates)))
         cleaned = clean(reports.withColumn("run_date", run_date), ETL, keep=("run_date",))
         history.replace(cleaned, run_dates)
-    return finish("backfill", history.read(), runs_written=len(run_dates))
+    return workspace.finish("backfill", history.read(), runs_written=len(run_dates))
 
 
 def clean_staging(staged: DataFrame, workspace: Workspace) -> JobResult:
     """Clean all of staging by the scheduled job's rules into the table ``cleaned_staging``."""
     cleaning = MeasuredCleaning(staged, ETL)
     cleaned = workspace.table("cleaned_staging").replace(cleaning.rows)
-    return finish("clean_staging", cleaned, **cleaning.figures())
+    return workspace.finish("clean_staging", cleaned, **cleaning.figures())
 
 
 def publish_snapshot(reports: DataFrame, workspace: Workspace) -> JobResult:
@@ -99,7 +99,7 @@ def publish_snapshot(reports: DataFrame, workspace: Workspace) -> JobResult:
     cleaning = MeasuredCleaning(reports, ANALYSIS)
     snapshot = workspace.table("snapshot").replace(cleaning.rows)
     published = publish(workspace.warehouse, INCIDENTS_TABLE, snapshot)
-    return finish("publish_snapshot", published, **cleaning.figures())
+    return workspace.finish("publish_snapshot", published, **cleaning.figures())
 
 
 def number_incidents(staged: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from blotter.operators.sarima import Order
 from blotter.plans.forecasts.trends import full_months, incident_series
 from blotter.scratch import checkpoint
 from blotter.sources.warehouse import publish
-from blotter.workspace import JobResult, Workspace, finish
+from blotter.workspace import JobResult, Workspace
 
 CITY_POPULATION = 3_800_000
 CITY_FORECAST_TABLE = "city_forecast"
@@ -49,7 +49,7 @@ def forecast_city_rate(
     )
     published = publish(workspace.warehouse, CITY_FORECAST_TABLE, table)
     score = forecasting.accuracy(published, "crime_rate").first()
-    return finish("forecast_city_rate", published, **score.asDict())
+    return workspace.finish("forecast_city_rate", published, **score.asDict())
 
 
 def forecast_counts(
@@ -68,7 +68,7 @@ def forecast_counts(
     )
     table = "_".join([*keys, "forecast"])
     published = publish(workspace.warehouse, table, forecasts.drop("month_index"))
-    return finish("forecast_counts", published, table=table)
+    return workspace.finish("forecast_counts", published, table=table)
 
 
 def ar_forecasts(staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -80,7 +80,8 @@ def distinct_cleaned_values(staged: DataFrame, rules: Rules = ANALYSIS) -> DataF
     untidied = staged.select(*(rules.untidied(name).alias(name) for name in CLEANED_COLUMNS))
     name, value = F.col("column_name"), F.col("value")
     tidied = [F.when(name == text, rules.tidy(text, value)) for text in FREE_TEXT_COLUMNS]
-    values = add_up(profiling.value_counts(untidied), name, F.coalesce(*tidied, value))
+    spellings = profiling.value_counts(untidied).where(value.isNotNull())
+    values = add_up(spellings, name, F.coalesce(*tidied, value))
     counts = values.groupBy(name).agg(F.count("incidents").alias("distinct_values"))
     return profiling.for_every_column(counts, CLEANED_COLUMNS, "distinct_values")
 

@@ -17,7 +17,7 @@ from blotter.runs import ReportWindow
 from blotter.schema import SOURCE_COLUMNS
 from blotter.scratch import checkpoint, materialize
 from blotter.sources.paged import DEFAULT_BATCH_SIZE
-from blotter.workspace import JobResult, Workspace, finish
+from blotter.workspace import JobResult, Workspace
 
 # Each code column, and the column that holds its label.
 CODE_LABELS = {
@@ -144,7 +144,7 @@ def trim_window(staged: DataFrame, workspace: Workspace, run_date: date | str) -
     trimmed = without_empty_columns(staged.where(window.holds()))
     stored = workspace.table(f"window_{window.end}").replace(trimmed)
     dropped = [name for name in staged.columns if name not in trimmed.columns]
-    return finish("trim_window", stored, dropped_columns=dropped)
+    return workspace.finish("trim_window", stored, dropped_columns=dropped)
 
 
 def _part_of_month() -> list[Column]:

@@ -87,7 +87,7 @@ AGE_DENSITY = f"""
 WITH {INCIDENTS}, {_AGES},
 kernel AS (
     SELECT *, nullif(stddev_samp(vict_age) OVER gender, 0) * pow(count(*) OVER gender, -0.2) AS h,
-           min(vict_age) OVER () AS low, max(vict_age) OVER () AS high
+           min(vict_age::BIGINT) OVER () AS low, max(vict_age) OVER () AS high
     FROM victim WINDOW gender AS (PARTITION BY victim_gender)
 ),
 curve AS (

@@ -97,7 +97,7 @@ class _FolderTable:
         return Commit(number, label, path)
 
     def _mark_finished(self, path: str) -> None:
-        self._files.touch(f"{path}/{_MARKER}")
+        self._files.write_text(f"{path}/{_MARKER}")
 
     def _read(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema

@@ -1,12 +1,15 @@
 """The folder in which one deployment keeps its tables, and what a job hands back."""
 
+import json
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.filesystem import FileSystem
 from blotter.operators.columns import display_name
 from blotter.schema import CLEANED_SCHEMA, DATE, REPLY_SCHEMA, fields, joined
 from blotter.scratch import new_folder
@@ -25,6 +28,14 @@ _LARGE_ROWS = FileFormat("parquet", write_options={"parquet.page.size.row.check.
 _log = logging.getLogger("blotter")
 
 
+@dataclass(frozen=True)
+class JobResult:
+    """The rows that a job delivered, and the figures that it reports about its run."""
+
+    rows: DataFrame
+    figures: Mapping[str, Any]
+
+
 class Workspace:
     """Names every table that the jobs write, all under ``root`` on storage the cluster shares.
 
@@ -85,16 +96,10 @@ class Workspace:
         table = AppendedTable(self.spark, self.rejects(kind).path, rows.schema)
         return table.read([table.append(rows)])
 
-
-@dataclass(frozen=True)
-class JobResult:
-    """The rows that a job delivered, and the figures that it reports about its run."""
-
-    rows: DataFrame
-    figures: Mapping[str, Any]
-
-
-def finish(job: str, rows: DataFrame, **figures: Any) -> JobResult:
-    """Log a job's figures and hand them back with its rows."""
-    _log.info("%s finished: %s", job, figures)
-    return JobResult(rows, figures)
+    def finish(self, job: str, rows: DataFrame, **figures: Any) -> JobResult:
+        """Log a job's figures, keep them as ``figures/<job>/<time>.json``, and hand them back."""
+        text, now = json.dumps(figures, default=str), datetime.now(UTC)
+        _log.info("%s finished: %s", job, text)
+        file = self.path(f"figures/{job}/{now:%Y%m%dT%H%M%S.%f}Z.json")
+        FileSystem(self.spark, file).write_text(file, text)
+        return JobResult(rows, figures)

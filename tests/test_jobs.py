@@ -120,7 +120,8 @@ def test_the_snapshot_reloads_as_it_was_published(spark, workspace):
     published = transform.publish_snapshot(staged, workspace)
     assert_same_table(workspace.table("snapshot").read(), published.rows)
     assert {"Rpt_Dist_No", "Part_1_2"} < set(workspace.warehouse.read("incidents").columns)
-    assert (published.figures["rows_before"], published.figures["rows_after"]) == (3, 2)
+    kept_figures = spark.read.json(workspace.path("figures/publish_snapshot"))
+    assert values(kept_figures, "rows_before", "rows_after") == [(3, 2)]
 
 
 @pytest.fixture
