@@ -12,10 +12,10 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.scratch import checkpoint
+from blotter.scratch import checkpoint, materialize
 
 # Tasks carry this module's helpers with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,8 +33,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for seed in itertools.count():
         if edges.groupBy("scope").count().where(F.col("count") > edges_per_task).isEmpty():
             break
-        merges.append(checkpoint(_choose_targets(edges, seed)))
-        edges = checkpoint(_contract(edges, merges[-1]))
+        # A checkpoint would keep the joins' size estimates, which compound until planning stalls.
+        merges.append(materialize(_choose_targets(edges, seed)))
+        edges = materialize(_contract(edges, merges[-1]))
 
     labels = edges.groupBy("scope").applyInArrow(_label_in_memory, "node long, component long")
     for merge in reversed(merges):
@@ -46,12 +47,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the ``target`` that it merges into, which may be itself."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
-    return offers.groupBy("node").agg(F.min_by("best.id", "best.col1").alias("target"))
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("target"))
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+    """The distinct edges between different targets."""
     for end in ("a", "b"):
         moved = edges.join(targets.withColumnRenamed("node", end), end)
         edges = moved.drop(end).withColumnRenamed("target", end)

@@ -14,19 +14,14 @@ from blotter.scratch import checkpoint, materialize
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), start: int = 1
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1
 ) -> DataFrame:
-    """Number the rows from ``start`` without gaps, by ``order_by`` or else as they lie.
+    """Number the rows from ``start`` without gaps, in the order of ``order_by``.
 
     The slices are stored before they are counted, so a retried task cannot shift any number.
     """
-    if order_by:
-        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    sliced = materialize(
-        rows.withColumns(
-            {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    in_order = _sliced(rows, *order_by).sortWithinPartitions(*order_by)
+    sliced = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
     earlier = F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_rows")
     one_row_per_slice = (
         sliced.groupBy("_slice")

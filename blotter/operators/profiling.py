@@ -89,7 +89,7 @@ def describe(rows: DataFrame) -> DataFrame:
     counts = checkpoint(value_counts(numbers, "double").where(F.col("value").isNotNull()))
     value, weight = F.col("value"), F.col("incidents")
 
-    # Summing distances from a value inside the column's range keeps the variance accurate.
+    # One value from inside each column's range; distances from it keep the variance accurate.
     origins = counts.groupBy("column_name").agg(F.max_by(value, weight).alias("origin"))
     distance, n = value - F.col("origin"), F.sum(weight)
     squares = F.sum(weight * distance**2) - F.sum(weight * distance) ** 2 / n

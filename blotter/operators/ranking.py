@@ -1,7 +1,8 @@
 """Rankings of counted labels.
 
 Inputs are tables of ``incidents`` counts. The order is always commonest first, with ties going to
-the label that sorts first, so no rank is shared and results do not depend on partitioning.
+the label that sorts first, so no rank is shared and results do not depend on partitioning. There
+may be any number of labels: nothing larger than the ``k`` leaders is marked for broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Window

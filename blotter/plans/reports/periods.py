@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.times import TIME_SLOTS, slot_label, slot_number
 from blotter.operators import grids, profiling, series
+from blotter.operators.dates import dates_in
 from blotter.operators.incidents import count_incidents, incidents
 
 
@@ -42,7 +43,7 @@ def slot_counts(staged: DataFrame) -> DataFrame:
 
 def slots_by_month(cells: DataFrame) -> DataFrame:
     """`slot_counts` with a row per slot and a column per month, named like ``2020-01``."""
-    headings = {month: f"{month:%Y-%m}" for month in _periods_in(cells, "month_period")}
+    headings = {month: f"{month:%Y-%m}" for month in dates_in(cells, "month_period")}
     return grids.crosstab(cells, ["slot_no", "time_slot"], "month_period", headings)
 
 
@@ -60,7 +61,8 @@ def years_by_month(counts: DataFrame) -> DataFrame:
 
 def months_by_year(counts: DataFrame) -> DataFrame:
     """`month_counts` with a row per month and a column per year, named like ``y2020``."""
-    headings = {year: f"y{year}" for year in _periods_in(counts, "year_no")}
+    new_years = dates_in(counts, F.make_date("year_no", F.lit(1), F.lit(1)))
+    headings = {day.year: f"y{day.year}" for day in new_years}
     return grids.crosstab(counts, ["month_no"], "year_no", headings)
 
 
@@ -88,7 +90,3 @@ def rolling_counts(staged: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataF
             for days in spans
         }
     )
-
-
-def _periods_in(counts: DataFrame, period: str) -> list:
-    return sorted(value for (value,) in counts.select(period).distinct().collect())

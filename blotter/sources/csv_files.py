@@ -15,8 +15,8 @@ from blotter.sources.folders import FileFormat
 
 EXPORT_FIELDS = ("_c0", *SOURCE_COLUMNS)
 
-# Quotes inside a field are doubled, and a backslash is plain text.
-_DIALECT = {"quote": '"', "escape": '"'}
+# Quotes inside a field are doubled, and no other character escapes anything.
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _HEADER = "[^,]*" + "".join(f',"?{name}"?' for name in SOURCE_COLUMNS)
 

@@ -134,9 +134,13 @@ class ReplacedTable(_FolderTable):
 class AppendedTable(_FolderTable):
     """A table whose content is all of its writes. Each is stored wholly or not at all."""
 
-    def append(self, rows: DataFrame, label: str = "append") -> Commit:
-        """Add rows. Rebalancing gives a partition few files, yet splits one that is very large."""
-        if self.partition_by:
+    def append(self, rows: DataFrame, label: str = "append", clustered: bool = False) -> Commit:
+        """Add rows.
+
+        Unless each task's rows are ``clustered`` in few partitions already, they are rebalanced.
+        That gives a partition few files, yet splits one that is very large.
+        """
+        if self.partition_by and not clustered:
             rows = rows.hint("rebalance", *self.partition_by)
         return self._write(rows, label)
 

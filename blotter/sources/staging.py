@@ -1,14 +1,14 @@
 """The staging table: every report row that was ever loaded, typed but uncleaned."""
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.fingerprint import FINGERPRINT, fingerprint
 from blotter.functions.times import month_start
 from blotter.operators.columns import conform, no_rows
+from blotter.operators.dates import dates_in, is_among
 from blotter.operators.incidents import distinct_reports, unseen
 from blotter.operators.ordering import with_row_number
 from blotter.runs import ReportWindow
@@ -21,18 +21,6 @@ _WITH_ORIGIN = joined(STAGING_SCHEMA, fields(extract_id=LONG, run_date=DATE))
 _NUMBERED = "numbered"
 
 
-def in_months(months: Iterable[date | None], column: str = "report_month") -> Column:
-    """A filter on a month column that prunes partitions; ``None`` selects the rows without one."""
-    months = set(months)
-    listed = F.col(column).isin(sorted(months - {None}))
-    return listed | F.col(column).isNull() if None in months else listed
-
-
-def months_in(rows: DataFrame, month: Column | str) -> list[date | None]:
-    """The different values of a month expression, of which the calendar allows only few."""
-    return [value for (value,) in rows.select(month).distinct().collect()]
-
-
 class StagingTable:
     """Append-only Parquet in the folder ``staging`` of ``root``, partitioned by month of report.
 
@@ -66,30 +54,32 @@ class StagingTable:
 
     def append(self, rows: DataFrame) -> Commit:
         """Append rows that carry their own ids. Columns match by name; absent ones are null."""
-        return self._store(rows, "append")
+        return self._store(rows, "append", clustered=False)
 
-    def append_numbered(self, rows: DataFrame, order_by: Sequence[str] = ()) -> list[Commit]:
+    def append_numbered(self, rows: DataFrame, order_by: Sequence[str]) -> list[Commit]:
         """Append rows under ids that continue after the largest stored one.
 
+        ``order_by`` should follow the report date at least roughly, as it also lays out the files.
         Returns the commit made, or none if there were no rows.
         """
         numbered = with_row_number(rows, "id", order_by, start=self._largest_id() + 1)
-        return [] if numbered.isEmpty() else [self._store(numbered, _NUMBERED)]
+        return [] if numbered.isEmpty() else [self._store(numbered, _NUMBERED, clustered=True)]
 
     def append_new(self, arrivals: DataFrame) -> list[Commit]:
         """Append the distinct arrivals that are not stored yet; so a repeat appends nothing.
 
         Copies share their report date, so only the months that the arrivals touch are searched.
         """
-        fresh = distinct_reports(arrivals)
+        fresh = distinct_reports(arrivals).select(*SOURCE_COLUMNS, *fingerprint())
         if self._archive is not None or self.commits():
-            fresh = materialize(fresh.select("*", *fingerprint()))
-            stored = self._rows().where(in_months(months_in(fresh, month_start("date_rptd"))))
+            fresh = materialize(fresh)
+            months = dates_in(fresh, month_start("date_rptd"))
+            stored = self._rows().where(is_among("report_month", months))
             fresh = unseen(fresh, stored.select(*fingerprint()), FINGERPRINT)
-        return self.append_numbered(fresh.select(*SOURCE_COLUMNS))
+        return self.append_numbered(fresh, ["date_rptd", *FINGERPRINT])
 
     def read(self, window: ReportWindow | None = None, with_origin: bool = False) -> DataFrame:
-        """The stored rows, or those in a window, if wished with ``extract_id`` and ``run_date``."""
+        """All rows, or a window's; ``with_origin`` adds their ``extract_id`` and ``run_date``."""
         rows = self._rows()
         if window:
             rows = rows.where(window.month_starts().holds("report_month") & window.holds())
@@ -103,10 +93,10 @@ class StagingTable:
         """The rows of some loads, with ``extract_id`` and ``run_date``."""
         return self._loads.read(commits).drop("report_month")
 
-    def _store(self, rows: DataFrame, label: str) -> Commit:
+    def _store(self, rows: DataFrame, label: str, clustered: bool) -> Commit:
         if not self.exists():
             raise FileNotFoundError(f"The staging table {self._loads.path} has not been created")
-        return self._loads.append(self._laid_out(rows), label)
+        return self._loads.append(self._laid_out(rows), label, clustered)
 
     def _rows(self) -> DataFrame:
         loads = self._loads.read()

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.columns import conform
+from blotter.operators.dates import dates_in, is_among
 from blotter.operators.incidents import unseen
 from blotter.schema import DATE, LONG, fields, joined
 from blotter.scratch import materialize
 from blotter.sources.folders import AppendedTable, ReplacedTable
-from blotter.sources.staging import in_months, months_in
 
 
 class Tally:
@@ -46,7 +46,7 @@ class Tally:
         if not self._ledger.commits():
             return items
         items = materialize(items)
-        counted = self._ledger.read().where(in_months(months_in(items, "month"), "month"))
+        counted = self._ledger.read().where(is_among("month", dates_in(items, "month")))
         return unseen(items, counted, self._identity)
 
     def add(self, entries: DataFrame, once_as: str | None = None) -> None:

@@ -74,7 +74,7 @@ def test_row_numbers_have_no_gaps_across_tasks(spark):
     numbered = ordering.with_row_number(rows, "n", ["day", F.desc("id")], start=10)
     expected = sorted(range(5000), key=lambda i: (7 if i % 3 == 0 else i % 50, -i))
     assert values(numbered, "n", "id") == list(enumerate(expected, start=10))
-    assert values(ordering.with_row_number(rows, "n"), "n") == list(range(1, 5001))
+    assert values(ordering.with_row_number(rows, "n", ["day"]), "n") == list(range(1, 5001))
 
 
 def test_running_totals_continue_across_slices_and_restart_per_group(spark):

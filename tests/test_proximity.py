@@ -46,6 +46,12 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, edges_per_task)
     assert groups(connected_components(frame, edges_per_task).collect()) == brute_force(edges)
 
 
+def test_a_path_that_takes_many_passes_is_one_component(spark):
+    path = spark.range(200_000).selectExpr("1 AS scope", "id AS a", "id + 1 AS b")
+    components = connected_components(path, edges_per_task=0).groupBy("component").count()
+    assert values(components, "count") == [200_001]
+
+
 @in_memory_or_contracted
 def test_nearby_points_on_both_sides_of_zero(spark, edges_per_task):
     rng = random.Random(6)

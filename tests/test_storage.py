@@ -1,5 +1,6 @@
 """Stored tables keep their values, and survive failed and repeated writes."""
 
+import itertools
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -17,7 +18,7 @@ from blotter.sources.folders import AppendedTable, KeyedTable, ReplacedTable, Ru
 from blotter.sources.tables import export_data_lines, read_table, staged_reports
 from blotter.sources.warehouse import ConnectorWarehouse
 from tests.comparison import assert_same_table, values
-from tests.factories import csv_lines, report, staged_frame
+from tests.factories import csv_lines, export, frame, report, staged_frame
 from tests.stops import stops_at_write
 
 
@@ -95,13 +96,21 @@ def test_small_merges_leave_the_base_alone_until_they_add_up(spark, tmp_path):
 
 
 @settings(max_examples=8, deadline=None, derandomize=True)
-@given(strategies.lists(strategies.text('a ,"\\\n\r\t#é') | strategies.none(), min_size=60))
+@given(strategies.lists(strategies.text('a ,"\\\n\r\t\0#é\ufeff') | strategies.none(), min_size=60))
 def test_any_text_survives_a_csv_output(spark, tmp_path_factory, texts):
     rows = spark.createDataFrame(list(zip(texts, texts[::-1])), "a string, b string")
     table = ReplacedTable(spark, str(tmp_path_factory.mktemp("csv")), file_format=csv_files.CSV)
     assert_same_table(table.replace(rows), rows)
 
 
+def test_every_short_awkward_field_is_parsed_as_python_wrote_it(spark):
+    texts = ["".join(t) for n in range(1, 5) for t in itertools.product('a ,"\\\0#', repeat=n)]
+    reports = [report(text, location=text) for text in texts]
+    lines = csv_files.stored_data_lines(frame(spark, "export_lines", export(1, reports)))
+    expected = staged_frame(spark, reports).drop("id", "_c0")
+    assert_same_table(csv_files.typed_reports(lines), expected)
+
+
 def test_export_files_read_like_their_archived_lines(spark, odd_data, tmp_path):
     lines = values(read_table(spark, odd_data, "export_lines"), "file_id", "line_no", "line_text")
     for file_id, _, text in lines:
@@ -138,12 +147,12 @@ def test_staging_refuses_a_folder_that_defines_another_table(spark, workspace):
 def test_serial_ids_continue_after_the_largest_stored_one(spark, workspace):
     staging, row = workspace.staging, staged_frame(spark, [report()]).drop("id")
     staging.create()
-    staging.append_numbered(row)
+    staging.append_numbered(row, ["dr_no"])
     staging.append(row.withColumn("id", F.lit(50)))
-    staging.append_numbered(row)
+    staging.append_numbered(row, ["dr_no"])
     staging.append(row.withColumn("id", F.lit(7)))
-    staging.append_numbered(row.limit(0))
-    staging.append_numbered(row)
+    staging.append_numbered(row.limit(0), ["dr_no"])
+    staging.append_numbered(row, ["dr_no"])
     assert values(staging.read(), "id") == [1, 7, 50, 51, 52]
 
 
