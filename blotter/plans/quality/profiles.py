@@ -82,6 +82,7 @@ def distinct_cleaned_values(staged: DataFrame, rules: Rules = ANALYSIS) -> DataF
     tidied = [F.when(name == text, rules.tidy(text, value)) for text in FREE_TEXT_COLUMNS]
     spellings = profiling.value_counts(untidied).where(value.isNotNull())
     values = add_up(spellings, name, F.coalesce(*tidied, value))
+    # Counting the sums, not the rows, keeps Spark from skipping the first aggregation.
     counts = values.groupBy(name).agg(F.count("incidents").alias("distinct_values"))
     return profiling.for_every_column(counts, CLEANED_COLUMNS, "distinct_values")
 
@@ -105,8 +106,8 @@ def label_spellings(staged: DataFrame) -> DataFrame:
     counts = profiling.value_counts(incidents(staged, *(SOURCE_OF[name] for name in names)))
 
     def label(rules: Rules) -> Column:
-        is_of = F.col("column_name").eqNullSafe
-        return F.coalesce(*(F.when(is_of(SOURCE_OF[name]), rules.column(name)) for name in names))
+        source = F.col("column_name")
+        return F.coalesce(*(F.when(source == SOURCE_OF[n], rules.column(n)) for n in names))
 
     return counts.withColumns({SOURCE_OF[name]: F.col("value") for name in names}).select(
         "column_name",

@@ -2,9 +2,9 @@
 
 Spark's overwrite mode deletes the old rows before the new ones exist, and its append mode cannot
 tell a retry from new data. So every write here goes to a fresh folder ``commit=<number>-<label>``,
-which counts only once it holds a marker file. That needs no renames, so it is as safe on an object
-store as on HDFS. A table has one writer at a time. Nothing is ever deleted; `superseded` lists the
-folders that a retention policy may expire.
+which counts only once it holds a marker file. That relies on no atomic rename, which object stores
+lack. A table has one writer at a time. Nothing is ever deleted; `superseded` lists the folders that
+a retention policy may expire.
 """
 
 from collections.abc import Mapping, Sequence
@@ -46,6 +46,7 @@ class Commit:
 
     @classmethod
     def at(cls, path: str) -> "Commit":
+        """The commit that a folder's name describes."""
         number, _, label = path.rpartition("/commit=")[2].partition("-")
         return cls(int(number), label, path)
 
@@ -55,6 +56,8 @@ class Commit:
 
 
 class _FolderTable:
+    """A folder of commits. Without a ``schema``, it cannot be read before its first write."""
+
     def __init__(
         self,
         spark: SparkSession,

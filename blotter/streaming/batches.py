@@ -22,8 +22,10 @@ def run_batches(
     """
 
     def process(batch: DataFrame, number: int) -> None:
+        # If the progress is ever lost, batch numbers start again, but under a new query id.
+        query_id = workspace.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with tidied_up(workspace.spark):
-            handle(batch, f"{name}.{number}")
+            handle(batch, f"{name}.{query_id}.{number}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -42,8 +43,8 @@ class Landing:
         archive = staged_reports(self.spark, self.data_dir) if has_archive else None
         return Workspace.fresh(self.spark, archive)
 
-    def run(self, workspace):
-        stream = stream_files(self.spark, str(self.folder), self.table, files_per_batch=1)
+    def run(self, workspace, files_per_batch=1):
+        stream = stream_files(self.spark, str(self.folder), self.table, "parquet", files_per_batch)
         return self.job(stream, workspace).select(self.expected.schema.names)
 
 
@@ -73,6 +74,18 @@ def test_a_batch_that_stops_after_any_write_is_replayed_safely(spark, name, odd_
     assert write_no >= 2
 
 
+@pytest.mark.parametrize("name", [name for name in STREAMS if name != "stream_release_monitor"])
+def test_a_stream_that_lost_its_progress_doubles_nothing(spark, name, odd_data, tmp_path):
+    """The release monitor is left out: it rightly counts files read again as deliveries."""
+    landing = Landing(spark, name, odd_data, tmp_path, files=2)
+    workspace = landing.new_workspace()
+    landing.land(1)
+    landing.run(workspace)
+    Path(workspace.path("progress")).rename(workspace.path("earlier_progress"))
+    landing.land(1)
+    assert_same_table(landing.run(workspace, files_per_batch=2), landing.expected)
+
+
 def test_each_failed_reply_is_set_aside_once(spark, odd_data, tmp_path):
     landing = Landing(spark, "stream_feed_to_staging", odd_data, tmp_path, files=1)
     workspace = landing.new_workspace()
