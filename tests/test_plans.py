@@ -4,27 +4,13 @@ import re
 
 import pytest
 
-from blotter.catalog import QUERIES
 from blotter.operators.cleaning import ANALYSIS, ETL, clean
 from blotter.operators.incidents import count_incidents, distinct_reports, unseen
 from blotter.runs import ReportWindow
 from blotter.scratch import materialize
 from blotter.sources import feed
 from blotter.sources.tables import feed_replies, staged_reports
-
-
-def plan(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
-def operators(rows) -> list[str]:
-    return re.findall(r"^[ :+-]*(?:\*\(\d+\) )?(\w+)", plan(rows), re.MULTILINE)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_query_pairs_all_rows_or_calls_python_row_by_row(spark, name, small_data):
-    found = set(operators(QUERIES[name](spark, small_data)))
-    assert not found & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
+from tests.plans import operators, plan
 
 
 @pytest.mark.parametrize("rules", [ETL, ANALYSIS])

@@ -4,12 +4,22 @@ import pytest
 
 from blotter.catalog import QUERIES
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
+from tests.plans import operators
+
+UNSCALABLE = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 each_exact_query = pytest.mark.parametrize("name", STATEMENTS)
 
 
+def run_query(spark, name, data_dir):
+    """The query's result. Its plan may neither pair all rows nor call Python row by row."""
+    rows = QUERIES[name](spark, data_dir)
+    assert UNSCALABLE.isdisjoint(operators(rows))
+    return rows.toArrow()
+
+
 def check(spark, name, data_dir):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+    assert_same_table(run_query(spark, name, data_dir), run_sql(STATEMENTS[name], data_dir))
 
 
 @each_exact_query
@@ -37,7 +47,6 @@ def test_on_empty_tables(spark, name, empty_data):
 def test_other_queries_keep_their_columns_on_any_input(
     spark, name, odd_data, one_day_data, empty_data
 ):
-    folders = (odd_data, one_day_data, empty_data)
-    results = [QUERIES[name](spark, data).toArrow() for data in folders]
+    results = [run_query(spark, name, data) for data in (odd_data, one_day_data, empty_data)]
     assert results[0].num_rows > 0
     assert len({tuple(zip(r.schema.names, r.schema.types)) for r in results}) == 1

@@ -3,7 +3,7 @@
 import itertools
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -177,6 +177,15 @@ def test_the_database_filters_the_window_and_a_repeated_insert_shows_once(spark,
     assert "*GreaterThanOrEqual(date_rptd,2023-02-28)" in plan
 
 
+def test_the_embedded_database_needs_a_shared_folder_on_disk(spark, tmp_path):
+    with patch.object(scratch, "shared_folder", return_value=tmp_path.as_uri()):
+        DatabaseStaging.embedded(spark).create()
+    assert any(path.is_dir() for path in tmp_path.iterdir())
+    with patch.object(scratch, "shared_folder", return_value="hdfs://cluster/shared"):
+        with pytest.raises(ValueError, match="JDBC URL"):
+            DatabaseStaging.embedded(spark)
+
+
 def test_a_connector_warehouse_keeps_its_table_when_the_rows_fail(spark):
     url = DatabaseStaging.embedded(spark).url
     warehouse = ConnectorWarehouse(spark, "jdbc", {"url": url, "dbtable": "published_{table}"})
