@@ -19,6 +19,8 @@ from blotter.schema import REPLY_SCHEMA, UPDATE_SCHEMA
 from blotter.scratch import tidied_up
 from blotter.session import build_session
 from blotter.sources import csv_files, paged, tables
+from blotter.sources.database import DatabaseStaging
+from blotter.sources.staging import StagingTable
 from blotter.sources.warehouse import ConnectorWarehouse
 from blotter.streaming import ingest, monitors
 from blotter.workspace import Workspace
@@ -43,15 +45,18 @@ class _Job(NamedTuple):
 
 def _setup(workspace: Workspace, args: Arguments) -> Figures:
     """Create the staging table unless it exists, and optionally append staged rows to it."""
-    created = workspace.staging.create()
-    if args.append:
-        workspace.staging.append(workspace.spark.read.parquet(args.append))
-    return {"created": created}
+    staging = _staging(workspace, args)
+    staging.create()
+    if not args.append:
+        return {"appended_rows": 0}
+    rows = workspace.spark.read.parquet(args.append)
+    staging.append(rows)
+    return {"appended_rows": rows.count()}
 
 
 def _fetch(workspace: Workspace, args: Arguments) -> Figures:
     """Fetch a run's window from the web service, and store the replies."""
-    service = paged.HttpService(args.url)
+    service = paged.HttpService(args.url, dict(args.header))
     return extract.fetch_run(service, workspace, args.run_date, args.batch_size).figures
 
 
@@ -76,7 +81,7 @@ def _direct(workspace: Workspace, args: Arguments) -> Figures:
 
 def _transform(workspace: Workspace, args: Arguments) -> Figures:
     """Clean one run's window of staging into that run's CSV output."""
-    staged = workspace.staging.read(ReportWindow.of_run(args.run_date))
+    staged = _staging(workspace, args).read(ReportWindow.of_run(args.run_date))
     return transform.transform_window(staged, workspace, args.run_date).figures
 
 
@@ -112,6 +117,11 @@ def _sample(workspace: Workspace, args: Arguments) -> Figures:
     return samples.sample_csv(args.path, workspace, args.fraction).figures
 
 
+def _head(workspace: Workspace, args: Arguments) -> Figures:
+    """Write the rows that were staged first as a small CSV extract."""
+    return samples.write_head(workspace.staging.read(), workspace, args.rows).figures
+
+
 def _merge(workspace: Workspace, args: Arguments) -> Figures:
     """Merge weekly releases into the current reports and the monthly counts."""
     updates = workspace.spark.read.schema(UPDATE_SCHEMA).parquet(args.path)
@@ -137,6 +147,10 @@ def _stream(workspace: Workspace, args: Arguments) -> Figures:
     return {"rows": job(stream, workspace, args.every).count()}
 
 
+def _staging(workspace: Workspace, args: Arguments) -> StagingTable | DatabaseStaging:
+    return DatabaseStaging(workspace.spark, args.database) if args.database else workspace.staging
+
+
 def _replies(workspace: Workspace, args: Arguments) -> DataFrame:
     if args.replies:
         return workspace.spark.read.schema(REPLY_SCHEMA).parquet(args.replies)
@@ -159,20 +173,22 @@ def _setting(text: str) -> tuple[str, str]:
 _DATE = {"type": as_date}
 _SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 _REPLIES = {"--replies": {"help": "Parquet table of feed replies (default: those fetched so far)"}}
+_DATABASE = {"--database": {"help": "JDBC URL of a database that holds staging"}}
 _JOBS = {
-    "setup": _Job(_setup, {"--append": {"help": "Parquet table of rows staged elsewhere"}}),
+    "setup": _Job(_setup, {"--append": {"help": "Parquet table of staged rows"}, **_DATABASE}),
     "fetch": _Job(
         _fetch,
         {
             "run_date": _DATE,
             "--url": {"required": True},
+            "--header": {"help": "an HTTP header to send", **_SETTINGS},
             "--batch-size": {"type": int, "default": paged.DEFAULT_BATCH_SIZE},
         },
     ),
     "stage": _Job(_stage, _REPLIES),
     "monthly": _Job(_monthly, {"run_date": {**_DATE, "nargs": "?"}, **_REPLIES}),
     "direct": _Job(_direct, {"execution_time": _DATE, **_REPLIES}),
-    "transform": _Job(_transform, {"run_date": _DATE}),
+    "transform": _Job(_transform, {"run_date": _DATE, **_DATABASE}),
     "backfill": _Job(
         _backfill,
         {"first_run": _DATE, "last_run": _DATE, "--only-missing": {"action": "store_true"}},
@@ -184,6 +200,7 @@ _JOBS = {
     "sample": _Job(
         _sample, {"path": {}, "--fraction": {"type": float, "default": samples.SAMPLE_FRACTION}}
     ),
+    "head": _Job(_head, {"--rows": {"type": int, "default": samples.HEAD_ROWS}}),
     "merge": _Job(_merge, {"path": {"help": "Parquet table of released rows"}}),
     "forecast": _Job(
         _forecast,

@@ -205,10 +205,13 @@ def _extended(
 
 
 def _spread(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fitting is much work on few bytes, which Spark would otherwise leave to very few tasks."""
+    """Fitting is much work on few bytes, which Spark would otherwise leave to very few tasks.
+
+    The series are dealt out evenly; a repartition by their keys may be dropped as redundant.
+    """
     if not keys:
         return packed
-    return packed.repartition(packed.sparkSession.sparkContext.defaultParallelism, *keys)
+    return packed.repartition(packed.sparkSession.sparkContext.defaultParallelism)
 
 
 def _predictor(orders: Sequence[Order], horizon: int):

@@ -10,6 +10,7 @@ from blotter.workspace import JobResult, Workspace
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 123
 PREVIEW_ROWS = 10
+HEAD_ROWS = 10_000
 
 
 def sample_csv(path: str, workspace: Workspace, fraction: float = SAMPLE_FRACTION) -> JobResult:
@@ -32,7 +33,9 @@ def tag_sample(
     return workspace.finish("tag_sample", sample, sampled_rows=sample.count(), preview=preview)
 
 
-def write_head(staged: DataFrame, workspace: Workspace, count: int = 10_000) -> JobResult:
+def write_head(staged: DataFrame, workspace: Workspace, count: int = HEAD_ROWS) -> JobResult:
     """Write the rows that were staged first as CSV in the layout of an export."""
     head = first_rows(staged, "id", count).select("row_index", *SOURCE_COLUMNS)
-    return workspace.finish("write_head", workspace.csv("head_extract").replace(head))
+    extract = workspace.csv("head_extract")
+    written = extract.replace(head)
+    return workspace.finish("write_head", written, output=extract.commits()[-1].path)

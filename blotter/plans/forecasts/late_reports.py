@@ -56,7 +56,7 @@ def score_late_reports(
             maxIter=_MOST_PASSES,
         )
         learner.fit(hasher.transform(training)).save(model_path)
-        # Unlike the fitted model, the saved one holds no session, which tasks could not be sent.
+        # The fitted model's training summary holds the session, which cannot be sent to tasks.
         scored = LogisticRegressionModel.load(model_path).transform(hasher.transform(scored))
         probability = vector_to_array(F.col("probability"))[1]
     return scored.select("first_id", "is_late", probability.alias("late_probability"))

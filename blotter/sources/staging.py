@@ -18,7 +18,9 @@ from blotter.sources.folders import AppendedTable, Commit, ReplacedTable
 
 # Rows loaded from the feed remember the extract that brought them.
 _WITH_ORIGIN = joined(STAGING_SCHEMA, fields(extract_id=LONG, run_date=DATE))
-_NUMBERED = "numbered"
+
+# Labels of loads: rows with their own ids, rows given serial ids, and those also known to be new.
+_PLAIN, _NUMBERED, _NEW = "append", "numbered", "new"
 
 
 class StagingTable:
@@ -54,7 +56,7 @@ class StagingTable:
 
     def append(self, rows: DataFrame) -> Commit:
         """Append rows that carry their own ids. Columns match by name; absent ones are null."""
-        return self._store(rows, "append", clustered=False)
+        return self._store(rows, _PLAIN, clustered=False)
 
     def append_numbered(self, rows: DataFrame, order_by: Sequence[str]) -> list[Commit]:
         """Append rows under ids that continue after the largest stored one.
@@ -62,8 +64,7 @@ class StagingTable:
         ``order_by`` should follow the report date at least roughly, as it also lays out the files.
         Returns the commit made, or none if there were no rows.
         """
-        numbered = with_row_number(rows, "id", order_by, start=self._largest_id() + 1)
-        return [] if numbered.isEmpty() else [self._store(numbered, _NUMBERED, clustered=True)]
+        return self._store_numbered(rows, order_by, _NUMBERED)
 
     def append_new(self, arrivals: DataFrame) -> list[Commit]:
         """Append the distinct arrivals that are not stored yet; so a repeat appends nothing.
@@ -76,7 +77,7 @@ class StagingTable:
             months = dates_in(fresh, month_start("date_rptd"))
             stored = self._rows().where(is_among("report_month", months))
             fresh = unseen(fresh, stored.select(*fingerprint()), FINGERPRINT)
-        return self.append_numbered(fresh, ["date_rptd", *FINGERPRINT])
+        return self._store_numbered(fresh, ["date_rptd", *FINGERPRINT], _NEW)
 
     def read(self, window: ReportWindow | None = None, with_origin: bool = False) -> DataFrame:
         """All rows, or a window's; ``with_origin`` adds their ``extract_id`` and ``run_date``."""
@@ -89,10 +90,18 @@ class StagingTable:
         """The loads made so far, oldest first."""
         return self._loads.commits()
 
+    def commits_of_new_rows(self) -> list[Commit]:
+        """The loads that `append_new` made."""
+        return [commit for commit in self.commits() if commit.label == _NEW]
+
     def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some loads, with ``extract_id`` and ``run_date``."""
         return self._loads.read(commits).drop("report_month")
 
+    def _store_numbered(self, rows: DataFrame, order_by: Sequence[str], label: str) -> list[Commit]:
+        numbered = with_row_number(rows, "id", order_by, start=self._largest_id() + 1)
+        return [] if numbered.isEmpty() else [self._store(numbered, label, clustered=True)]
+
     def _store(self, rows: DataFrame, label: str, clustered: bool) -> Commit:
         if not self.exists():
             raise FileNotFoundError(f"The staging table {self._loads.path} has not been created")
@@ -105,7 +114,7 @@ class StagingTable:
     def _largest_id(self) -> int:
         """A numbered load tops all ids before it, so the search can start at the latest one."""
         commits = self.commits()
-        numbered = [place for place, commit in enumerate(commits) if commit.label == _NUMBERED]
+        numbered = [place for place, commit in enumerate(commits) if commit.label != _PLAIN]
         rows = self._loads.read(commits[numbered[-1] :]) if numbered else self._rows()
         return rows.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 

@@ -13,7 +13,7 @@ from blotter.workspace import Workspace
 def ingest_reports(reports: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
     """Stage the new reports of a stream, and append them, cleaned, to the table that is returned.
 
-    The cleaned table follows staging load by load. If the job stops between the two writes, the
+    The cleaned table follows these loads in turn. If the job stops between the two writes, the
     next batch finds a load without its cleaned rows and makes up for it.
     """
     staging = workspace.staging
@@ -21,7 +21,7 @@ def ingest_reports(reports: DataFrame, workspace: Workspace, every: str | None =
 
     def handle(batch: DataFrame, _label: str) -> None:
         staging.append_new(batch)
-        pending = cleaned.unfollowed(staging.commits())
+        pending = cleaned.unfollowed(staging.commits_of_new_rows())
         if pending:
             cleaned.append(clean(staging.read_commits(pending), ETL), pending[-1].follower_label())
 

@@ -57,7 +57,9 @@ class Workspace:
     @classmethod
     def fresh(cls, spark: SparkSession, archive: DataFrame | None = None) -> "Workspace":
         """An empty workspace in the session's shared folder, for a run that starts from nothing."""
-        return cls(spark, new_folder(spark, "workspace"), archive)
+        root = new_folder(spark, "workspace")
+        _log.info("Tables are written to %s", root)
+        return cls(spark, root, archive)
 
     def path(self, name: str) -> str:
         """The path of a folder in the workspace."""

@@ -1,11 +1,18 @@
 """The commands, run one after another in a single workspace as a deployment would."""
 
+import io
 import json
+from datetime import date
+from unittest.mock import patch
+from urllib.error import HTTPError
 
 import pytest
 
 from blotter.catalog import QUERIES
 from blotter.cli import main
+from blotter.plans.etl.transform import read_run_csv
+from blotter.sources.database import DatabaseStaging
+from blotter.sources.paged import ServiceError
 from tests import factories
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
 
@@ -31,8 +38,10 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_from_staged_rows_to_outputs_and_forecasts(spark, run, expected, workspace, small_data):
-    assert run("setup", "--append", f"{small_data}/staged_reports.parquet") == {"created": True}
-    assert run("setup") == {"created": False}
+    appended = run("setup", "--append", f"{small_data}/staged_reports.parquet")
+    assert run("setup") == {"appended_rows": 0}
+    assert appended == {"appended_rows": workspace.staging.read().count()}
+    assert spark.read.csv(run("head", "--rows", 7)["output"], header=True).count() == 7
     assert run("transform", "2023-12-01")["rows_after"] == len(expected("transform_window_to_csv"))
     assert run("backfill", "2020-02-01", "2024-01-01") == {"runs_written": 48}
     assert_same_table(workspace.history().read(), expected("backfill_windows"))
@@ -47,6 +56,23 @@ def test_from_staged_rows_to_outputs_and_forecasts(spark, run, expected, workspa
     assert_same_table(spark.read.parquet(workspace.path("top")), expected("top_areas"))
 
 
+def test_a_run_can_be_transformed_from_a_database(spark, run, expected, workspace, small_data):
+    database = ["--database", DatabaseStaging.embedded(spark).url]
+    run("setup", "--append", f"{small_data}/staged_reports.parquet", *database)
+    run("transform", "2023-12-01", *database)
+    written = read_run_csv(workspace, [date(2023, 12, 1)]).drop("run_date")
+    assert_same_table(written, expected("transform_window_to_csv"))
+    assert not workspace.staging.exists()
+
+
+def test_fetching_sends_the_given_headers_and_fails_on_a_refusal(run):
+    refusal = HTTPError("", 403, "", {}, io.BytesIO(b"Forbidden"))
+    with patch("urllib.request.urlopen", side_effect=refusal) as opened:
+        with pytest.raises(ServiceError, match="403"):
+            run("fetch", "2023-12-01", "--url", "https://example.invalid", "--header", "Accept=*/*")
+    assert opened.call_args.args[0].headers == {"Accept": "*/*"}
+
+
 def test_from_feed_replies_to_the_warehouse(run, expected, workspace, small_data):
     replies = ["--replies", f"{small_data}/feed_replies.parquet"]
     assert run("monthly", "2023-09-01", *replies)["run_dates"] == ["2023-09-01"]

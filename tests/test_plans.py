@@ -6,6 +6,7 @@ import pytest
 
 from blotter.operators.cleaning import ANALYSIS, ETL, clean
 from blotter.operators.incidents import count_incidents, distinct_reports, unseen
+from blotter.plans.forecasts import outlook
 from blotter.runs import ReportWindow
 from blotter.scratch import materialize
 from blotter.sources import feed
@@ -38,3 +39,10 @@ def test_a_small_batch_filters_the_stored_rows_before_they_are_shuffled(spark):
 def test_a_page_is_parsed_once(spark, small_data):
     records = feed.page_records(feed_replies(spark, small_data)).where("dr_no > '1'")
     assert plan(records).count("from_json") == 1
+
+
+def test_model_fits_are_spread_over_all_cores(spark, small_data, settings):
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(cores)})
+    forecasts = outlook.backtest(staged_reports(spark, small_data), ["area"])
+    assert forecasts.rdd.getNumPartitions() == cores

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from blotter.sources.tables import staged_reports, stream_files, weekly_updates
+from blotter.sources.tables import staged_reports, stream_files, stream_table, weekly_updates
 from blotter.streaming import ingest, monitors, queries
 from blotter.workspace import Workspace
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
@@ -86,6 +86,13 @@ def test_a_stream_that_lost_its_progress_doubles_nothing(spark, name, odd_data,
     assert_same_table(landing.run(workspace, files_per_batch=2), landing.expected)
 
 
+def test_rows_that_a_bulk_load_staged_are_neither_added_nor_cleaned(spark, odd_data, workspace):
+    workspace.staging.create()
+    workspace.staging.append(staged_reports(spark, odd_data))
+    cleaned = ingest.ingest_reports(stream_table(spark, odd_data, "weekly_updates"), workspace)
+    assert_same_table(cleaned, run_sql(STATEMENTS["incremental_ingest"], odd_data))
+
+
 def test_each_failed_reply_is_set_aside_once(spark, odd_data, tmp_path):
     landing = Landing(spark, "stream_feed_to_staging", odd_data, tmp_path, files=1)
     workspace = landing.new_workspace()
