@@ -66,6 +66,10 @@ class Tally:
         """The totals."""
         return self._totals.read()
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier totals."""
+        return self._totals.superseded()
+
     def _catch_up(self) -> None:
         """Add all entries that the totals lack, among them those of an attempt that stopped."""
         pending = self._totals.unfollowed(self._ledger.commits())

@@ -75,6 +75,11 @@ def odd_data(tmp_path_factory):
     return factories.write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
 
 
+@pytest.fixture(params=["medium_data", "odd_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory):
     return factories.write_tables(tmp_path_factory.mktemp("empty"))

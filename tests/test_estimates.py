@@ -18,6 +18,7 @@ from blotter.scratch import new_folder
 from blotter.sources import csv_files
 from blotter.sources.tables import export_data_lines, staged_reports
 from tests.comparison import assert_same_table, run_sql, values
+from tests.factories import report, staged_frame
 
 
 def test_distinct_estimates_are_within_five_percent(spark, medium_data, odd_data, empty_data):
@@ -29,14 +30,14 @@ def test_distinct_estimates_are_within_five_percent(spark, medium_data, odd_data
             assert estimate == pytest.approx(exact[column][0].as_py(), rel=0.05)
 
 
-def test_estimated_quartiles_are_within_one_percent_of_rank(spark, medium_data, as_on_a_cluster):
+def test_estimated_quartiles_are_within_one_percent_of_rank(spark, any_data, as_on_a_cluster):
     measures = run_sql(
         f"""WITH {INCIDENTS} SELECT crm_cd, {DELAY} AS delay,
             if(vict_age <= 100 AND vict_age <> 0, vict_age, NULL) AS victim_age FROM incident""",
-        medium_data,
+        any_data,
     )
     exact = measures.to_pandas().melt("crm_cd").dropna().groupby(["crm_cd", "variable"])["value"]
-    found = QUERIES["approx_quartiles"](spark, medium_data).collect()
+    found = QUERIES["approx_quartiles"](spark, any_data).collect()
     assert len(found) == exact.ngroups
     for row in found:
         group = exact.get_group((row.crm_cd, row.measure)).to_numpy()
@@ -46,10 +47,10 @@ def test_estimated_quartiles_are_within_one_percent_of_rank(spark, medium_data,
             assert (group < estimate).mean() - 0.01 <= level <= (group <= estimate).mean() + 0.01
 
 
-def test_frequent_addresses_are_found_and_counted(spark, medium_data):
+def test_frequent_addresses_are_found_and_counted(spark, any_data):
     located = f"WITH {INCIDENTS} SELECT {address()} FROM incident WHERE location IS NOT NULL"
-    exact = Counter(run_sql(located, medium_data).column(0).to_pylist())
-    found = dict(QUERIES["approx_frequent_addresses"](spark, medium_data).collect())
+    exact = Counter(run_sql(located, any_data).column(0).to_pylist())
+    found = dict(QUERIES["approx_frequent_addresses"](spark, any_data).collect())
     assert {name for name, n in exact.items() if n >= 0.001 * exact.total()} <= found.keys()
     for name, estimate in found.items():
         assert exact[name] >= 0.0008 * exact.total()
@@ -64,9 +65,9 @@ def test_frequent_values_keep_their_bounds_when_the_sketch_overflows(spark):
     assert found == pytest.approx({"spread": 1000, "early": 1000}, abs=200)
 
 
-def test_a_keyed_sample_is_a_tenth_of_whole_reports_in_any_layout(spark, medium_data):
-    staged = staged_reports(spark, medium_data).drop("_c0")
-    sample = QUERIES["keyed_sample"](spark, medium_data)
+def test_a_keyed_sample_is_a_tenth_of_whole_reports_in_any_layout(spark, any_data):
+    staged = staged_reports(spark, any_data).drop("_c0")
+    sample = QUERIES["keyed_sample"](spark, any_data)
     assert_same_table(sample, staged.join(sample, "dr_no", "left_semi").select(staged.columns))
     shuffled = sampling.keyed_sample(staged.repartition(5).where("id % 2 = 0"), "dr_no", 0.1, 123)
     assert_same_table(shuffled, sample.where("id % 2 = 0"))
@@ -77,8 +78,8 @@ def test_a_keyed_sample_is_a_tenth_of_whole_reports_in_any_layout(spark, medium_
             assert abs(chosen.get(key, 0) - reports / 10) <= 1.5 * math.sqrt(reports) + 3
 
 
-def test_a_tagged_sample_agrees_with_its_count_and_preview(spark, medium_data, workspace):
-    rows = csv_files.text_fields(export_data_lines(spark, medium_data))
+def test_a_tagged_sample_agrees_with_its_count_and_preview(spark, any_data, workspace):
+    rows = csv_files.text_fields(export_data_lines(spark, any_data))
     offered = Counter(map(tuple, rows.collect()))
     result = samples.tag_sample(rows, workspace)
     kept = result.rows.collect()
@@ -114,6 +115,30 @@ def test_the_late_report_model_beats_scoring_by_offence_alone(spark, medium_data
     )
 
 
+def test_the_model_learns_a_planted_pattern_and_scores_odd_rows(spark):
+    def incident(number, year, late, **columns):
+        dates = {"date_occ": f"{year}-03-01", "date_rptd": f"{year}-03-{9 if late else 8:02d}"}
+        return report(str(number), **columns, **dates)
+
+    # Nine in ten reports from premises 1 are late, and one in ten from premises 2.
+    past = [incident(n, 2022, n % 10 > 0, premis_cd="1") for n in range(300)]
+    past += [incident(n, 2022, n % 10 == 0, premis_cd="2") for n in range(300)]
+    blank = dict.fromkeys(report().keys() - {"dr_no", "date_occ", "date_rptd"})
+    recent = [
+        incident(1, 2023, False, premis_cd="1"),
+        incident(2, 2023, True, premis_cd="2"),
+        incident(3, 2023, True, premis_cd="unseen", time_occ="2400", vict_age=-5),
+        incident(4, 2023, False, **blank),
+    ]
+    unusable = [report(date_rptd=None), report(date_rptd="2023-01-01")]
+    staged = staged_frame(spark, recent * 2 + unusable + past)
+
+    scored = score_late_reports(staged, "2023-01-01", new_folder(spark, "model"))
+    found = values(scored, "first_id", "is_late", "late_probability")
+    expected = [(1, False, 0.9), (2, True, 0.1), (3, True, 0.5), (4, False, 0.5)]
+    np.testing.assert_allclose(found, expected, atol=0.05)
+
+
 def test_an_incidents_own_delay_does_not_move_its_score(spark, small_data):
     def scores(rows):
         scored = score_late_reports(rows, "2023-01-01", new_folder(spark, "model"))

@@ -14,7 +14,7 @@ from blotter.plans.forecasts import outlook
 from blotter.plans.reports import delays
 from blotter.runs import add_months
 from blotter.sources.tables import staged_reports
-from tests.comparison import values
+from tests.comparison import STATEMENTS, assert_same_table, run_sql, values
 
 SEASON = np.array([-30, -25, -10, 0, 10, 25, 30, 25, 10, 0, -10, -25], dtype=float)
 SERIES_SCHEMA = "k string, month_period date, month_index int, incidents double"
@@ -133,10 +133,10 @@ def test_the_order_search_finds_a_season_and_forecasts_with_it(spark):
     assert set(tuned[tuned.k == "short"].fit_status) == {"short_series"}
 
 
-def test_the_city_forecast_is_published_and_scored(spark, medium_data, workspace):
-    result = outlook.forecast_city_rate(staged_reports(spark, medium_data), workspace)
+def test_the_city_forecast_is_published_and_scored(spark, any_data, workspace):
+    result = outlook.forecast_city_rate(staged_reports(spark, any_data), workspace)
     rows = table(result.rows)
-    counts = table(QUERIES["city_seasonal_decompose"](spark, medium_data)).incidents[:-1]
+    counts = table(QUERIES["city_seasonal_decompose"](spark, any_data)).incidents[:-1]
 
     np.testing.assert_allclose(rows.crime_rate, [*counts / 38, *[np.nan] * 7])
     assert list(rows.sl_no) == list(range(len(counts) + 7))
@@ -148,13 +148,13 @@ def test_the_city_forecast_is_published_and_scored(spark, medium_data, workspace
     mape = 100 * ((rows.crime_rate - rows.prediction).abs() / rows.crime_rate).mean()
     assert result.figures["accuracy"] == pytest.approx(100 - mape, abs=0.005)
     assert "Crime_Rate" in workspace.warehouse.read(outlook.CITY_FORECAST_TABLE).columns
-    scores = dict(values(QUERIES["city_forecast_scores"](spark, medium_data), "method", "mape"))
+    scores = dict(values(QUERIES["city_forecast_scores"](spark, any_data), "method", "mape"))
     assert scores.keys() == {"model_in_sample", "model_held_out", "naive", "seasonal_naive"}
     assert scores["model_in_sample"] == pytest.approx(mape)
 
 
-def test_every_busy_area_and_offence_gets_a_fit_of_its_own(spark, medium_data):
-    forecasts = table(QUERIES["area_offence_forecasts"](spark, medium_data))
+def test_every_busy_area_and_offence_gets_a_fit_of_its_own(spark, any_data):
+    forecasts = table(QUERIES["area_offence_forecasts"](spark, any_data))
     assert forecasts.fit_status.eq("ok").any()
     for _, months in forecasts.groupby(["area", "crm_cd"]):
         if months.incidents.gt(0).sum() >= 24:
@@ -164,6 +164,19 @@ def test_every_busy_area_and_offence_gets_a_fit_of_its_own(spark, medium_data):
             assert months.prediction.equals(months.incidents.ffill().shift())
 
 
+def test_the_backtest_holds_out_each_areas_last_seven_full_months(spark, any_data):
+    expected = f"""
+        SELECT area, month_period, horizon, incidents,
+               lag(incidents, horizon) OVER in_order AS naive,
+               lag(incidents, 12) OVER in_order AS seasonal_naive
+        FROM (SELECT *, 8 - row_number() OVER (PARTITION BY area ORDER BY month_period DESC)::INT
+                        AS horizon FROM ({STATEMENTS["area_monthly_rates"]}))
+        WINDOW in_order AS (PARTITION BY area ORDER BY month_period) QUALIFY horizon > 0"""
+    tested = QUERIES["forecast_backtest"](spark, any_data)
+    assert_same_table(tested.drop("prediction"), run_sql(expected, any_data))
+    assert np.isfinite(table(tested).prediction).all()
+
+
 def test_the_nowcast_comes_closer_to_final_counts_than_the_counts_so_far(spark, medium_data):
     staged = staged_reports(spark, medium_data)
     final = table(delays.nowcast(staged)).set_index("month_period").reported
