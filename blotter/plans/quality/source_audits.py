@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import DataType, MapType
 
 from blotter.functions.convert import from_text
 from blotter.functions.fingerprint import FINGERPRINT, fingerprint
@@ -19,29 +19,17 @@ from blotter.schema import (
     as_text,
     joined,
 )
+from blotter.scratch import materialize
 from blotter.sources import csv_files, feed
 
 
 def extract_completeness(replies: DataFrame) -> DataFrame:
     """For each extract, whether its pages delivered all that its count call announced."""
-    objects = feed.reply_objects(joined(as_text(SOURCE_SCHEMA), feed.COUNT_SCHEMA))
-    reply = ["extract_id", "reply_id", "batch_size", "page_no"]
     is_page, failed, place = F.col("page_no").isNotNull(), F.col("failed"), F.col("place")
-
-    # A reply keeps one row even without objects, so every body is parsed just once.
-    rows = (
-        replies.select(*reply, F.explode(F.array(objects)).alias("objects"))
-        .select(
-            *reply,
-            F.col("objects").isNull().alias("failed"),
-            F.posexplode_outer("objects").alias("place", "object"),
-        )
-        .select(*reply, failed, place, "object.*")
-        .select(*reply, failed, place, "count", *fingerprint())
-    )
     is_record = is_page & place.isNotNull()
     count_call = F.when(~is_page & ~failed & (F.coalesce(place, F.lit(0)) == 0), F.col("reply_id"))
-    extracts = rows.groupBy("extract_id").agg(
+    by_extract = _object_rows(replies).groupBy("extract_id")
+    extracts = by_extract.agg(
         F.count_if(failed).alias("failed_replies"),
         F.min_by(from_text(F.col("count"), LONG), count_call).alias("announced"),
         F.min_by("batch_size", count_call).alias("batch_size"),
@@ -79,7 +67,7 @@ def field_validation(replies: DataFrame) -> DataFrame:
     )
     name, value = F.col("field_name"), F.col("value")
 
-    def has_type(data_type) -> Column:
+    def has_type(data_type: DataType) -> Column:
         return name.isin([field.name for field in SOURCE_SCHEMA if field.dataType == data_type])
 
     failures = [F.when(has_type(t), from_text(value, t).isNull()) for t in (DATE, INT, DOUBLE)]
@@ -101,14 +89,9 @@ def reconcile(replies: DataFrame, staged: DataFrame) -> DataFrame:
     The two sides are stacked and grouped instead of joined, so copies collapse before any shuffle.
     """
     delivered = feed.page_records(feed.without_extracts(replies, feed.failed_replies(replies)))
-
-    def side(rows: DataFrame, is_feed: bool) -> DataFrame:
-        return rows.select("dr_no", "date_rptd", *fingerprint(), F.lit(is_feed).alias("is_feed"))
-
     in_feed, in_staging = F.col("in_feed"), F.col("in_staging")
     report_days = (
-        side(delivered, True)
-        .unionByName(side(staged, False))
+        _both_sides(delivered, staged)
         .groupBy("dr_no", "date_rptd", *FINGERPRINT)
         .agg(F.max("is_feed").alias("in_feed"), (~F.min("is_feed")).alias("in_staging"))
         .groupBy("dr_no", "date_rptd")
@@ -194,6 +177,40 @@ def inferred_types(lines: DataFrame, file: str = "file_id") -> DataFrame:
     )
 
 
+def _object_rows(replies: DataFrame) -> DataFrame:
+    """Each object of each reply, as its ``place``, its ``count`` field and a fingerprint.
+
+    A reply that is empty or has ``failed`` keeps one row, so that one parse serves all questions.
+    """
+    objects = feed.reply_objects(joined(as_text(SOURCE_SCHEMA), feed.COUNT_SCHEMA))
+    reply = ["extract_id", "reply_id", "batch_size", "page_no"]
+    return (
+        replies.select(*reply, F.explode(F.array(objects)).alias("objects"))
+        .select(
+            *reply,
+            F.col("objects").isNull().alias("failed"),
+            F.posexplode_outer("objects").alias("place", "object"),
+        )
+        .select(*reply, "failed", "place", "object.*")
+        .select(*reply, "failed", "place", "count", *fingerprint())
+    )
+
+
+def _both_sides(delivered: DataFrame, staged: DataFrame) -> DataFrame:
+    """Number, date and fingerprint of the feed's rows and of the staged rows that bear on them.
+
+    Staging is read in full only within the feed's dates; beyond them, report numbers are enough.
+    """
+    identity = ["dr_no", "date_rptd", *fingerprint()]
+    fed = materialize(delivered.select(identity))
+    first_day, last_day = fed.agg(F.min("date_rptd"), F.max("date_rptd")).first()
+    same_days = staged.where(F.col("date_rptd").between(first_day, last_day)).select(identity)
+    fed_numbers = fed.select("dr_no").distinct()
+    same_numbers = staged.select("dr_no").distinct().join(fed_numbers, "dr_no", "left_semi")
+    held = same_days.unionByName(same_numbers, allowMissingColumns=True)
+    return fed.withColumn("is_feed", F.lit(True)).union(held.withColumn("is_feed", F.lit(False)))
+
+
 def _last_entries(record: Column) -> Column:
     """A parsed object's fields. Of one that is named twice the last counts, as in typed parsing."""
     names, entries = F.map_keys(record), F.map_entries(record)

@@ -19,26 +19,11 @@ def cube(staged: DataFrame) -> DataFrame:
     each one eight times. But nearly every report lies in a single cell, and those do add up. Only
     the reports whose versions lie in several cells are carried into the cube by number.
     """
-    delay = report_delay()
-    rows = incidents(
-        dated(staged),
-        "dr_no",
-        ANALYSIS.column("area_name"),
-        ANALYSIS.untidied("crime_description").alias("crime_description"),
-        F.year("date_occ").alias("year_no"),
-        F.col("weapon_desc").isNotNull().alias("armed"),
-        F.when(delay >= 0, delay).alias("delay"),
-    )
-    report_cells = rows.groupBy("dr_no", *DIMENSIONS).agg(
-        F.count("*").alias("incidents"),
-        F.count_if("armed").alias("with_weapon"),
-        F.sum("delay").alias("delay_days"),
-        F.count("delay").alias("delays"),
-    )
-    # A report has at most one row per cell by now, however many versions it has.
+    # A report has at most one row per cell here, however many versions it has.
     is_spread = F.count("*").over(Window.partitionBy("dr_no")) > 1
     cells = (
-        report_cells.withColumn("spread_report", F.when(is_spread, F.col("dr_no")))
+        _report_cells(staged)
+        .withColumn("spread_report", F.when(is_spread, F.col("dr_no")))
         .groupBy(*DIMENSIONS, "spread_report")
         .agg(
             *(F.sum(name).alias(name) for name in _SUMS),
@@ -56,3 +41,23 @@ def cube(staged: DataFrame) -> DataFrame:
             F.try_divide(F.sum("delay_days"), F.sum("delays")).alias("mean_delay"),
         )
     )
+
+
+def _report_cells(staged: DataFrame) -> DataFrame:
+    """The sums of each report number in each cell, with the offence still as it was spelt."""
+    delay = report_delay()
+    rows = incidents(
+        dated(staged),
+        "dr_no",
+        ANALYSIS.column("area_name"),
+        ANALYSIS.untidied("crime_description").alias("crime_description"),
+        F.year("date_occ").alias("year_no"),
+        F.col("weapon_desc").isNotNull().alias("armed"),
+        F.when(delay >= 0, delay).alias("delay"),
+    )
+    return rows.groupBy("dr_no", *DIMENSIONS).agg(
+        F.count("*").alias("incidents"),
+        F.count_if("armed").alias("with_weapon"),
+        F.sum("delay").alias("delay_days"),
+        F.count("delay").alias("delays"),
+    )

@@ -69,9 +69,11 @@ class HttpService:
     backoff_seconds: float = 2
 
     def count(self, start: str, end: str) -> Reply:
+        """Make the count call for a range of report dates."""
         return self._get(start, end, {"$select": "count(*)"})
 
     def page(self, start: str, end: str, offset: int, limit: int) -> Reply:
+        """Fetch one page of a range of report dates."""
         return self._get(start, end, {"$order": self.order, "$limit": limit, "$offset": offset})
 
     def _get(self, start: str, end: str, parameters: dict) -> Reply:

@@ -27,9 +27,11 @@ class FolderWarehouse:
         self.spark, self.path = spark, path
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Commit the rows as the table's new content."""
         return ReplacedTable(self.spark, f"{self.path}/{table}").replace(rows)
 
     def read(self, table: str) -> DataFrame:
+        """The table's latest committed content."""
         return ReplacedTable(self.spark, f"{self.path}/{table}").read()
 
 
@@ -45,11 +47,13 @@ class ConnectorWarehouse:
         self.spark, self.connector, self.options = spark, connector, options
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Overwrite the table through the connector."""
         rows = materialize(rows)
         rows.write.format(self.connector).options(**self._for(table)).mode("overwrite").save()
         return rows
 
     def read(self, table: str) -> DataFrame:
+        """Read the table through the connector."""
         return self.spark.read.format(self.connector).options(**self._for(table)).load()
 
     def _for(self, table: str) -> dict[str, str]:
