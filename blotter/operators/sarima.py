@@ -111,22 +111,22 @@ def predict(values: np.ndarray, order: Order, horizon: int) -> tuple[np.ndarray,
 def _fit(changes: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
     count, size = len(changes), sum(degree for degree, _, _ in order.polynomials())
     params, damping = np.zeros((count, size)), np.ones(count)
-    active = np.arange(count if size else 0)
+    errors, active = changes.copy(), np.arange(count if size else 0)
 
     for _ in range(_MAX_STEPS):
         if not active.size:
             break
-        series, current = changes[active], params[active]
-        errors = _filter(series, current, order)
-        slopes = _slopes(errors, current, order)
-        gradient = slopes @ errors[..., None] + _RIDGE * current[..., None]
+        current, current_errors = params[active], errors[active]
+        slopes = _slopes(current_errors, current, order)
+        gradient = slopes @ current_errors[..., None] + _RIDGE * current[..., None]
         curvature = slopes @ slopes.transpose(0, 2, 1)
         curvature += (_RIDGE + damping[active, None, None]) * np.eye(size)
         trial = current - np.linalg.solve(curvature, gradient)[..., 0]
+        trial_errors = _filter(changes[active], trial, order)
 
-        before, after = _loss(errors, current), _loss(_filter(series, trial, order), trial)
+        before, after = _loss(current_errors, current), _loss(trial_errors, trial)
         better = after <= before
-        params[active[better]] = trial[better]
+        params[active[better]], errors[active[better]] = trial[better], trial_errors[better]
         damping[active] *= np.where(better, 0.5, 8)
         active = active[~(better & (before - after <= _TOLERANCE * before))]
     return params, ~np.isin(np.arange(count), active)
@@ -179,9 +179,10 @@ def _multiply(series: np.ndarray, coefficients: np.ndarray, step: int) -> np.nda
 
 
 def _divide(series: np.ndarray, coefficients: np.ndarray, step: int) -> np.ndarray:
-    """Undo `_multiply`."""
-    result = series.copy()
-    for month in range(step, series.shape[1]):
-        earlier = result[:, month - step :: -step][:, : coefficients.shape[1]]
-        result[:, month] += np.sum(coefficients[:, : earlier.shape[1]] * earlier, axis=1)
-    return result
+    """Undo `_multiply`, one cycle of ``step`` months after another."""
+    count, months = series.shape
+    cycles = np.hstack([series, np.zeros((count, -months % step))]).reshape(count, -1, step)
+    for cycle in range(1, cycles.shape[1]):
+        earlier = cycles[:, cycle - 1 :: -1][:, : coefficients.shape[1]]
+        cycles[:, cycle] += np.einsum("sk,skm->sm", coefficients[:, :cycle], earlier)
+    return cycles.reshape(count, -1)[:, :months]
