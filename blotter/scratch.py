@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.filesystem import FileSystem
+from blotter.session import overridden
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
@@ -42,11 +43,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers can prune columns, and joins see the true size."""
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: readers can prune columns, and joins see the true size.
+
+    Nothing needs the shuffle files behind the stored rows any more, so Spark frees them at once.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression=compression)
     _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
