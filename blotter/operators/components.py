@@ -3,11 +3,11 @@
 Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the member of
 its neighbourhood with the lowest hash. Each pass removes a fixed share of the nodes on average, so
 even one long path takes a logarithmic number of passes, and a hub costs no more than a minimum over
-its edges. Once the edges left are counted to be few, tasks finish the job in memory.
+its edges. A caller whose graph has parts of a known, bounded size can label those first.
 """
 
-import itertools
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,62 +15,58 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.scratch import checkpoint, materialize
+from blotter.scratch import materialize
 
 # Tasks carry this module's helpers with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_PER_TASK = 1_000_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` that is tied to another with a ``component``: one of those nodes.
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` that has an edge with a ``component``: one of the nodes it is tied to.
-
-    ``edges`` has long node ids ``a`` and ``b``, and a ``scope`` that no component reaches out of.
-    No task is ever handed a scope with more than ``edges_per_task`` edges.
+    ``edges`` has the long node ids ``a`` and ``b``.
     """
-    edges, merges = checkpoint(edges.select("scope", "a", "b")), []
-    for seed in itertools.count():
-        if edges.groupBy("scope").count().where(F.col("count") > edges_per_task).isEmpty():
-            break
+    edges, merges = materialize(edges.select("a", "b").where(F.col("a") != F.col("b"))), []
+    while not edges.isEmpty():
         # A checkpoint would keep the joins' size estimates, which compound until planning stalls.
-        merges.append(materialize(_choose_targets(edges, seed)))
-        edges = materialize(_contract(edges, merges[-1]))
-
-    labels = edges.groupBy("scope").applyInArrow(_label_in_memory, "node long, component long")
+        merges.append(materialize(_choose_targets(edges, seed=len(merges))))
+        edges = materialize(contract(edges, merges[-1]))
+    if not merges:
+        return edges.toDF("node", "component")
+    labels = merges.pop()
     for merge in reversed(merges):
-        labels = merge.join(labels.withColumnRenamed("node", "target"), "target", "left").select(
-            "node", F.coalesce("component", "target").alias("component")
-        )
+        labels = relabel(merge, "component", labels)
     return labels
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, the ``target`` that it merges into, which may be itself."""
+def label_tiles(edges: DataFrame) -> DataFrame:
+    """Like `connected_components`, for ``edges`` that each lie within a ``tile``, a long.
 
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+    Every node belongs to one tile, and the caller guarantees that a tile's edges fit a task.
+    """
+    by_tile = edges.select("tile", "a", "b").repartition("tile").sortWithinPartitions("tile")
+    return by_tile.mapInArrow(_label_whole_tiles, "node long, component long")
 
-    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("target"))
+
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the node ids in a column by their component, for those that have one."""
+    renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    labelled = rows.join(renamed, column, "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """The distinct edges between different targets."""
-    for end in ("a", "b"):
-        moved = edges.join(targets.withColumnRenamed("node", end), end)
-        edges = moved.drop(end).withColumnRenamed("target", end)
-    return (
-        edges.where(F.col("a") != F.col("b"))
-        .select("scope", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
+def contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct edges between different components."""
+    moved = relabel(relabel(edges, "a", labels), "b", labels).where(F.col("a") != F.col("b"))
+    return moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _label_in_memory(edges: pa.Table) -> pa.Table:
-    """Hook each tree under its smallest neighbour and flatten, until no edge spans two trees."""
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+def smallest_connected(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some edges in memory, and for each the smallest node that it is tied to.
+
+    Hooks each tree under its smallest neighbour and flattens, until no edge spans two trees.
+    """
+    nodes, ends = np.unique([a, b], return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -78,4 +74,29 @@ def _label_in_memory(edges: pa.Table) -> pa.Table:
             root = above
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"node": nodes, "component": nodes[root]})
+    return nodes, nodes[root]
+
+
+def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the ``component`` that it merges into, which may be itself."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
+
+
+def _label_whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label many tiles at a time. A batch's last tile may go on in the next, so it waits."""
+
+    def labelled(edges: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch(list(smallest_connected(*edges[1:])), ["node", "component"])
+
+    waiting = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        edges = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
+        complete, waiting = np.hsplit(edges, [np.searchsorted(edges[0], edges[0, -1])])
+        yield labelled(complete)
+    yield labelled(waiting)

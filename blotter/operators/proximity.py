@@ -11,40 +11,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import cell_number
-from blotter.operators.components import EDGES_PER_TASK, connected_components
-from blotter.scratch import checkpoint
+from blotter.operators.components import connected_components, contract, label_tiles, relabel
+from blotter.scratch import checkpoint, materialize
 
 _BLOCK_CELLS = 4
+_TILE_CELLS = 32
 _SALTS = 1024
 
 
 def merge_touching_cells(
-    cells: DataFrame,
-    axes: Sequence[str],
-    scope: Column | None = None,
-    linked: Column | None = None,
-    edges_per_task: int = EDGES_PER_TASK,
+    cells: DataFrame, axes: Sequence[str], scope: Sequence[str] = (), linked: Column | None = None
 ) -> DataFrame:
     """Add a ``component`` shared by all cells that touch at a side or corner, through any chain.
 
     ``cells`` has one row per ``scope`` and place on the ``axes``, with a unique long ``node``. It
     is read several times. ``linked`` may demand more of two touching cells, ``near`` and ``far``.
+
+    Cells are first merged within tiles of 32 cells a side, whose size the geometry bounds. Only
+    the edges between tiles are left to contract.
     """
-    pairs = _touching_pairs(cells, axes, F.lit("all") if scope is None else scope)
-    edges = (pairs if linked is None else pairs.where(linked)).select(
-        "scope", F.col("near.node").alias("a"), F.col("far.node").alias("b")
+
+    def tile(end: str) -> Column:
+        return F.xxhash64(*scope, *(cell_number(F.col(end)[axis], _TILE_CELLS) for axis in axes))
+
+    pairs = _touching_pairs(cells, axes, scope)
+    edges = materialize(
+        (pairs if linked is None else pairs.where(linked)).select(
+            F.when(tile("near") == tile("far"), tile("near")).alias("tile"),
+            F.col("near.node").alias("a"),
+            F.col("far.node").alias("b"),
+        )
     )
-    labels = connected_components(edges, edges_per_task)
-    labelled = cells.join(labels.hint("merge"), "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+    within = materialize(label_tiles(edges.where(F.col("tile").isNotNull())))
+    between = connected_components(contract(edges.where(F.col("tile").isNull()), within))
+    unmerged = cells.withColumn("component", F.col("node"))
+    return relabel(relabel(unmerged, "component", within), "component", between)
 
 
 def link_nearby_points(
-    points: DataFrame,
-    point_id: str,
-    scope: str,
-    reach: Mapping[str, int],
-    edges_per_task: int = EDGES_PER_TASK,
+    points: DataFrame, point_id: str, scope: str, reach: Mapping[str, int]
 ) -> DataFrame:
     """Add a ``component`` shared by all points that are tied together by a chain of links.
 
@@ -67,20 +72,20 @@ def link_nearby_points(
     linked = F.exists(
         "near.positions", lambda a: F.exists("far.positions", lambda b: _within(a, b, reach))
     )
-    labels = merge_touching_cells(cells, axes, F.col(scope), linked, edges_per_task).select(
+    labels = merge_touching_cells(cells, axes, [scope], linked).select(
         scope, *axes, F.explode("salts").alias("_salt"), "component"
     )
     return placed.join(labels.hint("merge"), [scope, *axes, "_salt"]).drop(*axes, "_salt")
 
 
-def _touching_pairs(cells: DataFrame, axes: Sequence[str], scope: Column) -> DataFrame:
+def _touching_pairs(cells: DataFrame, axes: Sequence[str], scope: Sequence[str]) -> DataFrame:
     """Each pair of touching cells once, as the structs ``near`` and ``far``.
 
     Sending a cell to each of its neighbours would copy it 13 times in three dimensions. Instead it
     goes to the blocks of 4 x 4 x 4 cells that those neighbours lie in: fewer than 3 on average.
     """
-    near = cells.select(scope.alias("scope"), F.struct(*cells.columns).alias("near"))
-    far = cells.select(scope.alias("scope"), F.struct(*cells.columns).alias("far"))
+    near = cells.select(*scope, F.struct(*cells.columns).alias("near"))
+    far = cells.select(*scope, F.struct(*cells.columns).alias("far"))
     for axis in axes:
         place = F.col("near")[axis]
         reached = (place if axis == axes[0] else place - 1, place + 1)
@@ -92,7 +97,7 @@ def _touching_pairs(cells: DataFrame, axes: Sequence[str], scope: Column) -> Dat
     in_order = F.struct(*(a[axis] for axis in axes)) < F.struct(*(b[axis] for axis in axes))
     touching = _within(a, b, dict.fromkeys(axes, 1))
     # Spark's size estimates ignore the copying, so it must not pick a broadcast from them.
-    return near.join(far.hint("merge"), ["scope", *axes]).where(touching & in_order)
+    return near.join(far.hint("merge"), [*scope, *axes]).where(touching & in_order)
 
 
 def _within(a: Column, b: Column, reach: Mapping[str, int]) -> Column:

@@ -7,14 +7,12 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators.components import EDGES_PER_TASK, connected_components
+from blotter.operators.components import connected_components, label_tiles
 from blotter.operators.proximity import link_nearby_points
 from blotter.plans.reports import places
 from tests.comparison import values
 from tests.factories import report, staged_frame
 
-in_memory_or_contracted = pytest.mark.parametrize("edges_per_task", [EDGES_PER_TASK, 20, 0])
-
 
 def groups(labelled) -> set[frozenset]:
     members = defaultdict(set)
@@ -32,8 +30,7 @@ def brute_force(edges) -> set[frozenset]:
     return set(group.values())
 
 
-@in_memory_or_contracted
-def test_components_of_a_long_path_a_hub_and_random_edges(spark, edges_per_task):
+def test_components_of_a_long_path_a_hub_and_random_edges(spark):
     rng = random.Random(5)
     edges = [
         *itertools.pairwise(range(400)),
@@ -42,33 +39,49 @@ def test_components_of_a_long_path_a_hub_and_random_edges(spark, edges_per_task)
         (2**62, 2**62),
         (1, 0),
     ]
-    frame = spark.createDataFrame(edges, "a long, b long").withColumn("scope", F.col("a") >= 2000)
-    assert groups(connected_components(frame, edges_per_task).collect()) == brute_force(edges)
+    components = connected_components(spark.createDataFrame(edges, "a long, b long"))
+    assert groups(components.collect()) == brute_force([(a, b) for a, b in edges if a != b])
+
+
+def test_a_tile_that_spans_several_batches_is_labelled_whole(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    edges = [(a, a + 1) for a in range(300) if (a + 1) % 50]
+    tiled = spark.createDataFrame(edges, "a long, b long").withColumn("tile", F.expr("a div 100"))
+    labels = label_tiles(tiled).collect()
+    assert len(labels) == 300
+    assert groups(labels) == brute_force(edges)
 
 
 def test_a_path_that_takes_many_passes_is_one_component(spark):
-    path = spark.range(200_000).selectExpr("1 AS scope", "id AS a", "id + 1 AS b")
-    components = connected_components(path, edges_per_task=0).groupBy("component").count()
+    path = spark.range(200_000).selectExpr("id AS a", "id + 1 AS b")
+    components = connected_components(path).groupBy("component").count()
     assert values(components, "count") == [200_001]
 
 
-@in_memory_or_contracted
-def test_nearby_points_on_both_sides_of_zero(spark, edges_per_task):
+@pytest.mark.parametrize("centre", [0, 150], ids=["where_eight_tiles_meet", "inside_one_tile"])
+def test_nearby_points(spark, centre):
     rng = random.Random(6)
     spots = [(rng.randint(-70, 70), rng.randint(-70, 70), rng.randint(-40, 40)) for _ in range(700)]
-    points = [(i, i % 2, *spot) for i, spot in enumerate(spots + [spots[0]] * 300)]
+    spots = [[centre + value for value in spot] for spot in spots + [spots[0]] * 300]
+    points = [(i, i % 2, *spot) for i, spot in enumerate(spots)]
     links = [
         (p[0], q[0])
         for p, q in itertools.combinations_with_replacement(points, 2)
         if p[1] == q[1] and all(abs(p[i] - q[i]) <= d for i, d in ((2, 10), (3, 10), (4, 7)))
     ]
     frame = spark.createDataFrame(points, "id long, kind int, y int, x int, day int")
-    linked = link_nearby_points(frame, "id", "kind", {"y": 10, "x": 10, "day": 7}, edges_per_task)
+    linked = link_nearby_points(frame, "id", "kind", {"y": 10, "x": 10, "day": 7})
     labelled = values(linked, "id", "component")
     assert len(labelled) == len(points)
     assert groups(labelled) == brute_force(links)
 
 
+def test_a_chain_through_many_tiles_is_one_component(spark):
+    chain = spark.range(-3000, 3000).selectExpr("id", "1 AS kind", "int(10 * id) AS x")
+    linked = link_nearby_points(chain, "id", "kind", {"x": 10})
+    assert values(linked.groupBy("component").count(), "count") == [6000]
+
+
 def test_a_crowd_at_one_spot_is_linked_without_comparing_its_pairs(spark):
     crowd = spark.range(300_000).selectExpr("id", "1 AS kind", "int(id % 15) AS x")
     linked = link_nearby_points(crowd, "id", "kind", {"x": 10})
