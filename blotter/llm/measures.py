@@ -1,5 +1,6 @@
 """What heuristic quality checks look at, as built-in column expressions over one text."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -28,9 +29,8 @@ class Measures:
     n_repeat_words: Column  # words in a run of three that occurs twice or more
 
     @classmethod
-    def of(cls, text: Column) -> "Measures":
-        """The measures of a text that is not null."""
-        words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    def of(cls, text: Column, words: Column) -> "Measures":
+        """The measures of a text that is not null, given its array of words."""
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         return cls(
             n_words=F.size(words),
@@ -42,27 +42,44 @@ class Measures:
             n_lines=F.size(lines),
             n_dup_lines=bind(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
             n_distinct_words=F.size(F.array_distinct(words)),
-            n_stutters=bind(words, _stutters),
-            n_repeat_words=bind(bind(words, _sorted_triples), _words_in_equal_triples),
+            n_stutters=F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
+            n_repeat_words=_words_in_repeated_triples(words),
         )
 
 
-def _stutters(words: Column) -> Column:
-    return F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1)))
+def with_measures(text: Column, body: Callable[[Measures], Column]) -> Column:
+    """An expression over the measures of a text, for which the text is split into words once."""
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    return bind(words, lambda found: body(Measures.of(text, found)))
 
 
-def _sorted_triples(words: Column) -> Column:
-    def triple(at: Column) -> Column:
-        joined = F.concat_ws(" ", words[at], words[at + 1], words[at + 2])
-        return F.struct(joined.alias("words"), at.alias("at"))
+def _words_in_repeated_triples(words: Column) -> Column:
+    """Sorting numbers is much cheaper than sorting words, so hashes pick the triples to compare."""
 
-    return F.sort_array(F.transform(numbers(0, F.size(words) - 2), triple))
+    def triple(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.hash(*triple(at)).cast("long"), 32) + at
 
-def _words_in_equal_triples(triples: Column) -> Column:
-    def equals_a_neighbour(triple: Column, i: Column) -> Column:
-        return triple["words"].isin(F.get(triples, i - 1)["words"], F.get(triples, i + 1)["words"])
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *triple(at)).alias("words"), at.alias("at"))
 
-    starts = F.filter(triples, equals_a_neighbour)["at"]
+    every = F.transform(numbers(0, F.size(words) - 2), hashed)
+    suspects = _with_twins(every, lambda packed: F.shiftright(packed, 32))
+    starts = _with_twins(F.transform(suspects, spelled), lambda found: found["words"])["at"]
     covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.size(F.array_distinct(covered))
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Sorting them must also sort their keys."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda value, i: key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
+        )
+
+    return bind(F.sort_array(values), beside_an_equal)

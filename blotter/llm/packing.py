@@ -31,7 +31,7 @@ _total = itemgetter(0)
 
 
 def cut_pieces(
-    docs: DataFrame, encoder: Encoder, capacity: int = 2048, max_rest: int = 1024
+    docs: DataFrame, encoder: Encoder, capacity: int = 2048, max_rest: int = 512
 ) -> DataFrame:
     """Tokenize each whole text and cut its ids, end id included, into pieces.
 
@@ -100,7 +100,7 @@ def manifest(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFra
 
     Only these narrow rows are shuffled. To build the sequences, `pack` the pieces with their ids.
     """
-    pieces = cut_pieces(docs, encoder, capacity, max_rest=math.ceil(capacity / 2))
+    pieces = cut_pieces(docs, encoder, capacity, max_rest=math.ceil(capacity / 4))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), capacity)
 

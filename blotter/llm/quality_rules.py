@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.documents import bounded_sample, document_id, whole_text
-from blotter.llm.measures import Measures
+from blotter.llm.measures import Measures, with_measures
 from blotter.scratch import materialize, tidied_up
 
 # A rule is true for a text that it rejects.
@@ -42,14 +42,13 @@ def judge(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
     Rows are judged on their whole text alone, so repeated rows and null ids are like any others.
     The default rules reject null and empty texts as too short. An empty table gives no rows.
     """
-    rejected_by = first_rejection(order_rules(docs, rules), Measures.of(whole_text()))
-    verdicts = docs.select(document_id(), rejected_by.alias("rejected_by"))
+    verdicts = docs.select(document_id(), _cascade(docs, rules).alias("rejected_by"))
     return verdicts.select("doc_id", F.col("rejected_by").isNull().alias("kept"), "rejected_by")
 
 
 def drop_rejected(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The rows that `judge` keeps, unchanged."""
-    return docs.where(first_rejection(order_rules(docs, rules), Measures.of(whole_text())).isNull())
+    return docs.where(_cascade(docs, rules).isNull())
 
 
 def first_rejection(rules: Rules, measures: Measures) -> Column:
@@ -67,8 +66,7 @@ def order_rules(
 
     A rule's cost is the time it adds to a scan of the sample.
     """
-    measures = Measures.of(F.col("text"))
-    tests = {name: rejects(measures) for name, rejects in rules.items()}
+    tests = {name: with_measures(F.col("text"), rejects) for name, rejects in rules.items()}
     with tidied_up(docs.sparkSession):
         drawn = bounded_sample(docs, sample_rows, sample_bytes)
         sample = materialize(drawn.select(whole_text().alias("text")).repartition(1))
@@ -99,6 +97,11 @@ def cheapest_order(costs: Mapping[str, float], outcomes: list[tuple[set[str], in
     return order
 
 
+def _cascade(docs: DataFrame, rules: Rules) -> Column:
+    ordered = order_rules(docs, rules)
+    return with_measures(whole_text(), lambda measures: first_rejection(ordered, measures))
+
+
 def _seconds(sample: DataFrame, test: Column) -> float:
     verdicts = sample.select(test)
     # Running the same plan again leaves out the time to plan it and to generate its code.

@@ -5,15 +5,58 @@ import dataclasses
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import decontamination, packing, quality_rules, secret_scan, token_files
-from blotter.llm.documents import whole_text
-from blotter.llm.expressions import total_length
-from blotter.llm.measures import Measures
-from blotter.llm.tables import benchmark, documents
+from blotter.llm import (
+    decontamination,
+    language_model,
+    packing,
+    quality_model,
+    quality_rules,
+    repeats,
+    secret_scan,
+    simhash,
+    token_files,
+    toxicity,
+)
+from blotter.llm.documents import document_id, whole_text
+from blotter.llm.expressions import bind, total_length
+from blotter.llm.measures import Measures, with_measures
+from blotter.llm.tables import benchmark, documents, labels
 from blotter.llm.tokens import Encoder, id_count, vocabulary_file
 from blotter.scratch import new_folder
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a classifier that learned from the votes of heuristics."""
+    docs = documents(spark, data_dir)
+    return quality_model.score(docs, quality_model.train(docs))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a context-mixing model learned from six sevenths."""
+    docs, held_out = documents(spark, data_dir), _in_fold(2, of=7)
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "bits_per_byte",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a subword model that learned from two thirds of the labels."""
+    docs, held_out = documents(spark, data_dir), _in_fold(1, of=3)
+    model = toxicity.train(docs, labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int")
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials and random-looking strings in each document."""
     spans = F.col("spans")
@@ -38,17 +81,31 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, and whether the cascade of quality rules keeps it."""
     docs = documents(spark, data_dir)
     shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measures = Measures.of(whole_text())
-    counted = docs.withColumns({name: getattr(measures, name).cast("long") for name in shown})
-    # The counts are reported for every document anyway, so the rules reuse them.
-    known = dataclasses.replace(measures, **{name: F.col(name) for name in shown})
     base = quality_rules.BASE_RULES
     cascade = {**base, **quality_rules.order_rules(docs, quality_rules.STYLE_RULES)}
-    return counted.select(
+
+    def judged(measures: Measures) -> Column:
+        def with_verdicts(counts: Column) -> Column:
+            # These counts are reported for every document anyway, so the rules reuse them.
+            known = dataclasses.replace(measures, **{name: counts[name] for name in shown})
+            failed = quality_rules.first_rejection(base, known).isNotNull()
+            kept = quality_rules.first_rejection(cascade, known).isNull()
+            return counts.withField("base_failed", failed).withField("kept", kept)
+
+        counts = (getattr(measures, name).cast("long").alias(name) for name in shown)
+        return bind(F.struct(*counts), with_verdicts)
+
+    return docs.select(document_id(), F.inline(F.array(with_measures(whole_text(), judged))))
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    return repeats.remove_repeats(documents(spark, data_dir)).select(
         "doc_id",
-        *shown,
-        quality_rules.first_rejection(base, known).isNotNull().alias("base_failed"),
-        quality_rules.first_rejection(cascade, known).isNull().alias("kept"),
+        "n_bytes",
+        total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
@@ -62,6 +119,12 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near duplicates."""
+    groups = simhash.near_duplicates(documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     encoder = Encoder.from_file(vocabulary_file("word_bpe_49k.json"), end_id=1)
@@ -79,3 +142,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is held out. The fold depends on its id alone; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
