@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from blotter.operators.sarima import Order, predict_counts
+from blotter.operators.sarima import MAX_STEPS, Order, predict_counts
 from blotter.operators.series import MONTHS_PER_YEAR, months_earlier, months_to_end, without_noise
 
 DEFAULT_ORDER = Order(5, 1, 10, 6, 0, 0, MONTHS_PER_YEAR)
@@ -26,18 +26,20 @@ def forecast(
     order: Order = DEFAULT_ORDER,
     horizon: int = DEFAULT_HORIZON,
     min_active_months: int = 0,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Extend each series by ``horizon`` months, and add a seasonal ARIMA ``prediction``.
 
     The prediction is null in the first month, then the one-step-ahead fit, then the forecast.
-    ``fit_status`` is ``ok`` or ``not_converged``, or ``short_series`` for a series with less than
-    two years or fewer than ``min_active_months`` non-zero months; that repeats its latest value.
+    They are the model's own values, so they can be negative. ``fit_status`` is ``ok``,
+    ``not_converged`` after ``max_steps``, or ``short_series`` for a series with less than two years
+    or fewer than ``min_active_months`` non-zero months; that repeats its latest value.
     """
     values = F.col("values")
     active_months = F.size(F.array_remove(values, 0.0))
     is_long = (F.size(values) >= MIN_MONTHS) & (active_months >= min_active_months)
     packed = _packed(series, value, keys).withColumn("candidate", F.when(is_long, 0))
-    return _extended(packed, series.schema[value], keys, [order], horizon)
+    return _extended(packed, series.schema[value], keys, [order], horizon, max_steps)
 
 
 def forecast_with_orders(
@@ -187,11 +189,12 @@ def _extended(
     keys: Sequence[str],
     orders: Sequence[Order],
     horizon: int,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """Fit packed series, and unpack them together with their predictions."""
     return (
         _spread(packed, keys)
-        .withColumn("fit", _predictor(orders, horizon)("values", "candidate"))
+        .withColumn("fit", _predictor(orders, horizon, max_steps)("values", "candidate"))
         .select("*", F.posexplode("fit.predictions").alias("month_index", "prediction"))
         .select(
             *keys,
@@ -214,13 +217,14 @@ def _spread(packed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.repartition(packed.sparkSession.sparkContext.defaultParallelism)
 
 
-def _predictor(orders: Sequence[Order], horizon: int):
+def _predictor(orders: Sequence[Order], horizon: int, max_steps: int = MAX_STEPS):
     """A function of a series' values and its place in ``orders``, which is null for no fit."""
     by_place = dict(enumerate(orders))
 
     @F.pandas_udf("predictions array<double>, status string")
     def fit_and_predict(values: pd.Series, place: pd.Series) -> pd.DataFrame:
-        paths, statuses = predict_counts(list(values), list(map(by_place.get, place)), horizon)
+        chosen = list(map(by_place.get, place))
+        paths, statuses = predict_counts(list(values), chosen, horizon, max_steps)
         return pd.DataFrame({"predictions": paths, "status": statuses})
 
     return fit_and_predict

@@ -20,9 +20,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OK, NOT_CONVERGED, SHORT_SERIES = "ok", "not_converged", "short_series"
 
+MAX_STEPS = 1_000
+
 _STACK_VALUES = 100_000
 _RIDGE = 8.0
-_MAX_STEPS = 100
 _TOLERANCE = 1e-6
 
 
@@ -56,11 +57,14 @@ class Order(NamedTuple):
 
 
 def predict_counts(
-    series: Sequence[np.ndarray], orders: Sequence[Order | None], horizon: int
+    series: Sequence[np.ndarray],
+    orders: Sequence[Order | None],
+    horizon: int,
+    max_steps: int = MAX_STEPS,
 ) -> tuple[list[np.ndarray], list[str]]:
-    """Predictions and a status for each non-negative series, under the order given for it.
+    """Predictions and a status for each series, under the order given for it.
 
-    Predictions are held between 0 and twice the series' peak. A series without an order, or one
+    A fit that needs more than ``max_steps`` has not converged. A series without an order, or one
     that cannot be fitted, is predicted by its latest earlier value instead.
     """
     paths = [np.r_[np.nan, values[:-1], np.repeat(values[-1], horizon)] for values in series]
@@ -75,15 +79,17 @@ def predict_counts(
     for (order, months), rows in alike.items():
         height = max(1, _STACK_VALUES // months)
         for stacked in (rows[at : at + height] for at in range(0, len(rows), height)):
-            fits = predict(np.stack([series[row] for row in stacked]), order, horizon)
+            fits = predict(np.stack([series[row] for row in stacked]), order, horizon, max_steps)
             for row, path, converged in zip(stacked, *fits):
                 if np.isfinite(path[1:]).all():
-                    paths[row] = np.clip(path, 0, 2 * series[row].max())
+                    paths[row] = path
                     statuses[row] = OK if converged else NOT_CONVERGED
     return paths, statuses
 
 
-def predict(values: np.ndarray, order: Order, horizon: int) -> tuple[np.ndarray, np.ndarray]:
+def predict(
+    values: np.ndarray, order: Order, horizon: int, max_steps: int = MAX_STEPS
+) -> tuple[np.ndarray, np.ndarray]:
     """One-step-ahead fits followed by ``horizon`` forecasts, and whether each fit converged.
 
     The months that differencing uses up are predicted by the month before; the first is NaN.
@@ -94,7 +100,7 @@ def predict(values: np.ndarray, order: Order, horizon: int) -> tuple[np.ndarray,
         levels.append(levels[-1][:, lag:] - levels[-1][:, :-lag])
     changes = levels.pop()
     scale = np.sqrt(np.mean(changes**2, axis=1, keepdims=True))
-    params, converged = _fit(changes / np.where(scale > 0, scale, 1), order)
+    params, converged = _fit(changes / np.where(scale > 0, scale, 1), order, max_steps)
 
     errors = _filter(changes, params, order)
     path = _filter(np.pad(errors, ((0, 0), (0, horizon))), params, order, invert=True)
@@ -108,12 +114,12 @@ def predict(values: np.ndarray, order: Order, horizon: int) -> tuple[np.ndarray,
     return path, converged
 
 
-def _fit(changes: np.ndarray, order: Order) -> tuple[np.ndarray, np.ndarray]:
+def _fit(changes: np.ndarray, order: Order, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     count, size = len(changes), sum(degree for degree, _, _ in order.polynomials())
     params, damping = np.zeros((count, size)), np.ones(count)
     errors, active = changes.copy(), np.arange(count if size else 0)
 
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if not active.size:
             break
         current, current_errors = params[active], errors[active]

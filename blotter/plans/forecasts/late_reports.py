@@ -1,5 +1,6 @@
 """Which incidents get reported late: a logistic model on what is known of the incident itself."""
 
+import uuid
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -14,23 +15,28 @@ from blotter.operators.incidents import incidents_with_first_id
 from blotter.plans.reports.delays import with_known_delay
 from blotter.runs import as_date
 from blotter.scratch import materialize
+from blotter.workspace import JobResult, Workspace
 
 # How far one feature value is expected to move the log-odds, before any data is seen. As a fixed
 # prior it holds back rare districts and premises, and fades as the training set grows.
 _PRIOR_DEVIATION = 0.5
 _HASH_SLOTS = 2**16
-# Later passes only trade weight between features that imply each other; the scores stay put.
-_MOST_PASSES = 20
 
 
 def score_late_reports(
-    staged: DataFrame, train_before: date | str, model_path: str, late_after_days: int = 7
-) -> DataFrame:
+    staged: DataFrame,
+    workspace: Workspace,
+    train_before: date | str,
+    late_after_days: int = 7,
+    tolerance: float = 1e-4,
+    max_passes: int = 1_000,
+) -> JobResult:
     """Learn from the incidents that occurred before a day, and score all later ones.
 
     Gives each scored incident's ``first_id``, whether it ``is_late``, and its ``late_probability``.
-    The model is saved at the unused ``model_path``. Without both outcomes to learn from there is
-    none, and every incident gets the training share, or else one half.
+    The fit runs until its loss falls by less than ``tolerance``. The figures tell its passes,
+    whether it converged within ``max_passes``, and where the model is saved. Without both outcomes
+    to learn from there is none, and every incident gets the training share, or else one half.
     """
     features = _features()
     examples = materialize(
@@ -45,7 +51,7 @@ def score_late_reports(
     scored = examples.where(~F.col("is_training"))
     size, late = training.agg(F.count("*"), F.count_if("is_late")).first()
 
-    probability = F.lit(late / size if size else 0.5)
+    probability, figures = F.lit(late / size if size else 0.5), {}
     if 0 < late < size:
         # Hashing needs no vocabulary, so it costs no pass over the data and takes unseen values.
         hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASH_SLOTS)
@@ -53,13 +59,19 @@ def score_late_reports(
             family="binomial",
             regParam=1 / (_PRIOR_DEVIATION**2 * size),
             standardization=False,
-            maxIter=_MOST_PASSES,
+            tol=tolerance,
+            maxIter=max_passes,
         )
-        learner.fit(hasher.transform(training)).save(model_path)
+        model = learner.fit(hasher.transform(training))
+        model_path = workspace.path(f"models/late_reports/{uuid.uuid4().hex}")
+        model.save(model_path)
+        passes = model.summary.totalIterations
+        figures = {"model": model_path, "passes": passes, "converged": passes < max_passes}
         # The fitted model's training summary holds the session, which cannot be sent to tasks.
         scored = LogisticRegressionModel.load(model_path).transform(hasher.transform(scored))
         probability = vector_to_array(F.col("probability"))[1]
-    return scored.select("first_id", "is_late", probability.alias("late_probability"))
+    scores = scored.select("first_id", "is_late", probability.alias("late_probability"))
+    return workspace.finish("score_late_reports", scores, training_incidents=size, **figures)
 
 
 def _features() -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import forecasting, series
@@ -35,21 +35,32 @@ def forecast_city_rate(
     order: Order = DEFAULT_ORDER,
     horizon: int = DEFAULT_HORIZON,
     population: int = CITY_POPULATION,
+    ceiling: float | None = 2.0,
 ) -> JobResult:
-    """Forecast the city's monthly incidents per 100,000 residents, and publish fit and forecast."""
+    """Forecast the city's monthly incidents per 100,000 residents, and publish fit and forecast.
+
+    Future months are held between 0 and ``ceiling`` times the highest rate so far, unless that is
+    ``None``. The fit of past months is never altered.
+    """
     rate = series.per_capita(F.col("incidents"), F.lit(population))
     rates = full_months(staged).withColumn("crime_rate", rate)
+    prediction = F.col("prediction")
+    if ceiling is not None:
+        highest = F.max("crime_rate").over(Window.partitionBy())
+        bounded = F.least(F.greatest(prediction, F.lit(0.0)), ceiling * highest)
+        prediction = F.when(F.col("crime_rate").isNull(), bounded).otherwise(prediction)
     table = forecasting.forecast(rates, "crime_rate", order=order, horizon=horizon).select(
         "month_period",
         F.col("month_index").cast("long").alias("sl_no"),
         F.date_format("month_period", "MMM-yyyy").alias("month_year"),
         "crime_rate",
-        "prediction",
+        prediction.alias("prediction"),
         "fit_status",
     )
     published = publish(workspace.warehouse, CITY_FORECAST_TABLE, table)
     score = forecasting.accuracy(published, "crime_rate").first()
-    return workspace.finish("forecast_city_rate", published, **score.asDict())
+    location = workspace.warehouse.location(CITY_FORECAST_TABLE)
+    return workspace.finish("forecast_city_rate", published, table=location, **score.asDict())
 
 
 def forecast_counts(
@@ -68,7 +79,7 @@ def forecast_counts(
     )
     table = "_".join([*keys, "forecast"])
     published = publish(workspace.warehouse, table, forecasts.drop("month_index"))
-    return workspace.finish("forecast_counts", published, table=table)
+    return workspace.finish("forecast_counts", published, table=workspace.warehouse.location(table))
 
 
 def ar_forecasts(staged: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans.forecasts import late_reports, outlook, trends
-from blotter.scratch import new_folder
 from blotter.sources.tables import read_table, staged_reports
 from blotter.workspace import Workspace
 
@@ -84,4 +83,4 @@ def late_report_model(
 ) -> DataFrame:
     """For each recent incident, the chance that it is reported more than a week late."""
     staged = staged_reports(spark, data_dir)
-    return late_reports.score_late_reports(staged, train_before, new_folder(spark, "model"))
+    return late_reports.score_late_reports(staged, Workspace.fresh(spark), train_before).rows

@@ -1,12 +1,15 @@
 """How long incidents take to be reported."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import DELAY_CATEGORIES
 from blotter.functions.times import month_number, report_delay
 from blotter.operators import grids, profiling, ranking
 from blotter.operators.incidents import count_incidents
+from blotter.runs import as_date
 from blotter.scratch import checkpoint
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -64,15 +67,15 @@ def lag_triangle(staged: DataFrame) -> DataFrame:
     )
 
 
-def nowcast(staged: DataFrame) -> DataFrame:
+def nowcast(staged: DataFrame, as_of: date | str | None = None) -> DataFrame:
     """How many incidents each month will have once its late reports are in (chain-ladder method).
 
-    Counts are taken up to the end of the last full month of reports. A month's ``completeness`` is
-    the share that older months had reached after as many ``months_observed``.
+    Reports count if they were made before the month of ``as_of``. By default that is the latest
+    month with at least a tenth of the usual number of reports, which stray dates cannot move. A
+    month's ``completeness`` is the share that older months had after as many ``months_observed``.
     """
-    reported_in = month_number("month_period") + F.col("lag_months")
     cells = checkpoint(lag_triangle(staged))
-    last_full_month = cells.agg(F.max(reported_in) - 1).scalar()
+    last_full_month = (month_number(F.lit(as_date(as_of))) if as_of else _current_month(cells)) - 1
     age = F.col("months_observed")
     cells = cells.withColumn("months_observed", last_full_month - month_number("month_period"))
     cells = cells.where(F.col("lag_months") <= age)
@@ -90,3 +93,12 @@ def nowcast(staged: DataFrame) -> DataFrame:
     months = cells.groupBy("month_period", age).agg(F.sum("incidents").alias("reported"))
     expected = F.try_divide("reported", "completeness").alias("expected_incidents")
     return months.join(ladder, "months_observed").select(*months.columns, "completeness", expected)
+
+
+def _current_month(cells: DataFrame) -> Column:
+    reported_in = (month_number("month_period") + F.col("lag_months")).alias("month")
+    months = cells.groupBy(reported_in).agg(F.sum("incidents").cast("double").alias("reports"))
+    reports = F.col("reports")
+    # The size of the month that an average report lies in; nearly empty months hardly lower it.
+    usual = months.agg(F.sum(reports * reports) / F.sum(reports)).scalar()
+    return months.where(10 * reports >= usual).agg(F.max("month")).scalar()

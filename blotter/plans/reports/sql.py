@@ -297,10 +297,14 @@ FROM (SELECT {MONTH} AS month_period, date_diff('month', date_occ, date_rptd)::I
 
 MONTHLY_NOWCAST = f"""
 WITH {INCIDENTS},
+busy AS (
+    SELECT date_trunc('month', date_rptd) AS month FROM incident WHERE date_rptd >= date_occ
+    GROUP BY 1 QUALIFY 10 * count(*) >= sum(count(*) * count(*)) OVER () / sum(count(*)) OVER ()
+),
 known AS (
     SELECT {MONTH} AS month_period, date_diff('month', date_occ, date_rptd) AS lag,
-           date_diff('month', date_occ, max(date_rptd) OVER ())::INT - 1 AS months_observed
-    FROM incident WHERE date_rptd >= date_occ QUALIFY lag <= months_observed
+           date_diff('month', date_occ, (SELECT max(month) FROM busy))::INT - 1 AS months_observed
+    FROM incident WHERE date_rptd >= date_occ AND lag <= months_observed
 ),
 growth AS (
     SELECT step, count(*) FILTER (lag < step) / nullif(count(*) FILTER (lag <= step), 0) AS share

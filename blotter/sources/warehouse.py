@@ -19,6 +19,9 @@ class Warehouse(Protocol):
     def read(self, table: str) -> DataFrame:
         """The content of a table."""
 
+    def location(self, table: str) -> str:
+        """Where other tools find the table's current content."""
+
 
 class FolderWarehouse:
     """A warehouse of Parquet tables under one folder."""
@@ -34,6 +37,10 @@ class FolderWarehouse:
         """The table's latest committed content."""
         return ReplacedTable(self.spark, f"{self.path}/{table}").read()
 
+    def location(self, table: str) -> str:
+        """The folder of the latest commit, which any Parquet reader can read."""
+        return ReplacedTable(self.spark, f"{self.path}/{table}").commits()[-1].path
+
 
 class ConnectorWarehouse:
     """A warehouse behind a Spark connector, such as ``jdbc`` or ``bigquery``.
@@ -56,6 +63,10 @@ class ConnectorWarehouse:
         """Read the table through the connector."""
         return self.spark.read.format(self.connector).options(**self._for(table)).load()
 
+    def location(self, table: str) -> str:
+        """The connector and the table. Its options may hold passwords, so they are left out."""
+        return f"{self.connector}:{table}"
+
     def _for(self, table: str) -> dict[str, str]:
         return {key: value.replace("{table}", table) for key, value in self.options.items()}
 

@@ -14,7 +14,6 @@ from blotter.operators import sampling, sketches
 from blotter.operators.sql import DELAY, INCIDENTS, SOURCE, address
 from blotter.plans.etl import samples
 from blotter.plans.forecasts.late_reports import score_late_reports
-from blotter.scratch import new_folder
 from blotter.sources import csv_files
 from blotter.sources.tables import export_data_lines, staged_reports
 from tests.comparison import assert_same_table, run_sql, values
@@ -115,7 +114,7 @@ def test_the_late_report_model_beats_scoring_by_offence_alone(spark, medium_data
     )
 
 
-def test_the_model_learns_a_planted_pattern_and_scores_odd_rows(spark):
+def test_the_model_learns_a_planted_pattern_and_scores_odd_rows(spark, workspace):
     def incident(number, year, late, **columns):
         dates = {"date_occ": f"{year}-03-01", "date_rptd": f"{year}-03-{9 if late else 8:02d}"}
         return report(str(number), **columns, **dates)
@@ -133,15 +132,17 @@ def test_the_model_learns_a_planted_pattern_and_scores_odd_rows(spark):
     unusable = [report(date_rptd=None), report(date_rptd="2023-01-01")]
     staged = staged_frame(spark, recent * 2 + unusable + past)
 
-    scored = score_late_reports(staged, "2023-01-01", new_folder(spark, "model"))
-    found = values(scored, "first_id", "is_late", "late_probability")
+    scored = score_late_reports(staged, workspace, "2023-01-01")
+    assert scored.figures["converged"]
+    assert not score_late_reports(staged, workspace, "2023-01-01", max_passes=1).figures["converged"]
+    found = values(scored.rows, "first_id", "is_late", "late_probability")
     expected = [(1, False, 0.9), (2, True, 0.1), (3, True, 0.5), (4, False, 0.5)]
     np.testing.assert_allclose(found, expected, atol=0.05)
 
 
-def test_an_incidents_own_delay_does_not_move_its_score(spark, small_data):
+def test_an_incidents_own_delay_does_not_move_its_score(spark, small_data, workspace):
     def scores(rows):
-        scored = score_late_reports(rows, "2023-01-01", new_folder(spark, "model"))
+        scored = score_late_reports(rows, workspace, "2023-01-01").rows
         return values(scored, "first_id", "late_probability")
 
     staged = staged_reports(spark, small_data).where("date_rptd >= date_occ")

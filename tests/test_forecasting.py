@@ -15,6 +15,7 @@ from blotter.plans.reports import delays
 from blotter.runs import add_months
 from blotter.sources.tables import staged_reports
 from tests.comparison import STATEMENTS, assert_same_table, run_sql, values
+from tests.factories import report, staged_frame
 
 SEASON = np.array([-30, -25, -10, 0, 10, 25, 30, 25, 10, 0, -10, -25], dtype=float)
 SERIES_SCHEMA = "k string, month_period date, month_index int, incidents double"
@@ -134,14 +135,14 @@ def test_the_order_search_finds_a_season_and_forecasts_with_it(spark):
 
 
 def test_the_city_forecast_is_published_and_scored(spark, any_data, workspace):
-    result = outlook.forecast_city_rate(staged_reports(spark, any_data), workspace)
+    result = outlook.forecast_city_rate(staged_reports(spark, any_data), workspace, ceiling=None)
     rows = table(result.rows)
     counts = table(QUERIES["city_seasonal_decompose"](spark, any_data)).incidents[:-1]
 
     np.testing.assert_allclose(rows.crime_rate, [*counts / 38, *[np.nan] * 7])
     assert list(rows.sl_no) == list(range(len(counts) + 7))
     assert list(rows.month_year) == [f"{month:%b-%Y}" for month in rows.month_period]
-    assert rows.prediction[1:].between(0, 2 * rows.crime_rate.max()).all()
+    assert rows.prediction[-7:].between(0, 2 * rows.crime_rate.max()).all()
     assert result.rows.where("prediction IS NULL").count() == 1
     assert beats_repeating_the_last_month(rows.crime_rate, rows.prediction)
 
@@ -153,6 +154,23 @@ def test_the_city_forecast_is_published_and_scored(spark, any_data, workspace):
     assert scores["model_in_sample"] == pytest.approx(mape)
 
 
+def test_only_the_citys_future_months_are_bounded(spark, workspace):
+    days = [add_months(date(2020, 1, 1), month) for month in range(31) for _ in range(31 - month)]
+    falling = staged_frame(spark, [report(str(n), date_occ=day) for n, day in enumerate(days)])
+    free, bounded = (
+        table(outlook.forecast_city_rate(falling, workspace, Order(0, 2, 0), ceiling=ceiling).rows)
+        for ceiling in (None, 0.01)
+    )
+    assert free.prediction.min() < 0
+    np.testing.assert_array_equal(bounded.prediction[:-7], free.prediction[:-7])
+    np.testing.assert_allclose(bounded.prediction[-7:], free.prediction[-7:].clip(0, 0.31 / 38))
+
+
+def test_a_fit_that_runs_out_of_steps_says_so():
+    _, statuses = sarima.predict_counts([seasonal(47, 1)], [DEFAULT_ORDER], 7, max_steps=1)
+    assert statuses == ["not_converged"]
+
+
 def test_every_busy_area_and_offence_gets_a_fit_of_its_own(spark, any_data):
     forecasts = table(QUERIES["area_offence_forecasts"](spark, any_data))
     assert forecasts.fit_status.eq("ok").any()
@@ -174,7 +192,12 @@ def test_the_backtest_holds_out_each_areas_last_seven_full_months(spark, any_dat
         WINDOW in_order AS (PARTITION BY area ORDER BY month_period) QUALIFY horizon > 0"""
     tested = QUERIES["forecast_backtest"](spark, any_data)
     assert_same_table(tested.drop("prediction"), run_sql(expected, any_data))
-    assert np.isfinite(table(tested).prediction).all()
+    forecasts = table(tested)
+    months = run_sql(STATEMENTS["area_monthly_rates"], any_data).to_pandas()
+    training = months[months.month_period < forecasts.month_period.min()].groupby("area").incidents
+    distance = (forecasts.prediction - forecasts.area.map(training.mean())).abs()
+    assert np.isfinite(distance).all()
+    assert (distance <= forecasts.area.map(training.max())).mean() >= 0.8
 
 
 def test_the_nowcast_comes_closer_to_final_counts_than_the_counts_so_far(spark, medium_data):
@@ -183,3 +206,22 @@ def test_the_nowcast_comes_closer_to_final_counts_than_the_counts_so_far(spark,
     early = table(delays.nowcast(staged.where("date_rptd < '2022-07-10'"))).tail(6)
     truth = early.month_period.map(final)
     assert mean_error(early.expected_incidents, truth) < mean_error(early.reported, truth) / 2
+
+
+def test_a_stray_report_date_does_not_move_the_nowcast(spark, small_data):
+    staged = staged_reports(spark, small_data)
+    with_stray = staged.union(staged_frame(spark, [report(date_rptd="2032-05-05")]))
+    assert_same_table(delays.nowcast(with_stray), delays.nowcast(staged))
+
+
+def test_the_nowcast_of_a_triangle_worked_by_hand(spark):
+    # By month of occurrence and of report. Counts grow from 10 to 15, and then from 6 to 8.
+    triangle = {(1, 1): 4, (1, 2): 2, (1, 3): 2, (2, 2): 6, (2, 3): 3, (3, 3): 5, (3, 4): 9}
+    reports = [
+        report(str(n), date_occ=date(2023, occurred, 1), date_rptd=date(2023, reported, 9))
+        for (occurred, reported), count in {**triangle, (5, 5): 9}.items()
+        for n in range(count)
+    ]
+    months = table(delays.nowcast(staged_frame(spark, reports), as_of="2023-04-20"))
+    found = months[["months_observed", "reported", "completeness", "expected_incidents"]]
+    np.testing.assert_allclose(found, [[2, 8, 1, 8], [1, 9, 0.75, 12], [0, 5, 0.5, 10]])
