@@ -36,6 +36,7 @@ _STREAMS = {
     "case-status": (monitors.follow_cases, "weekly_updates"),
     "releases": (monitors.watch_releases, "weekly_updates"),
 }
+_MERGED_TABLES = (merges.CurrentReports, merges.VersionHistory, merges.MonthlyCounts)
 
 
 class _Job(NamedTuple):
@@ -45,7 +46,7 @@ class _Job(NamedTuple):
 
 def _setup(workspace: Workspace, args: Arguments) -> Figures:
     """Create the staging table unless it exists, and optionally append staged rows to it."""
-    staging = _staging(workspace, args)
+    staging = _database(workspace, args) or workspace.staging
     staging.create()
     if not args.append:
         return {"appended_rows": 0}
@@ -62,15 +63,16 @@ def _fetch(workspace: Workspace, args: Arguments) -> Figures:
 
 def _stage(workspace: Workspace, args: Arguments) -> Figures:
     """Append the sound extracts that are not staged yet to staging."""
-    return extract.stage_extracts(_replies(workspace, args), workspace).figures
+    replies, database = _replies(workspace, args), _database(workspace, args)
+    return extract.stage_extracts(replies, workspace, database).figures
 
 
 def _monthly(workspace: Workspace, args: Arguments) -> Figures:
     """Stage, clean, export and publish one run, or without a date every run in the replies."""
-    replies = _replies(workspace, args)
+    replies, database = _replies(workspace, args), _database(workspace, args)
     if args.run_date:
-        return extract.run_month(replies, workspace, args.run_date).figures
-    return extract.run_months(replies, workspace).figures
+        return extract.run_month(replies, workspace, args.run_date, database).figures
+    return extract.run_months(replies, workspace, database).figures
 
 
 def _direct(workspace: Workspace, args: Arguments) -> Figures:
@@ -81,10 +83,16 @@ def _direct(workspace: Workspace, args: Arguments) -> Figures:
 
 def _transform(workspace: Workspace, args: Arguments) -> Figures:
     """Clean one run's window of staging into that run's CSV output."""
-    staged = _staging(workspace, args).read(ReportWindow.of_run(args.run_date))
+    staging = _database(workspace, args) or workspace.staging
+    staged = staging.read(ReportWindow.of_run(args.run_date))
     return transform.transform_window(staged, workspace, args.run_date).figures
 
 
+def _publish(workspace: Workspace, args: Arguments) -> Figures:
+    """Replace the warehouse's incidents with the CSV output of one run."""
+    return transform.publish_run(workspace, args.run_date).figures
+
+
 def _backfill(workspace: Workspace, args: Arguments) -> Figures:
     """Store a cleaned output for every monthly run in a range."""
     first, last = args.first_run, args.last_run
@@ -114,7 +122,7 @@ def _report_pack(workspace: Workspace, args: Arguments) -> Figures:
 
 def _sample(workspace: Workspace, args: Arguments) -> Figures:
     """Store a random sample of any headered CSV with random ids, and show ten of its rows."""
-    return samples.sample_csv(args.path, workspace, args.fraction).figures
+    return samples.sample_csv(args.path, workspace, args.fraction, args.infer_types).figures
 
 
 def _head(workspace: Workspace, args: Arguments) -> Figures:
@@ -123,9 +131,9 @@ def _head(workspace: Workspace, args: Arguments) -> Figures:
 
 
 def _merge(workspace: Workspace, args: Arguments) -> Figures:
-    """Merge weekly releases into the current reports and the monthly counts."""
+    """Merge weekly releases into the current reports, their history and the monthly counts."""
     updates = workspace.spark.read.schema(UPDATE_SCHEMA).parquet(args.path)
-    for table in (merges.CurrentReports(workspace), merges.MonthlyCounts(workspace)):
+    for table in (kind(workspace) for kind in _MERGED_TABLES):
         table.start_from(workspace.staging.read())
         table.merge(updates)
     return {"released_rows": updates.count()}
@@ -147,8 +155,14 @@ def _stream(workspace: Workspace, args: Arguments) -> Figures:
     return {"rows": job(stream, workspace, args.every).count()}
 
 
-def _staging(workspace: Workspace, args: Arguments) -> StagingTable | DatabaseStaging:
-    return DatabaseStaging(workspace.spark, args.database) if args.database else workspace.staging
+def _superseded(workspace: Workspace, _args: Arguments) -> Figures:
+    """List the folders that later writes have replaced, for a retention policy to expire."""
+    holders = [workspace, *(kind(workspace) for kind in _MERGED_TABLES)]
+    return {"folders": sorted(folder for holder in holders for folder in holder.superseded())}
+
+
+def _database(workspace: Workspace, args: Arguments) -> DatabaseStaging | None:
+    return DatabaseStaging(workspace.spark, args.database) if args.database else None
 
 
 def _replies(workspace: Workspace, args: Arguments) -> DataFrame:
@@ -185,10 +199,11 @@ _JOBS = {
             "--batch-size": {"type": int, "default": paged.DEFAULT_BATCH_SIZE},
         },
     ),
-    "stage": _Job(_stage, _REPLIES),
-    "monthly": _Job(_monthly, {"run_date": {**_DATE, "nargs": "?"}, **_REPLIES}),
+    "stage": _Job(_stage, {**_REPLIES, **_DATABASE}),
+    "monthly": _Job(_monthly, {"run_date": {**_DATE, "nargs": "?"}, **_REPLIES, **_DATABASE}),
     "direct": _Job(_direct, {"execution_time": _DATE, **_REPLIES}),
     "transform": _Job(_transform, {"run_date": _DATE, **_DATABASE}),
+    "publish": _Job(_publish, {"run_date": _DATE}),
     "backfill": _Job(
         _backfill,
         {"first_run": _DATE, "last_run": _DATE, "--only-missing": {"action": "store_true"}},
@@ -198,7 +213,12 @@ _JOBS = {
     "clean-csv": _Job(_clean_csv, {"path": {}}),
     "report-pack": _Job(_report_pack, {"path": {}}),
     "sample": _Job(
-        _sample, {"path": {}, "--fraction": {"type": float, "default": samples.SAMPLE_FRACTION}}
+        _sample,
+        {
+            "path": {},
+            "--fraction": {"type": float, "default": samples.SAMPLE_FRACTION},
+            "--infer-types": {"action": "store_true"},
+        },
     ),
     "head": _Job(_head, {"--rows": {"type": int, "default": samples.HEAD_ROWS}}),
     "merge": _Job(_merge, {"path": {"help": "Parquet table of released rows"}}),
@@ -221,6 +241,7 @@ _JOBS = {
             "--every": {"help": 'keep running, with a batch at this interval, such as "5 minutes"'},
         },
     ),
+    "superseded": _Job(_superseded, {}),
 }
 
 

@@ -15,6 +15,10 @@ class FileSystem:
         found = self._files.globStatus(self._path(pattern))
         return [status.getPath().toString() for status in found or ()]
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, and made absolute."""
+        return self._files.makeQualified(self._path(path)).toString()
+
     def size_in_bytes(self, folder: str) -> int:
         """The size of all files under a folder."""
         return self._files.getContentSummary(self._path(folder)).getLength()

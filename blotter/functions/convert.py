@@ -13,7 +13,8 @@ from blotter.schema import DATE, DOUBLE, INT, LONG, TEXT
 _WHOLE_NUMBER = r"[+-]?[0-9]+"
 _DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME = r"[0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+_CLOCK = r"(?:[01]?[0-9]|2[0-3]):[0-5][0-9](?::(?:[0-5][0-9]|60)(?:\.[0-9]+)?)?"
+_TIME = rf"{_CLOCK}(?:Z|[+-][01][0-9](?::?[0-5][0-9])?)?"
 _FORMS = {
     INT: _WHOLE_NUMBER,
     LONG: _WHOLE_NUMBER,

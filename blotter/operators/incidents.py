@@ -6,9 +6,8 @@ aggregates before it shuffles, so a row with millions of copies costs one row pe
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.fingerprint import FINGERPRINT, fingerprint
@@ -21,11 +20,6 @@ def distinct_reports(reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return reports.groupBy(*per, *SOURCE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
-def union_distinct(parts: Sequence[DataFrame]) -> DataFrame:
-    """Merge overlapping deliveries by column name; a column that a part lacks is null there."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).distinct()
-
-
 def incidents(reports: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per incident, holding only ``columns``, which must follow from the source columns.
 
@@ -60,20 +54,7 @@ def add_up(counts: DataFrame, *by: Column | str) -> DataFrame:
     return counts.groupBy(*by).agg(F.sum("incidents").alias("incidents"))
 
 
-def unseen(rows: DataFrame, seen: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose non-null ``key`` is not in ``seen``, which may be far larger.
-
-    An anti-join cannot broadcast its left side, so ``seen`` is first cut down to the keys of
-    ``rows``. When Spark finds those small enough to broadcast, ``seen`` is filtered as it is
-    scanned; otherwise its distinct keys are shuffled.
-    """
-    key = list(key)
-    matches = seen.select(key).distinct().join(rows.select(key), key, "left_semi")
-    return rows.join(matches, key, "left_anti")
-
-
 def latest_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The row that sorts last for each ``key``. Each task passes on only its own best row."""
-    others = [name for name in rows.columns if name != key]
-    latest = F.max_by(F.struct(*others), F.struct(*order_by))
-    return rows.groupBy(key).agg(latest.alias("latest")).select(key, "latest.*")
+    from_last = F.row_number().over(Window.partitionBy(key).orderBy(*map(F.desc, order_by)))
+    return rows.withColumn("_from_last", from_last).where("_from_last = 1").drop("_from_last")

@@ -65,6 +65,24 @@ def with_running_total(
     )
 
 
+def with_previous(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Add the whole ``previous`` row of the same key as a struct, which is null for a key's first.
+
+    Key and order together must tell all rows apart.
+    """
+    order, row = [key, *order_by], F.struct(*rows.columns)
+    sliced = materialize(_sliced(rows, *order))
+    one_row_per_slice = (
+        sliced.groupBy("_slice")
+        .agg(F.max_by(row, F.struct(*order)).alias("_last"))
+        .select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_before_slice"))
+    )
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("_slice", key).orderBy(order)), "_before_slice")
+    return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(
+        *rows.columns, F.when(before[key] == F.col(key), before).alias("previous")
+    )
+
+
 def summarise_changes(
     events: DataFrame, key: str, value: str, order_by: Sequence[str]
 ) -> DataFrame:

@@ -33,7 +33,8 @@ def load_exports(lines: DataFrame, workspace: Workspace) -> JobResult:
     """Replace the warehouse's table of raw reports with the typed lines, repeats included."""
     reports, broken_lines = _screen(lines, workspace)
     loaded = workspace.warehouse.replace(RAW_REPORTS_TABLE, reports)
-    return workspace.finish("load_exports", loaded, broken_lines=broken_lines)
+    table = workspace.warehouse.location(RAW_REPORTS_TABLE)
+    return workspace.finish("load_exports", loaded, broken_lines=broken_lines, table=table)
 
 
 def clean_exports(lines: DataFrame, workspace: Workspace) -> JobResult:
@@ -42,8 +43,9 @@ def clean_exports(lines: DataFrame, workspace: Workspace) -> JobResult:
     cleaning = MeasuredCleaning(reports, ETL, with_nulls=True)
     written = workspace.csv("cleaned_exports").replace(renamed(cleaning.rows, display_name))
     published = publish(workspace.warehouse, INCIDENTS_TABLE, written.toDF(*cleaning.rows.columns))
+    table = workspace.warehouse.location(INCIDENTS_TABLE)
     return workspace.finish(
-        "clean_exports", published, broken_lines=broken_lines, **cleaning.figures()
+        "clean_exports", published, broken_lines=broken_lines, table=table, **cleaning.figures()
     )
 
 

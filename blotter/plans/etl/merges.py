@@ -8,8 +8,20 @@ from blotter.functions.fingerprint import FINGERPRINT_SCHEMA, fingerprint
 from blotter.functions.times import month_start
 from blotter.operators.columns import conform
 from blotter.operators.incidents import latest_per_key
-from blotter.schema import DATE, SOURCE_COLUMNS, TEXT, UPDATE_SCHEMA, fields, joined
-from blotter.sources.folders import KeyedTable
+from blotter.operators.ordering import with_previous, with_running_total
+from blotter.schema import (
+    DATE,
+    INT,
+    SOURCE_COLUMNS,
+    SOURCE_SCHEMA,
+    TEXT,
+    TIMESTAMP,
+    UPDATE_SCHEMA,
+    fields,
+    joined,
+)
+from blotter.scratch import materialize
+from blotter.sources.buckets import KeyedTable, UpdateLog
 from blotter.sources.tally import Tally
 from blotter.workspace import Workspace
 
@@ -34,15 +46,16 @@ class CurrentReports:
     def start_from(self, staged: DataFrame) -> None:
         """Store each report's last staged row, unless the table has been started already."""
         if not self._table.exists():
-            latest = latest_per_key(self._numbered(staged, "staged_reports"), "dr_no", ["id"])
+            latest = _last_staged(staged, self._workspace)
             started = latest.withColumn("started_as", F.struct(*fingerprint()))
             self._table.merge(conform(started, self._SCHEMA))
 
     def merge(self, updates: DataFrame) -> None:
         """Insert new reports, and replace those that have a later release than the stored one."""
-        offered = latest_per_key(self._numbered(updates, "updates"), "dr_no", _RELEASE_ORDER)
+        numbered = _numbered(updates, "updates", self._workspace)
+        offered = latest_per_key(numbered, "dr_no", _RELEASE_ORDER)
         release = F.struct(*_RELEASE_ORDER)
-        held = self._table.look_up(updates).select("dr_no", "started_as", release.alias("held"))
+        held = self._table.read(keys=updates).select("dr_no", "started_as", release.alias("held"))
         newer = offered.join(held, "dr_no", "left").where(
             F.col("held.update_id").isNull() | (release > F.col("held"))
         )
@@ -58,9 +71,54 @@ class CurrentReports:
         )
         return self._table.read().select(*SOURCE_COLUMNS, outcome.alias("outcome"))
 
-    def _numbered(self, rows: DataFrame, kind: str) -> DataFrame:
-        self._workspace.set_aside(f"unnumbered_{kind}", rows.where(F.col("dr_no").isNull()))
-        return rows.where(F.col("dr_no").isNotNull())
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads."""
+        return self._table.superseded()
+
+
+class VersionHistory:
+    """Every version of each report: what changed, and from when to when it held.
+
+    A late release can fall anywhere in a report's past, so all released rows are kept, and a merge
+    works out afresh the reports that it touches. That never lowers their number of versions, so
+    replacing versions by number leaves none behind.
+    """
+
+    _SCHEMA = joined(
+        fields(dr_no=TEXT, version_no=INT, valid_from=TIMESTAMP, valid_to=TIMESTAMP),
+        fields(changed_columns=TEXT),
+        SOURCE_SCHEMA[1:],
+    )
+
+    def __init__(self, workspace: Workspace):
+        self._workspace = workspace
+        spark, path = workspace.spark, workspace.path("version_history")
+        self._log = UpdateLog(spark, f"{path}/releases", UPDATE_SCHEMA)
+        self._table = KeyedTable(spark, f"{path}/versions", self._SCHEMA, "dr_no", "version_no")
+
+    def start_from(self, staged: DataFrame) -> None:
+        """Store each report's last staged row as its first version, unless that is done."""
+        if not self._table.exists():
+            firsts = _last_staged(staged, self._workspace).withColumn("version_no", F.lit(1))
+            self._table.merge(conform(firsts, self._SCHEMA))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Put released rows at their place in the history; repeated ones change nothing."""
+        distinct = _numbered(updates, "updates", self._workspace).distinct()
+        released = materialize(distinct.withColumn("version_no", F.lit(1)))
+        self._log.add(released)
+        firsts = self._table.read(keys=released)
+        staged = conform(firsts.where(F.col("valid_from").isNull()), UPDATE_SCHEMA)
+        rows = materialize(staged.unionByName(self._log.of_reports(released)))
+        self._table.merge(conform(_versions(rows), self._SCHEMA))
+
+    def read(self) -> DataFrame:
+        """One row per report and ``version_no``."""
+        return self._table.read()
+
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads."""
+        return self._table.superseded()
 
 
 class MonthlyCounts:
@@ -89,11 +147,48 @@ class MonthlyCounts:
         after = F.col("incidents_before") + F.col("added")
         return self._tally.read().withColumn("incidents_after", after)
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer reads."""
+        return self._tally.superseded()
+
     def _count(self, reports: DataFrame, measure: str) -> None:
         items = reports.where(F.col("date_occ").isNotNull()).select(
             *fingerprint(),
             or_missing("area").alias("area"),
             month_start("date_occ").alias("month_period"),
-            month_start("date_rptd").alias("month"),
+            F.col("date_rptd").alias("day"),
         )
         self._tally.add(self._tally.uncounted(items).withColumn(measure, F.lit(1)))
+
+
+def _numbered(rows: DataFrame, kind: str, workspace: Workspace) -> DataFrame:
+    workspace.set_aside(f"unnumbered_{kind}", rows.where(F.col("dr_no").isNull()))
+    return rows.where(F.col("dr_no").isNotNull())
+
+
+def _last_staged(staged: DataFrame, workspace: Workspace) -> DataFrame:
+    return latest_per_key(_numbered(staged, "staged_reports", workspace), "dr_no", ["id"])
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """The rows that differ from their report's row before. A staged row, unpublished, is first."""
+    previous = F.col("previous")
+    differing = (F.when(~previous[name].eqNullSafe(F.col(name)), name) for name in SOURCE_COLUMNS)
+    starts = (
+        with_previous(rows, "dr_no", _RELEASE_ORDER)
+        .withColumn("changed_columns", F.when(previous.isNotNull(), F.concat_ws(",", *differing)))
+        .where(~F.col("changed_columns").eqNullSafe(""))
+        .drop("previous")
+    )
+    # Versions are numbered and closed on narrow rows, which then rejoin their content.
+    starts = materialize(starts.withColumn("release", F.struct(*_RELEASE_ORDER)))
+    narrow = starts.select("dr_no", "release", F.lit(1).alias("one"))
+    numbered = with_running_total(narrow, "one", ["release"], per=["dr_no"])
+    ends = numbered.select(
+        "dr_no",
+        (F.col("position") - 1).alias("position"),
+        F.col("release.published_at").alias("valid_to"),
+    )
+    periods = numbered.join(ends, ["dr_no", "position"], "left")
+    renames = {"position": "version_no", "published_at": "valid_from"}
+    return starts.join(periods, ["dr_no", "release"]).withColumnsRenamed(renames)

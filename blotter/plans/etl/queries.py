@@ -9,7 +9,7 @@ from blotter.operators import profiling, sampling
 from blotter.plans.etl import exports, extract, merges, samples, transform
 from blotter.runs import ReportWindow
 from blotter.sources import csv_files, feed
-from blotter.sources.database import DatabaseStaging
+from blotter.sources.database import DatabaseStaging, embedded_url
 from blotter.sources.tables import export_data_lines, feed_replies, staged_reports, weekly_updates
 from blotter.workspace import Workspace
 
@@ -32,6 +32,15 @@ def transform_window_to_csv(
     return transform.transform_window(staged, Workspace.fresh(spark), run_date).rows
 
 
+def publish_run_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse's incidents after loading one run's CSV output and then the run's before."""
+    workspace, run_dates = Workspace.fresh(spark), ["2023-11-01", "2023-12-01"]
+    for run_date in run_dates:
+        transform.transform_window(staged_reports(spark, data_dir), workspace, run_date)
+    transform.publish_run(workspace, run_dates[1])
+    return transform.publish_run(workspace, run_dates[0]).rows
+
+
 def backfill_windows(
     spark: SparkSession,
     data_dir: str,
@@ -62,6 +71,13 @@ def extract_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.stage_extracts(feed_replies(spark, data_dir), workspace).rows
 
 
+def extract_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """The rows that the feed's sound extracts store in the database at ``url``, or an embedded one."""
+    database = DatabaseStaging(spark, url or embedded_url(spark))
+    replies = feed_replies(spark, data_dir)
+    return extract.stage_extracts(replies, Workspace.fresh(spark), database).rows
+
+
 def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the feed as a typed row, with the page and place that it came from."""
     return feed.page_records(feed_replies(spark, data_dir), keep=["reply_id", "record_no"])
@@ -80,7 +96,7 @@ def database_staging_roundtrip(
     spark: SparkSession, data_dir: str, run_date: date | str = "2023-11-01", url: str | None = None
 ) -> DataFrame:
     """A run's window, read back from the database at ``url`` (by default an embedded one)."""
-    database = DatabaseStaging(spark, url) if url else DatabaseStaging.embedded(spark)
+    database = DatabaseStaging(spark, url or embedded_url(spark), limit_widths=False)
     database.create()
     database.append(staged_reports(spark, data_dir))
     return database.read(ReportWindow.of_run(run_date))
@@ -132,6 +148,14 @@ def latest_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.read()
 
 
+def report_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each report, after merging the weekly releases into staging's."""
+    history = merges.VersionHistory(Workspace.fresh(spark))
+    history.start_from(staged_reports(spark, data_dir))
+    history.merge(weekly_updates(spark, data_dir))
+    return history.read()
+
+
 def monthly_counts_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored incident counts per area and month, after merging the weekly releases into them."""
     counts = merges.MonthlyCounts(Workspace.fresh(spark))

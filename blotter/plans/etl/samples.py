@@ -13,9 +13,12 @@ PREVIEW_ROWS = 10
 HEAD_ROWS = 10_000
 
 
-def sample_csv(path: str, workspace: Workspace, fraction: float = SAMPLE_FRACTION) -> JobResult:
-    """Run `tag_sample` on any headered CSV, with every column read as text."""
-    return tag_sample(csv_files.read_as_text(workspace.spark, path), workspace, fraction)
+def sample_csv(
+    path: str, workspace: Workspace, fraction: float = SAMPLE_FRACTION, infer_types: bool = False
+) -> JobResult:
+    """Run `tag_sample` on any headered CSV, with every column read as text or as it is inferred."""
+    read = csv_files.read_with_inferred_types if infer_types else csv_files.read_as_text
+    return tag_sample(read(workspace.spark, path), workspace, fraction)
 
 
 def tag_sample(

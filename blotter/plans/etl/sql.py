@@ -1,7 +1,7 @@
 """What the batch jobs deliver, stated in DuckDB SQL for the tests to compare with."""
 
 from blotter.operators.sql import ANALYSIS_CLEANED, ETL_CLEANED, INCIDENTS, MONTH, SOURCE, filled
-from blotter.schema import STAGING_SCHEMA
+from blotter.schema import CLEANED_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA, STAGING_SCHEMA, TEXT, TEXT_WIDTHS
 from blotter.sources.sql import EXPORTS, FEED
 
 CLEAN_INCIDENTS_ETL = f"WITH {INCIDENTS} SELECT {ETL_CLEANED} FROM incident"
@@ -12,6 +12,15 @@ TRANSFORM_WINDOW_TO_CSV = f"""
 {CLEAN_INCIDENTS_ETL} WHERE date_rptd BETWEEN DATE '2023-11-01' AND DATE '2023-12-01'
 """
 
+_EMPTY_AS_NULL = ", ".join(
+    f"nullif({field.name}, '') AS {field.name}" for field in CLEANED_SCHEMA if field.dataType == TEXT
+)
+
+PUBLISH_RUN_CSV = f"""
+SELECT * REPLACE ({_EMPTY_AS_NULL})
+FROM ({CLEAN_INCIDENTS_ETL} WHERE date_rptd BETWEEN DATE '2023-10-01' AND DATE '2023-11-01')
+"""
+
 BACKFILL_WINDOWS = f"""
 WITH {INCIDENTS}
 SELECT last_day(date_rptd) + 1 AS run_date, {ETL_CLEANED}
@@ -48,6 +57,17 @@ SELECT (SELECT coalesce(max(id), 0) FROM staged_reports)
 FROM first_copy
 """
 
+_FITS = " AND ".join(
+    f"coalesce(length({field.name}), 0) <= {TEXT_WIDTHS.get(field.name, 255)}"
+    for field in SOURCE_SCHEMA
+    if field.dataType == TEXT
+)
+
+# What database staging holds after the extracts, but for the ids, which the database chooses.
+FITTING_EXTRACT_RECORDS = f"""
+WITH {FEED} SELECT DISTINCT extract_id, {SOURCE} FROM sound_record WHERE {_FITS}
+"""
+
 FEED_RECORDS = f"WITH {FEED} SELECT reply_id, record_no, {SOURCE} FROM feed_record"
 
 INIT_STAGING_TABLE = " UNION ALL ".join(
@@ -111,6 +131,26 @@ QUALIFY row_number() OVER (
     PARTITION BY dr_no ORDER BY published_at DESC NULLS LAST, update_id DESC, id DESC) = 1
 """
 
+_CHANGED = ", ".join(
+    f"if({name} IS DISTINCT FROM lag({name}) OVER report, '{name}', NULL)" for name in SOURCE_COLUMNS
+)
+
+REPORT_VERSION_HISTORY = f"""
+WITH event AS (
+    (FROM staged_reports QUALIFY id = max(id) OVER (PARTITION BY dr_no))
+    UNION ALL BY NAME (SELECT DISTINCT * FROM weekly_updates)
+),
+version AS (
+    SELECT *, if(row_number() OVER report > 1, concat_ws(',', {_CHANGED}), NULL) AS changed_columns
+    FROM event WHERE dr_no IS NOT NULL
+    WINDOW report AS (PARTITION BY dr_no ORDER BY published_at NULLS FIRST, update_id)
+)
+SELECT dr_no, (row_number() OVER in_turn)::INT AS version_no, published_at AS valid_from,
+       lead(published_at) OVER in_turn AS valid_to, changed_columns, {", ".join(SOURCE_COLUMNS[1:])}
+FROM version WHERE changed_columns IS DISTINCT FROM ''
+WINDOW in_turn AS (PARTITION BY dr_no ORDER BY published_at NULLS FIRST, update_id)
+"""
+
 MONTHLY_COUNTS_MERGE = f"""
 WITH {INCIDENTS},
 addition AS (SELECT {SOURCE} FROM weekly_updates EXCEPT FROM incident)

@@ -11,7 +11,7 @@ from blotter.operators.columns import display_name, renamed
 from blotter.operators.incidents import distinct_reports, incidents_with_first_id
 from blotter.operators.ordering import with_row_number
 from blotter.operators.profiling import null_percentages, span_and_rate
-from blotter.runs import ReportWindow, add_months, monthly_run_dates
+from blotter.runs import ReportWindow, add_months, as_date, monthly_run_dates
 from blotter.schema import CLEANED_COLUMNS, SOURCE_COLUMNS
 from blotter.sources.warehouse import publish
 from blotter.workspace import INCIDENTS_TABLE, JobResult, Workspace
@@ -63,6 +63,20 @@ def transform_window(staged: DataFrame, workspace: Workspace, run_date: date | s
     return workspace.finish("transform_window", written, output=output, **cleaning.figures())
 
 
+def publish_run(workspace: Workspace, run_date: date | str) -> JobResult:
+    """Replace the warehouse's incidents with one run's CSV output. Empty text arrives as null."""
+    run_date = as_date(run_date)
+    if run_date not in workspace.run_csv().folders():
+        raise FileNotFoundError(f"The run of {run_date} has no finished CSV output")
+    published = publish(
+        workspace.warehouse,
+        INCIDENTS_TABLE,
+        read_run_csv(workspace, [run_date]).drop("run_date").replace("", None),
+    )
+    table = workspace.warehouse.location(INCIDENTS_TABLE)
+    return workspace.finish("publish_run", published, run_date=run_date, table=table)
+
+
 def backfill(
     staged: DataFrame,
     workspace: Workspace,
@@ -99,7 +113,8 @@ def publish_snapshot(reports: DataFrame, workspace: Workspace) -> JobResult:
     cleaning = MeasuredCleaning(reports, ANALYSIS)
     snapshot = workspace.table("snapshot").replace(cleaning.rows)
     published = publish(workspace.warehouse, INCIDENTS_TABLE, snapshot)
-    return workspace.finish("publish_snapshot", published, **cleaning.figures())
+    table = workspace.warehouse.location(INCIDENTS_TABLE)
+    return workspace.finish("publish_snapshot", published, table=table, **cleaning.figures())
 
 
 def number_incidents(staged: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def row_problems(staged: DataFrame) -> DataFrame:
 def version_conflicts(staged: DataFrame) -> DataFrame:
     """The report numbers that have several versions, and the columns in which those differ.
 
-    Conflicts are rare, so they are found from fingerprints first. While they are few enough for
-    Spark to broadcast, only their rows are then compared column by column.
+    Conflicts are rare, so they are found from fingerprints first. Only their rows are then
+    compared column by column.
     """
     numbered = staged.where(F.col("dr_no").isNotNull())
     conflicts = materialize(
@@ -68,9 +68,9 @@ def version_conflicts(staged: DataFrame) -> DataFrame:
         name: F.expr(f"min(xxhash64({name})) != max(xxhash64({name}))") for name in SOURCE_COLUMNS
     }
     changes = (
-        numbered.groupBy("dr_no")
+        numbered.join(conflicts.select("dr_no"), "dr_no", "left_semi")
+        .groupBy("dr_no")
         .agg(F.array_join(_names_where(varies), ",").alias("changed_columns"))
-        .join(conflicts.select("dr_no"), "dr_no", "left_semi")
     )
     return conflicts.join(changes, "dr_no")
 

@@ -65,6 +65,8 @@ SOURCE_SCHEMA = fields(
 SOURCE_COLUMNS = tuple(SOURCE_SCHEMA.names)
 
 STAGING_SCHEMA = joined(fields(id=LONG, _c0=INT), SOURCE_SCHEMA)
+# Rows loaded from the feed remember the extract that brought them.
+STAGING_WITH_ORIGIN = joined(STAGING_SCHEMA, fields(extract_id=LONG, run_date=DATE))
 UPDATE_SCHEMA = joined(fields(update_id=LONG, published_at=TIMESTAMP), SOURCE_SCHEMA)
 REPLY_SCHEMA = fields(
     reply_id=LONG,

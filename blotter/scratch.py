@@ -10,9 +10,9 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.filesystem import FileSystem
-from blotter.session import overridden
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
@@ -44,18 +44,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Like `checkpoint`, but as Parquet: readers can prune columns, and joins see the true size.
-
-    Nothing needs the shuffle files behind the stored rows any more, so Spark frees them at once.
-    """
+    """Like `checkpoint`, but as Parquet: readers can prune columns, and joins see the true size."""
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path, compression=compression)
     _materialized.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees an action's shuffle files as soon as the action has ended.
+
+    Otherwise they stay until a garbage collection. It suits a chain of steps that store their results.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
 @contextmanager
 def tidied_up(spark: SparkSession) -> Iterator[None]:
     """Afterwards, remove the folders that `materialize` created inside the block, and no others."""

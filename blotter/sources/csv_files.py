@@ -6,11 +6,12 @@ parsed from there, so that a broken line can be set aside as it stands and files
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.columns import conform
 from blotter.schema import SOURCE_COLUMNS, SOURCE_SCHEMA, TEXT, fields
+from blotter.scratch import materialize
 from blotter.sources.folders import FileFormat
 
 EXPORT_FIELDS = ("_c0", *SOURCE_COLUMNS)
@@ -18,7 +19,7 @@ EXPORT_FIELDS = ("_c0", *SOURCE_COLUMNS)
 # Quotes inside a field are doubled, and no other character escapes anything.
 _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_HEADER = "[^,]*" + "".join(f',"?{name}"?' for name in SOURCE_COLUMNS)
+_HEADER = r"(?i)\A[^,]*" + "".join(f', *"?{name}"? *' for name in SOURCE_COLUMNS) + r"\z"
 
 # Values survive a write and a read: null is an empty field, empty text is "", and spaces and line
 # breaks stay. Spark reads "" as null too unless it is told of some other null text.
@@ -42,11 +43,30 @@ CSV = FileFormat(
 
 
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the export files at ``path`` without their headers, each with its ``file``."""
+    """The lines of the export files at ``path`` after the first of each, with their ``file``.
+
+    A first line must name the source columns in their order, in any case. One pass checks that, and
+    notes the lines that read like a header, so that the files can still be split among tasks.
+    """
+    line = F.col("line_text")
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value").alias("line_text")
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+    noted = materialize(
+        lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+        .groupBy("file", F.when(line.rlike(_HEADER), line).alias("line_text"))
+        .agg(F.min("place").alias("place"), F.count("*").alias("copies"))
+        .withColumn("is_first", F.col("place") == F.min("place").over(Window.partitionBy("file")))
     )
-    return lines.where(~F.col("line_text").rlike(rf"\A{_HEADER}\z"))
+    if wrong := noted.where(F.col("is_first") & line.isNull()).first():
+        expected = ",".join(["<index>", *SOURCE_COLUMNS])
+        raise ValueError(f"The first line of {wrong.file} is not the header {expected}")
+    later_copies = (F.col("copies") - F.col("is_first").cast("long")).cast("int")
+    repeated = F.explode(F.array_repeat(line, later_copies))
+    lookalikes = noted.where(line.isNotNull()).select("file", repeated)
+    return lines.where(~line.rlike(_HEADER)).select("file", line).union(lookalikes)
 
 
 def stored_data_lines(export_lines: DataFrame) -> DataFrame:

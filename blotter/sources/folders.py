@@ -12,13 +12,10 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.filesystem import FileSystem
 from blotter.operators.columns import no_rows
-from blotter.operators.incidents import latest_per_key
-from blotter.schema import INT, fields, joined
 
 _MARKER = "_COMMITTED"
 _FOLLOWS = "through."
@@ -92,13 +89,16 @@ class _FolderTable:
     def _write(self, rows: DataFrame, label: str, subfolders: Sequence[str] = ()) -> Commit:
         number = 1 + max((Commit.at(path).number for path in self._glob("commit=*")), default=0)
         path = f"{self.path}/commit={number:08d}-{label}"
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
-        writer.partitionBy(*self.partition_by).save(path)
+        self._save(rows, path)
         for name in subfolders:
             self._files.make_folder(f"{path}/{name}")
         self._mark_finished(path)
         return Commit(number, label, path)
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
+        writer.partitionBy(*self.partition_by).save(path)
+
     def _mark_finished(self, path: str) -> None:
         self._files.write_text(f"{path}/{_MARKER}")
 
@@ -190,55 +190,3 @@ class RunOutputs(_FolderTable):
         finished = {commit.path for commit in self.commits()}
         outputs = self._glob("commit=*/run_date=*")
         return sorted(path for path in outputs if path.rpartition("/")[0] in finished)
-
-
-class KeyedTable:
-    """A table with one row per non-null key, into which changed rows are merged.
-
-    A small merge must not rewrite a huge table, so it writes only its own rows. They overlay the
-    base rows, and are folded into them once they add up to a quarter of their size.
-    """
-
-    _FOLD_AT = 0.25
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
-        self.key = key
-        self._base = ReplacedTable(spark, f"{path}/base", schema)
-        self._changes = AppendedTable(spark, f"{path}/changes", joined(schema, fields(merge=INT)))
-
-    def exists(self) -> bool:
-        """Whether anything has been merged yet."""
-        return bool(self._base.commits())
-
-    def merge(self, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing those with the same key. Repeating a merge changes nothing."""
-        if not self.exists():
-            self._base.replace(rows)
-            return
-        merges_before = max((commit.number for commit in self._changes.commits()), default=0)
-        latest = self._changes.append(rows.withColumn("merge", F.lit(merges_before)))
-        base_size = self._base.size_in_bytes(self._base.commits()[-1:])
-        if self._changes.size_in_bytes(self._unfolded()) > self._FOLD_AT * base_size:
-            self._base.replace(self.read(), latest.follower_label())
-
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        base, unfolded = self._base.read(), self._unfolded()
-        changes = self._changes.read(unfolded)
-        unchanged = base.join(changes.select(self.key), self.key, "left_anti")
-        if len(unfolded) > 1:
-            changes = latest_per_key(changes, self.key, ["merge"])
-        return unchanged.unionByName(changes.drop("merge")).select(base.columns)
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. Few keys filter the table as it is scanned."""
-        return self.read().join(keys.select(self.key).distinct(), self.key, "left_semi")
-
-    def superseded(self) -> list[str]:
-        """The folders of earlier bases and folded changes. The last change keeps the numbering."""
-        unfolded = self._unfolded()
-        folded = [commit.path for commit in self._changes.commits()[:-1] if commit not in unfolded]
-        return self._base.superseded() + folded
-
-    def _unfolded(self) -> list[Commit]:
-        return self._base.unfollowed(self._changes.commits())

@@ -17,7 +17,7 @@ from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ from blotter.operators.columns import conform
 from blotter.runs import ReportWindow
 from blotter.schema import INT, REPLY_SCHEMA, TEXT, as_text, fields, joined
 from blotter.scratch import materialize
-from blotter.sources.feed import HTTP_OK, reply_objects
+from blotter.sources.feed import COUNT_SCHEMA, HTTP_OK, pages, reply_objects
 from blotter.sources.folders import ReplacedTable
 
 # Tasks carry this module's classes with them, so executors need no copy of the package.
@@ -43,7 +43,7 @@ class Reply(NamedTuple):
 
 
 class ServiceError(RuntimeError):
-    """The service did not answer a call with success."""
+    """The service did not answer a call with success, or with too few rows."""
 
 
 class PagedService(Protocol):
@@ -103,12 +103,12 @@ def plan_pages(spark: SparkSession, row_count: int, batch_size: int) -> DataFram
     """The number, offset and limit of each page that ``row_count`` rows call for."""
     if batch_size < 1:
         raise ValueError(f"The batch size must be positive, not {batch_size}")
-    pages, overlap = row_count // batch_size + 1, batch_size // 10
-    tasks = min(pages, max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK))
-    return spark.range(pages, numPartitions=tasks).select(
+    page_count, overlap = row_count // batch_size + 1, batch_size // 10
+    tasks = min(page_count, max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK))
+    return spark.range(page_count, numPartitions=tasks).select(
         F.lit(batch_size).alias("batch_size"),
         F.col("id").cast("int").alias("page_no"),
-        F.greatest(F.col("id") * batch_size - overlap, F.lit(0)).alias("page_offset"),
+        _offset(F.col("id"), batch_size).alias("page_offset"),
         F.lit(batch_size + 2 * overlap).alias("page_limit"),
     )
 
@@ -142,6 +142,16 @@ def fetch_extract(
     return conform(replies, REPLY_SCHEMA)
 
 
+def count_faults(extract: DataFrame, batch_size: int) -> dict[str, int]:
+    """How many stored pages of one extract failed, and how many end before the next one begins."""
+    count = extract.where(F.col("page_no").isNull()).select(*Reply._fields).first()
+    size = F.array_size(reply_objects(COUNT_SCHEMA))
+    needed = _rows_needed(_announced(Reply(*count)), batch_size)
+    sizes = pages(extract).select(size.alias("size"), needed.alias("needed"))
+    failed, short = sizes.selectExpr("count_if(size IS NULL)", "count_if(size < needed)").first()
+    return {"failed_pages": failed, "short_pages": short}
+
+
 def scan(
     service: PagedService,
     window: ReportWindow,
@@ -152,8 +162,9 @@ def scan(
 ) -> DataFrame:
     """Replace ``target`` with the window's distinct records, each with the first page it was on.
 
-    Any failed reply fails the scan and leaves ``target`` as it was. Returns an account of each
-    page: its plan, the rows it held, how many were new, and the ``row_id`` of its first and last.
+    A failed reply fails the scan and leaves ``target`` as it was. So does a page that leaves a gap
+    in the announced rows, as when the service caps its pages. Returns an account of each page: its
+    plan, the rows it held, how many were new, and the ``row_id`` of its first and last.
     """
     row_count = _announced(service.count(str(window.start), str(window.end)))
     plan = plan_pages(target.spark, row_count, batch_size)
@@ -165,22 +176,38 @@ def scan(
     )
     place = ["page_no", "record_no"]
     records = materialize(conform(texts.select(*place, "record.*"), schema, place))
-    merged = target.replace(records.groupBy(schema.names).agg(F.min("page_no").alias("page_no")))
-
     fetched = records.groupBy("page_no").agg(
         F.count("*").alias("rows_fetched"),
         F.min_by(row_id, "record_no").alias("first_id"),
         F.max_by(row_id, "record_no").alias("last_id"),
     )
+    account = materialize(plan.join(fetched, "page_no", "left").fillna(0, "rows_fetched"))
+    if short := account.where(F.col("rows_fetched") < _rows_needed(row_count, batch_size)).first():
+        raise ServiceError(
+            f"Page {short.page_no} held only {short.rows_fetched} rows, which leaves a gap in the "
+            f"{row_count} announced. If the service caps its pages, use a smaller batch size."
+        )
+
+    merged = target.replace(records.groupBy(schema.names).agg(F.min("page_no").alias("page_no")))
     new = merged.groupBy("page_no").agg(F.count("*").alias("new_rows"))
     return (
-        plan.join(fetched, "page_no", "left")
-        .join(new, "page_no", "left")
-        .fillna(0, ["rows_fetched", "new_rows"])
+        account.join(new, "page_no", "left")
+        .fillna(0, "new_rows")
         .select(*plan.columns, "rows_fetched", "new_rows", "first_id", "last_id")
     )
 
 
+def _offset(page_no: Column, batch_size: int) -> Column:
+    return F.greatest(page_no.cast("long") * batch_size - batch_size // 10, F.lit(0))
+
+
+def _rows_needed(row_count: int, batch_size: int) -> Column:
+    """The rows that a page must hold to reach the next page, or the end."""
+    page_no = F.col("page_no")
+    end = F.when(page_no < row_count // batch_size, _offset(page_no + 1, batch_size))
+    return end.otherwise(row_count) - _offset(page_no, batch_size)
+
+
 def _announced(count: Reply) -> int:
     problem = f"The count call failed with status {count.http_status}: {count.body}"
     if count.http_status != HTTP_OK:

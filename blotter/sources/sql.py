@@ -6,7 +6,7 @@ _FORMS = {
     "int": "[+-]?[0-9]+",
     "bigint": "[+-]?[0-9]+",
     "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)",
-    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}(T[0-9]+:[0-9:.]+Z?)?",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9.]+)?Z?)?",
 }
 
 

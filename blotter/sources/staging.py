@@ -5,20 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.fingerprint import FINGERPRINT, fingerprint
+from blotter.functions.fingerprint import FINGERPRINT, FINGERPRINT_SCHEMA, fingerprint
 from blotter.functions.times import month_start
 from blotter.operators.columns import conform, no_rows
-from blotter.operators.dates import dates_in, is_among
-from blotter.operators.incidents import distinct_reports, unseen
+from blotter.operators.incidents import distinct_reports
 from blotter.operators.ordering import with_row_number
 from blotter.runs import ReportWindow
-from blotter.schema import DATE, LONG, SOURCE_COLUMNS, STAGING_SCHEMA, fields, joined
+from blotter.schema import (
+    DATE,
+    LONG,
+    SOURCE_COLUMNS,
+    STAGING_SCHEMA,
+    STAGING_WITH_ORIGIN,
+    fields,
+    joined,
+)
 from blotter.scratch import materialize
+from blotter.sources.buckets import BucketedTable
 from blotter.sources.folders import AppendedTable, Commit, ReplacedTable
 
-# Rows loaded from the feed remember the extract that brought them.
-_WITH_ORIGIN = joined(STAGING_SCHEMA, fields(extract_id=LONG, run_date=DATE))
-
 # Labels of loads: rows with their own ids, rows given serial ids, and those also known to be new.
 _PLAIN, _NUMBERED, _NEW = "append", "numbered", "new"
 
@@ -28,6 +33,9 @@ class StagingTable:
 
     ``archive`` holds rows that were staged elsewhere before. They count as stored rows, but are
     read where they lie instead of being copied.
+
+    Two narrow tables follow the loads, so that adding rows need not read the stored ones: the ids
+    of the staged extracts, and every row's fingerprint. Each catches up when it is next needed.
     """
 
     def __init__(self, spark: SparkSession, root: str, archive: DataFrame | None = None):
@@ -36,9 +44,17 @@ class StagingTable:
         self._loads = AppendedTable(
             spark,
             f"{root}/staging/loads",
-            joined(_WITH_ORIGIN, fields(report_month=DATE)),
+            joined(STAGING_WITH_ORIGIN, fields(report_month=DATE)),
             partition_by=["report_month"],
         )
+        self._extracts = AppendedTable(spark, f"{root}/staging/extracts", fields(extract_id=LONG))
+        self._fingerprints = BucketedTable(
+            spark,
+            f"{root}/staging/fingerprints",
+            joined(FINGERPRINT_SCHEMA, fields(date_rptd=DATE)),
+            key=FINGERPRINT,
+            sort_by=["date_rptd"],
+        )
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -66,25 +82,33 @@ class StagingTable:
         """
         return self._store_numbered(rows, order_by, _NUMBERED)
 
-    def append_new(self, arrivals: DataFrame) -> list[Commit]:
-        """Append the distinct arrivals that are not stored yet; so a repeat appends nothing.
+    def staged_extracts(self) -> DataFrame:
+        """The ``extract_id`` of every extract that has rows here."""
+        if pending := self._extracts.unfollowed(self.commits()):
+            ids = self._loads.read(pending).select("extract_id").dropna().distinct()
+            self._extracts.append(ids, pending[-1].follower_label())
+        return self._extracts.read()
 
-        Copies share their report date, so only the months that the arrivals touch are searched.
-        """
+    def append_extracts(self, records: DataFrame) -> DataFrame:
+        """Append records in order of ``extract_id`` and ``first_place``; return them as stored."""
+        return self.read_commits(self.append_numbered(records, ["extract_id", "first_place"]))
+
+    def append_new(self, arrivals: DataFrame) -> list[Commit]:
+        """Append the distinct arrivals that are not stored yet; so a repeat appends nothing."""
+        self._index_stored_rows()
         fresh = distinct_reports(arrivals).select(*SOURCE_COLUMNS, *fingerprint())
-        if self._archive is not None or self.commits():
-            fresh = materialize(fresh)
-            months = dates_in(fresh, month_start("date_rptd"))
-            stored = self._rows().where(is_among("report_month", months))
-            fresh = unseen(fresh, stored.select(*fingerprint()), FINGERPRINT)
-        return self._store_numbered(fresh, ["date_rptd", *FINGERPRINT], _NEW)
+        if self._fingerprints.commits():
+            fresh = self._fingerprints.unseen(materialize(fresh))
+        commits = self._store_numbered(fresh, ["date_rptd", *FINGERPRINT], _NEW)
+        self._index_stored_rows()
+        return commits
 
     def read(self, window: ReportWindow | None = None, with_origin: bool = False) -> DataFrame:
         """All rows, or a window's; ``with_origin`` adds their ``extract_id`` and ``run_date``."""
         rows = self._rows()
         if window:
             rows = rows.where(window.month_starts().holds("report_month") & window.holds())
-        return rows.select((_WITH_ORIGIN if with_origin else STAGING_SCHEMA).names)
+        return rows.select((STAGING_WITH_ORIGIN if with_origin else STAGING_SCHEMA).names)
 
     def commits(self) -> list[Commit]:
         """The loads made so far, oldest first."""
@@ -98,6 +122,13 @@ class StagingTable:
         """The rows of some loads, with ``extract_id`` and ``run_date``."""
         return self._loads.read(commits).drop("report_month")
 
+    def _index_stored_rows(self) -> None:
+        index = self._fingerprints
+        if self._archive is not None:
+            index.append_once(self._prints(self._laid_out(self._archive)), "archive")
+        if pending := index.unfollowed(self.commits()):
+            index.append(self._prints(self._loads.read(pending)), pending[-1].follower_label())
+
     def _store_numbered(self, rows: DataFrame, order_by: Sequence[str], label: str) -> list[Commit]:
         numbered = with_row_number(rows, "id", order_by, start=self._largest_id() + 1)
         return [] if numbered.isEmpty() else [self._store(numbered, label, clustered=True)]
@@ -118,6 +149,10 @@ class StagingTable:
         rows = self._loads.read(commits[numbered[-1] :]) if numbered else self._rows()
         return rows.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
+    @staticmethod
+    def _prints(rows: DataFrame) -> DataFrame:
+        return rows.select(*fingerprint(), "date_rptd").distinct()
+
     @staticmethod
     def _laid_out(rows: DataFrame) -> DataFrame:
-        return conform(rows, _WITH_ORIGIN).withColumn("report_month", month_start("date_rptd"))
+        return conform(rows, STAGING_WITH_ORIGIN).withColumn("report_month", month_start("date_rptd"))

@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.operators.columns import conform
-from blotter.operators.dates import dates_in, is_among
-from blotter.operators.incidents import unseen
 from blotter.schema import DATE, LONG, fields, joined
 from blotter.scratch import materialize
-from blotter.sources.folders import AppendedTable, ReplacedTable
+from blotter.sources.buckets import BucketedTable
+from blotter.sources.folders import ReplacedTable
 
 
 class Tally:
     """A table of ``measures`` per ``groups``, backed by a ledger of the items it has counted.
 
-    An entry of the ledger has an item's ``identity``, its groups and measures, and a ``month`` that
-    all copies of the item share. The ledger is partitioned by that month, so a batch is checked
-    against the months it touches, and no copy ever arrives too late to be recognised.
+    An entry of the ledger has an item's ``identity``, its groups and measures, and a ``day`` that
+    all copies of the item share. The ledger is bucketed by identity and sorted by day, so a batch is
+    checked against the days it touches, and no copy ever arrives too late to be recognised.
     """
 
     def __init__(
@@ -30,11 +29,11 @@ class Tally:
         groups: StructType,
         measures: Sequence[str],
     ):
-        self._identity, self._groups, self._measures = identity.names, groups.names, measures
+        self._groups, self._measures = groups.names, measures
         totals = joined(groups, fields(**dict.fromkeys(measures, LONG)))
-        entries = joined(identity, totals, fields(month=DATE))
+        entries = joined(identity, totals, fields(day=DATE))
         self._totals = ReplacedTable(spark, f"{path}/totals", totals)
-        self._ledger = AppendedTable(spark, f"{path}/ledger", entries, partition_by=["month"])
+        self._ledger = BucketedTable(spark, f"{path}/ledger", entries, identity.names, ["day"])
 
     def exists(self) -> bool:
         """Whether any totals have been stored."""
@@ -43,11 +42,7 @@ class Tally:
     def uncounted(self, items: DataFrame) -> DataFrame:
         """The distinct items that the ledger does not hold."""
         items = items.distinct()
-        if not self._ledger.commits():
-            return items
-        items = materialize(items)
-        counted = self._ledger.read().where(is_among("month", dates_in(items, "month")))
-        return unseen(items, counted, self._identity)
+        return self._ledger.unseen(materialize(items)) if self._ledger.commits() else items
 
     def add(self, entries: DataFrame, once_as: str | None = None) -> None:
         """Record entries and add them to the totals; a measure that they lack counts as 0.

@@ -36,8 +36,8 @@ def ingest_feed(replies: DataFrame, workspace: Workspace, every: str | None = No
     A failed reply is set aside; the other pages of its extract are still used.
     """
 
-    def handle(batch: DataFrame, label: str) -> None:
-        workspace.rejects("failed_replies").append_once(feed.failed_replies(batch), label)
+    def handle(batch: DataFrame, _label: str) -> None:
+        workspace.set_aside("failed_replies", feed.failed_replies(batch))
         workspace.staging.append_new(feed.page_records(batch))
 
     workspace.staging.create()

@@ -6,25 +6,19 @@ from pyspark.sql import functions as F
 from blotter.functions.codes import or_missing
 from blotter.functions.fingerprint import FINGERPRINT_SCHEMA, fingerprint
 from blotter.functions.geo import has_no_position
-from blotter.functions.times import month_start, report_delay, utc_date, week_start
+from blotter.functions.times import report_delay, utc_date, week_start
 from blotter.operators.ordering import summarise_changes
-from blotter.schema import DATE, LONG, TEXT, TIMESTAMP, fields
-from blotter.sources.folders import AppendedTable, KeyedTable
+from blotter.schema import DATE, LONG, TEXT, TIMESTAMP, fields, joined
+from blotter.scratch import materialize
+from blotter.sources.buckets import KeyedTable, UpdateLog
 from blotter.sources.tally import Tally
 from blotter.streaming.batches import run_batches
 from blotter.workspace import Workspace
 
 LATE_AFTER_DAYS = 30
 
-_STATUS_EVENT_SCHEMA = fields(dr_no=TEXT, published_at=TIMESTAMP, update_id=LONG, status=TEXT)
-_CASE_SCHEMA = fields(
-    dr_no=TEXT,
-    updates=LONG,
-    first_status=TEXT,
-    current_status=TEXT,
-    last_update_id=LONG,
-    status_changes=LONG,
-)
+_EVENT = fields(published_at=TIMESTAMP, update_id=LONG, status=TEXT)
+_CASE_SCHEMA = fields(dr_no=TEXT, events=LONG, first=_EVENT, last=_EVENT, changes=LONG)
 
 
 def count_weeks(reports: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
@@ -42,7 +36,7 @@ def count_weeks(reports: DataFrame, workspace: Workspace, every: str | None = No
         week_start("date_occ").alias("week_period"),
         F.lit(1).alias("incidents"),
         (report_delay() > LATE_AFTER_DAYS).alias("late_reports"),
-        month_start("date_rptd").alias("month"),
+        F.col("date_rptd").alias("day"),
     )
 
     def handle(batch: DataFrame, _label: str) -> None:
@@ -72,11 +66,11 @@ def watch_releases(updates: DataFrame, workspace: Workspace, every: str | None =
         report_delay().isNull().alias("no_date"),
         has_no_position().alias("no_position"),
         (F.datediff(week, "date_rptd") > LATE_AFTER_DAYS).alias("old_reports"),
-        month_start(week).alias("month"),
+        week.alias("day"),
     )
 
     def handle(batch: DataFrame, label: str) -> None:
-        delivered = batch.groupBy("release_week", "month").agg(F.count("*").alias("deliveries"))
+        delivered = batch.groupBy("release_week", "day").agg(F.count("*").alias("deliveries"))
         entries = tally.uncounted(batch).unionByName(delivered, allowMissingColumns=True)
         tally.add(entries, once_as=label)
 
@@ -87,32 +81,24 @@ def watch_releases(updates: DataFrame, workspace: Workspace, every: str | None =
 def follow_cases(updates: DataFrame, workspace: Workspace, every: str | None = None) -> DataFrame:
     """Keep one row per report with its first and current case status, and how often it changed.
 
-    A late update can fall anywhere in a report's past, so the status events are kept, and each
-    batch works out afresh the reports that it touches.
+    Updates that follow all known ones of their report just extend its stored summary. A late or
+    repeated update can fall anywhere in the past, so that report is worked out afresh from the log.
     """
     spark = workspace.spark
-    history = AppendedTable(spark, workspace.path("case_status/events"), _STATUS_EVENT_SCHEMA)
+    log = UpdateLog(spark, workspace.path("case_status/events"), joined(fields(dr_no=TEXT), _EVENT))
     cases = KeyedTable(spark, workspace.path("case_status/current"), _CASE_SCHEMA, "dr_no")
     events = updates.where(F.col("dr_no").isNotNull()).select(
         "dr_no", "published_at", "update_id", or_missing("status_desc").alias("status")
     )
 
-    def handle(batch: DataFrame, label: str) -> None:
-        history.append_once(batch.distinct(), label)
-        commits = history.commits()
-        touched = history.read(commits[-1:])
-        if len(commits) > 1:
-            reports = touched.select("dr_no").distinct()
-            touched = history.read(commits).distinct().join(reports, "dr_no", "left_semi")
-        cases.merge(case_summaries(touched))
+    def handle(batch: DataFrame, _label: str) -> None:
+        arrived = materialize(batch.distinct())
+        log.add(arrived)
+        summaries = _summarise(arrived)
+        cases.merge(_with_past(summaries, cases.read(keys=arrived), log) if cases.exists() else summaries)
 
     run_batches(events, workspace, "follow_cases", handle, every)
-    return cases.read()
-
-
-def case_summaries(events: DataFrame) -> DataFrame:
-    """One row per report from its distinct status events, taken in order of publication."""
-    return summarise_changes(events, "dr_no", "status", ["published_at", "update_id"]).select(
+    return cases.read().select(
         "dr_no",
         F.col("events").alias("updates"),
         F.col("first.status").alias("first_status"),
@@ -120,3 +106,24 @@ def case_summaries(events: DataFrame) -> DataFrame:
         F.col("last.update_id").alias("last_update_id"),
         F.col("changes").alias("status_changes"),
     )
+
+
+def _summarise(events: DataFrame) -> DataFrame:
+    return summarise_changes(events, "dr_no", "status", ["published_at", "update_id"])
+
+
+def _with_past(of_batch: DataFrame, stored: DataFrame, log: UpdateLog) -> DataFrame:
+    """The whole summaries of the reports in a batch."""
+    past = F.col("past")
+    pasts = stored.select("dr_no", F.struct("*").alias("past"))
+    paired = materialize(of_batch.join(pasts, "dr_no", "left"))
+    in_order = past.isNull() | (past["last"] < F.col("first"))
+    changes_so_far = past["changes"] + (past["last"]["status"] != F.col("first.status")).cast("long")
+    extended = paired.where(in_order).select(
+        "dr_no",
+        (F.col("events") + F.coalesce(past["events"], F.lit(0))).alias("events"),
+        F.coalesce(past["first"], "first").alias("first"),
+        "last",
+        (F.col("changes") + F.coalesce(changes_so_far, F.lit(0))).alias("changes"),
+    )
+    return extended.unionByName(_summarise(materialize(log.of_reports(paired.where(~in_order)))))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.filesystem import FileSystem
 from blotter.operators.columns import display_name
 from blotter.schema import CLEANED_SCHEMA, DATE, REPLY_SCHEMA, fields, joined
-from blotter.scratch import new_folder
+from blotter.scratch import materialize, new_folder
 from blotter.sources.csv_files import CSV
 from blotter.sources.folders import AppendedTable, FileFormat, ReplacedTable, RunOutputs
 from blotter.sources.staging import StagingTable
@@ -94,9 +94,22 @@ class Workspace:
         return AppendedTable(self.spark, self.path(f"rejects/{kind}"))
 
     def set_aside(self, kind: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the rejects of their kind, and return them as stored."""
+        """Add those rows to the rejects of their kind that are not there yet; return all, stored."""
         table = AppendedTable(self.spark, self.rejects(kind).path, rows.schema)
-        return table.read([table.append(rows)])
+        if not table.commits():
+            return table.read([table.append(rows)])
+        rows = materialize(rows)
+        unknown = materialize(rows.exceptAll(table.read()))
+        if not unknown.isEmpty():
+            table.append(unknown)
+        return rows
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced tables and outputs, for the storage's retention policy."""
+        files = FileSystem(self.spark, self.root)
+        markers = files.glob(self.path("{warehouse,tables,csv}/*/commit=*-replace"))
+        tables = [ReplacedTable(self.spark, path) for path in {m.rpartition("/")[0] for m in markers}]
+        return [path for t in (*tables, self.run_csv(), self.history()) for path in t.superseded()]
 
     def finish(self, job: str, rows: DataFrame, **figures: Any) -> JobResult:
         """Log a job's figures, keep them as ``figures/<job>/<time>.json``, and hand them back."""

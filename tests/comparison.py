@@ -27,6 +27,7 @@ STATEMENTS = {
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path

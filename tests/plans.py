@@ -1,8 +1,13 @@
 """Looking into physical plans."""
 
 import re
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame
+
+_STEP = re.compile(r"^([ :+-]*)(?:\*\(\d+\) )?(\w+)(.*)", re.MULTILINE)
 
 
 def plan(rows: DataFrame) -> str:
@@ -12,4 +17,33 @@ def plan(rows: DataFrame) -> str:
 
 def operators(rows: DataFrame) -> list[str]:
     """The names of the plan's operators, from the result down to the scans."""
-    return re.findall(r"^[ :+-]*(?:\*\(\d+\) )?(\w+)", plan(rows), re.MULTILINE)
+    return [name for _, name, _ in _STEP.findall(plan(rows))]
+
+
+def scans(text: str) -> Iterator[tuple[str, list[str]]]:
+    """Each file scan's description, and the operators above it from the nearest to the result."""
+    above = []
+    for indent, name, description in _STEP.findall(text):
+        above = [(depth, step) for depth, step in above if depth < len(indent)]
+        if name == "FileScan":
+            yield description, [step for _, step in reversed(above)]
+        above.append((len(indent), name))
+
+
+@contextmanager
+def executed_plans() -> Iterator[list[str]]:
+    """Gathers the plan of all that is written, collected or checkpointed inside the block."""
+    seen = []
+
+    def noting(action):
+        def note_and_act(rows, *arguments):
+            seen.append(plan(rows))
+            return action(rows, *arguments)
+
+        return note_and_act
+
+    with ExitStack() as patches:
+        for name in ("collect", "count", "checkpoint", "toArrow"):
+            patches.enter_context(patch.object(DataFrame, name, noting(getattr(DataFrame, name))))
+        patches.enter_context(patch.object(DataFrame, "write", property(noting(DataFrame.write.fget))))
+        yield seen

@@ -137,7 +137,8 @@ def test_letter_runs_are_capitalised_as_python_does_it(spark, texts):
         (
             DATE,
             {"2024-02-29": date(2024, 2, 29), "2023-01-05T23:59:59.999": date(2023, 1, 5)},
-            ["2023-02-30", "2023", "2023-1-5", "01/05/2023", "2023-01-05 10:00", "2023-01-05T"],
+            ["2023-02-30", "2023", "2023-1-5", "01/05/2023", "2023-01-05 10:00", "2023-01-05T"]
+            + ["2023-01-05T99:99", "2023-01-05T24:01", "2023-01-05T10:00:61"],
         ),
     ],
 )

@@ -11,7 +11,7 @@ import pytest
 from blotter.catalog import QUERIES
 from blotter.cli import main
 from blotter.plans.etl.transform import read_run_csv
-from blotter.sources.database import DatabaseStaging
+from blotter.sources.database import embedded_url
 from blotter.sources.paged import ServiceError
 from tests import factories
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
@@ -50,18 +50,20 @@ def test_from_staged_rows_to_outputs_and_forecasts(spark, run, expected, workspa
 
     assert run("forecast", "--order", "0,1,1", "--horizon", 3, "--population", 1000)["mape"] > 0
     assert workspace.warehouse.read("city_forecast").where("Crime_Rate IS NULL").count() == 3
-    assert run("forecast", "--by", "area") == {"table": "area_forecast"}
+    assert "/warehouse/area_forecast/" in run("forecast", "--by", "area")["table"]
 
     main(["query", "top_areas", workspace.root, "--output", workspace.path("top")])
     assert_same_table(spark.read.parquet(workspace.path("top")), expected("top_areas"))
 
 
 def test_a_run_can_be_transformed_from_a_database(spark, run, expected, workspace, small_data):
-    database = ["--database", DatabaseStaging.embedded(spark).url]
+    database = ["--database", embedded_url(spark)]
     run("setup", "--append", f"{small_data}/staged_reports.parquet", *database)
     run("transform", "2023-12-01", *database)
     written = read_run_csv(workspace, [date(2023, 12, 1)]).drop("run_date")
     assert_same_table(written, expected("transform_window_to_csv"))
+    assert spark.read.parquet(run("publish", "2023-12-01")["table"]).count() == written.count()
+    assert "too_long" in run("stage", "--replies", f"{small_data}/feed_replies.parquet", *database)
     assert not workspace.staging.exists()
 
 
@@ -85,9 +87,11 @@ def test_from_csv_files_and_landing_files(run, tmp_path):
     reports = [factories.report(str(number)) for number in range(300)]
     export = tmp_path / "export.csv"
     export.write_text("\n".join(factories.csv_lines(reports)))
-    assert run("load-csv", export) == {"broken_lines": 0}
+    replaced, _ = (run("load-csv", export)["table"] for _ in range(2))
+    assert run("superseded") == {"folders": [replaced]}
     assert run("clean-csv", export)["rows_after"] == run("report-pack", export)["rows_after"] == 300
     assert len(run("sample", export)["preview"]) == 10
+    assert run("sample", export, "--infer-types")["preview"][0]["area"] == 1
 
     landing = tmp_path / "landing"
     factories.write_file(landing / "1.parquet", "weekly_updates", factories.released(reports * 2))

@@ -32,6 +32,7 @@ class ListService:
     reports: list[dict]
     broken_offset: int | None = None
     count_status: int = 200
+    largest_page: int = 1000
 
     def count(self, start, end):
         return Reply(self.count_status, page_body([{"count": len(self.reports)}]))
@@ -39,7 +40,7 @@ class ListService:
     def page(self, start, end, offset, limit):
         if offset == self.broken_offset:
             return Reply(503, "Back soon")
-        return Reply(200, page_body(self.reports[offset : offset + limit]))
+        return Reply(200, page_body(self.reports[offset:][: min(limit, self.largest_page)]))
 
 
 def replies(spark, *bodies):
@@ -68,18 +69,32 @@ def test_a_scan_stores_each_record_once(workspace):
     [
         (ListService(REPORTS, broken_offset=18), "Page 1 failed with status 503: Back soon"),
         (ListService(REPORTS, count_status=429), "count call failed with status 429"),
+        (ListService(REPORTS, largest_page=19), "Page 1 held only 19 rows"),
     ],
 )
-def test_a_failed_reply_fails_the_scan(workspace, service, message):
+def test_a_failed_or_short_reply_fails_the_scan(workspace, service, message):
     target = workspace.table("scan")
     with pytest.raises(Exception, match=message):
         paged.scan(service, WINDOW, SOURCE_SCHEMA, "dr_no", target, batch_size=20)
     assert not target.commits()
 
 
+def test_capped_pages_that_still_meet_yield_every_row(workspace):
+    service, target = ListService(REPORTS, largest_page=20), workspace.table("scan")
+    paged.scan(service, WINDOW, SOURCE_SCHEMA, "dr_no", target, batch_size=20)
+    assert target.read().count() == len(REPORTS)
+
+
+def test_a_fetch_with_a_short_page_is_stored_but_fails(workspace):
+    with pytest.raises(paged.ServiceError, match="'short_pages': 1"):
+        extract.fetch_run(ListService(REPORTS, largest_page=19), workspace, WINDOW.end, 20)
+    assert workspace.feed_replies().read().count() == 4
+
+
 def test_a_fetched_run_goes_through_to_the_warehouse_after_a_retry(workspace):
-    for service in (ListService(REPORTS, broken_offset=18), ListService(REPORTS)):
-        extract.fetch_run(service, workspace, WINDOW.end, batch_size=20)
+    with pytest.raises(paged.ServiceError, match="'failed_pages': 1"):
+        extract.fetch_run(ListService(REPORTS, broken_offset=18), workspace, WINDOW.end, 20)
+    extract.fetch_run(ListService(REPORTS), workspace, WINDOW.end, 20)
     stored = workspace.feed_replies().read()
     assert values(stored, "reply_id") == list(range(1, 9))
     audit = source_audits.extract_completeness(stored)
@@ -116,6 +131,7 @@ def test_only_one_complete_array_of_objects_is_a_success(spark):
     sound = ["[]", " [{}]\n", '[{"count": 3, "more": {"a": [1]}}]']
     broken = ["{}", "null", "[1]", "[null]", "[[]]", "[{},]", "[{}", "[{}]]", "[{}][{}]", "[],[]"]
     broken += ["[{'a': '1'}]", '[{"a": NaN}]', '[{"a": "\\q"}]', '[{}, "x"]', ""]
+    broken += ['[{"dr_no":"1"}],null] junk', '[{}],[{"count":"0"}]]']
     assert values(feed.failed_replies(replies(spark, *sound, *broken)), "body") == sorted(broken)
 
 

@@ -6,13 +6,16 @@ from pathlib import Path
 
 import pytest
 
-from blotter.plans.etl import exports, extract, merges, samples, transform
+from blotter.plans.etl import exports, extract, merges, queries, samples, sql, transform
 from blotter.plans.quality import staging_audits
 from blotter.plans.reports import periods
+from blotter.runs import ReportWindow
 from blotter.sources import csv_files
+from blotter.sources.database import DatabaseStaging, embedded_url
+from blotter.sources.tables import read_table, staged_reports, weekly_updates
 from blotter.workspace import Workspace
 from tests import factories
-from tests.comparison import assert_same_table, values
+from tests.comparison import assert_same_table, run_sql, values
 from tests.factories import report, staged_frame, update
 from tests.stops import stops_at_write
 
@@ -48,7 +51,7 @@ def assert_monthly_outputs(workspace):
 
 
 def test_runs_one_by_one_and_repeated_give_the_same_outputs(replies, workspace):
-    for run_date in (OCTOBER, NOVEMBER, DECEMBER, NOVEMBER):
+    for run_date in (OCTOBER, NOVEMBER, DECEMBER, NOVEMBER, OCTOBER):
         extract.run_month(replies, workspace, run_date)
     assert_monthly_outputs(workspace)
     failures = workspace.rejects("failed_replies").read()
@@ -74,6 +77,50 @@ def test_an_extract_is_staged_only_once(replies, workspace):
     assert again.figures == {"failed_extracts": 1}
 
 
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+def test_the_database_numbers_the_records_that_fit_in_order_of_extract(spark, data, request):
+    data_dir = request.getfixturevalue(data)
+    stored = queries.extract_to_database(spark, data_dir)
+    assert_same_table(stored.drop("id"), run_sql(sql.FITTING_EXTRACT_RECORDS, data_dir))
+    ids, extracts = zip(*values(stored, "id", "extract_id"))
+    assert ids[0] > 0 and len(set(ids)) == len(ids) and list(extracts) == sorted(extracts)
+
+
+def test_a_record_with_an_over_long_text_is_set_aside_whole_and_once(spark, workspace):
+    page = [report("😀" * 10), report("x" * 11), report("1", location="x" * 255 + " ")]
+    replies = factories.frame(spark, "feed_replies", factories.extract(1, "2023-12-01", [page]))
+    database = DatabaseStaging(spark, embedded_url(spark))
+    first, again = (extract.stage_extracts(replies, workspace, database) for _ in range(2))
+    assert (values(first.rows, "dr_no"), first.figures["too_long"]) == (["😀" * 10], 2)
+    assert again.rows.isEmpty()
+    assert values(workspace.rejects("too_long_records").read(), "dr_no") == ["1", "x" * 11]
+
+
+def test_the_monthly_job_can_stage_in_a_database(spark, replies, workspace):
+    database = DatabaseStaging(spark, embedded_url(spark))
+    database.append(staged_frame(spark, [report(date_rptd="2020-01-01")] * 6))
+    for run_date in (NOVEMBER, DECEMBER, NOVEMBER):
+        extract.run_month(replies, workspace, run_date, database)
+    assert values(workspace.warehouse.read("incidents"), "Dr_No") == ["2", "2", "3"]
+    staged = database.read(ReportWindow(OCTOBER, DECEMBER), with_origin=True)
+    assert values(staged, "id", "extract_id") == [(7, 2), (8, 2), (9, 3), (10, 3)]
+    assert not workspace.staging.exists()
+
+
+def test_only_a_finished_output_is_published_and_a_failed_load_changes_nothing(spark, workspace):
+    staged = staged_frame(spark, [report("1", area_name="")])
+    transform.transform_window(staged, workspace, DECEMBER)
+    transform.transform_window(staged, workspace, NOVEMBER)
+    assert stops_at_write(lambda: transform.transform_window(staged, workspace, OCTOBER), 0)
+    transform.publish_run(workspace, DECEMBER)
+    with pytest.raises(FileNotFoundError, match="2023-10-01"):
+        transform.publish_run(workspace, OCTOBER)
+    assert stops_at_write(lambda: transform.publish_run(workspace, NOVEMBER), 0)
+    assert values(workspace.warehouse.read("incidents"), "Dr_No", "Area_Name") == [("1", None)]
+    assert transform.publish_run(workspace, NOVEMBER).rows.isEmpty()
+    assert workspace.run_csv().read().count() == 1
+
+
 def test_a_run_without_a_sound_extract_publishes_nothing(replies, workspace):
     sound = extract.publish_from_feed(replies, workspace, "2023-11-01T00:00:00+00:00")
     assert (sound.figures["rows_before"], sound.figures["rows_after"]) == (3, 2)
@@ -133,12 +180,33 @@ def export_lines(spark, tmp_path):
 
 
 def test_a_load_sets_broken_lines_aside_and_replaces_the_table(export_lines, workspace):
-    assert exports.load_exports(export_lines, workspace).figures == {"broken_lines": 1}
+    for _ in range(2):
+        figures = exports.load_exports(export_lines, workspace).figures
+        assert figures["broken_lines"] == 1
     ((file, line),) = values(workspace.rejects("broken_lines").read(), "file", "line_text")
     assert (Path(file).name, line) == ("export.csv", "3,cut off")
-    exports.load_exports(export_lines, workspace)
-    assert stops_at_write(lambda: exports.load_exports(export_lines.limit(1), workspace), 1)
+    assert stops_at_write(lambda: exports.load_exports(export_lines.limit(1), workspace), 0)
     assert values(workspace.warehouse.read("raw_reports"), "dr_no") == ["1", "1", "2"]
+    assert workspace.spark.read.parquet(figures["table"]).count() == 3
+
+
+@pytest.mark.parametrize(
+    "job, statement",
+    [
+        (exports.load_exports, sql.LOAD_CSV_TO_WAREHOUSE),
+        (exports.clean_exports, sql.CSV_CLEAN_PUBLISH),
+        (exports.build_report_pack, sql.ANALYSIS_REPORT_PACK),
+    ],
+    ids=["load", "clean", "report_pack"],
+)
+def test_a_folder_of_exports_gives_what_its_archive_gives(
+    spark, job, statement, odd_data, workspace, tmp_path, as_on_a_cluster
+):
+    lines = values(read_table(spark, odd_data, "export_lines"), "file_id", "line_no", "line_text")
+    for file_id, group in itertools.groupby(lines, key=lambda line: line[0]):
+        (tmp_path / f"{file_id}.csv").write_text("".join(f"{text}\n" for _, _, text in group))
+    from_files = job(csv_files.read_data_lines(spark, f"{tmp_path}/*.csv"), workspace).rows
+    assert_same_table(from_files, run_sql(statement, odd_data))
 
 
 def test_cleaning_exports_reports_nulls_before_and_after(export_lines, workspace):
@@ -208,8 +276,26 @@ def assert_counted(rows):
     assert found == [(date(2020, 1, 1), 0, 1, 1), (NOVEMBER, 5, 4, 9)]
 
 
+def assert_versions(rows):
+    assert values(rows, "dr_no", "version_no", "vict_age", "changed_columns") == [
+        ("1", 1, 30, None),
+        ("1", 2, 40, "vict_age"),
+        ("1", 3, 30, "vict_age"),
+        ("2", 1, 30, None),
+        ("2", 2, None, "vict_age"),
+        ("3", 1, 30, None),
+        ("4", 1, 30, None),
+        ("4", 2, 3, "vict_age"),
+    ]
+
+
 each_merged_table = pytest.mark.parametrize(
-    "kind, check", [(merges.CurrentReports, assert_current), (merges.MonthlyCounts, assert_counted)]
+    "kind, check",
+    [
+        (merges.CurrentReports, assert_current),
+        (merges.MonthlyCounts, assert_counted),
+        (merges.VersionHistory, assert_versions),
+    ],
 )
 
 
@@ -229,7 +315,15 @@ def test_a_merge_that_stopped_can_be_run_again(spark, kind, check):
     assert write_no >= 2
 
 
+def test_late_releases_find_their_place_in_the_history(spark, workspace, odd_data):
+    history = merges.VersionHistory(workspace)
+    history.start_from(staged_reports(spark, odd_data))
+    for part in range(3):
+        history.merge(weekly_updates(spark, odd_data).where(f"update_id % 3 = {part}"))
+    assert_same_table(history.read(), run_sql(sql.REPORT_VERSION_HISTORY, odd_data))
+
+
 def test_rows_without_a_report_number_are_set_aside(spark, workspace):
-    merged(merges.CurrentReports(workspace), spark, [2])
+    merged(merges.CurrentReports(workspace), spark, [2, 2])
     assert values(workspace.rejects("unnumbered_staged_reports").read(), "id") == [5]
     assert values(workspace.rejects("unnumbered_updates").read(), "update_id") == [4]

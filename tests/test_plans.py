@@ -5,13 +5,16 @@ import re
 import pytest
 
 from blotter.operators.cleaning import ANALYSIS, ETL, clean
-from blotter.operators.incidents import count_incidents, distinct_reports, unseen
+from blotter.operators.incidents import count_incidents, distinct_reports
+from blotter.plans.etl import merges
 from blotter.plans.forecasts import outlook
+from blotter.plans.quality.queries import report_number_conflicts
 from blotter.runs import ReportWindow
-from blotter.scratch import materialize
 from blotter.sources import feed
-from blotter.sources.tables import feed_replies, staged_reports
-from tests.plans import operators, plan
+from blotter.sources.tables import feed_replies, staged_reports, stream_files, weekly_updates
+from blotter.streaming import ingest, monitors
+from blotter.workspace import Workspace
+from tests.plans import executed_plans, operators, plan, scans
 
 
 @pytest.mark.parametrize("rules", [ETL, ANALYSIS])
@@ -29,11 +32,66 @@ def test_a_report_shuffles_fingerprints_instead_of_whole_rows(spark, small_data)
     assert "regexp_replace" not in plan(counts).rpartition("Exchange")[2]
 
 
-def test_a_small_batch_filters_the_stored_rows_before_they_are_shuffled(spark):
-    stored = spark.range(10**9).selectExpr("id % 1000 AS key")
-    steps = operators(unseen(materialize(spark.range(5).toDF("key")), stored, ["key"]))
-    last_join = max(place for place, name in enumerate(steps) if name == "BroadcastHashJoin")
-    assert "Range" in steps[last_join:] and "Exchange" not in steps[last_join:]
+@pytest.fixture
+def releases(spark, small_data, settings, as_on_a_cluster):
+    """A large release, and a small one that touches some of the same reports."""
+    settings({"spark.sql.maxMetadataStringLength": "9999", "spark.sql.shuffle.partitions": "13"})
+    updates = weekly_updates(spark, small_data)
+    return updates.where("update_id % 50 > 0"), updates.where("update_id % 50 < 2")
+
+
+def assert_never_shuffled(plans, folder):
+    """Every scan of a stored table meets the batch's keys before any shuffle or sort."""
+    found = [above for text in plans for scan, above in scans(text) if re.search(folder, scan)]
+    assert found
+    for above in found:
+        assert not {"Exchange", "Sort"} & set(above[: above.index("ShuffledHashJoin")])
+
+
+@pytest.mark.parametrize(
+    "kind, folder",
+    [
+        (merges.CurrentReports, "current_reports/"),
+        (merges.VersionHistory, "version_history/"),
+        (merges.MonthlyCounts, "ledger/commit=00000001"),
+    ],
+)
+def test_a_merge_shuffles_no_stored_table(
+    spark, kind, folder, small_data, workspace, releases, monkeypatch
+):
+    # On so few rows, file headers alone would make every merge large enough to be folded in.
+    monkeypatch.setattr(merges.KeyedTable, "_FOLD_AT", 100)
+    table = kind(workspace)
+    table.start_from(staged_reports(spark, small_data))
+    table.merge(releases[0])
+    with executed_plans() as plans:
+        table.merge(releases[1])
+    assert_never_shuffled(plans, folder)
+    assert "Exchange" not in operators(table.read())
+
+
+@pytest.mark.parametrize(
+    "job, folder", [(ingest.ingest_reports, "fingerprints/"), (monitors.follow_cases, "case_status/")]
+)
+def test_a_later_batch_reads_no_staged_row_and_shuffles_no_history(
+    spark, job, folder, small_data, releases, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merges.KeyedTable, "_FOLD_AT", 100)
+    workspace = Workspace.fresh(spark, archive=staged_reports(spark, small_data))
+    for release in releases:
+        release.write.parquet(str(tmp_path), mode="append")
+        with executed_plans() as plans:
+            job(stream_files(spark, str(tmp_path), "weekly_updates"), workspace)
+    assert_never_shuffled(plans, folder)
+    for scan, _ in scans("".join(plans)):
+        assert "staged_reports" not in scan
+        assert "loads/commit=00000001" not in scan or scan.endswith("struct<id:bigint>")
+
+
+def test_only_rows_in_conflict_reach_the_wide_aggregate(spark, small_data, as_on_a_cluster):
+    found = scans(plan(report_number_conflicts(spark, small_data)))
+    (above,) = [steps for scan, steps in found if "date_occ" in scan]
+    assert above.index("SortMergeJoin") < above.index("HashAggregate")
 
 
 def test_a_page_is_parsed_once(spark, small_data):

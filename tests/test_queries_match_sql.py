@@ -4,7 +4,7 @@ import pytest
 
 from blotter.catalog import QUERIES
 from tests.comparison import STATEMENTS, assert_same_table, run_sql
-from tests.plans import operators
+from tests.plans import executed_plans
 
 UNSCALABLE = {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
@@ -12,10 +12,11 @@ each_exact_query = pytest.mark.parametrize("name", STATEMENTS)
 
 
 def run_query(spark, name, data_dir):
-    """The query's result. Its plan may neither pair all rows nor call Python row by row."""
-    rows = QUERIES[name](spark, data_dir)
-    assert UNSCALABLE.isdisjoint(operators(rows))
-    return rows.toArrow()
+    """The query's result. No step of it may pair all rows or call Python row by row."""
+    with executed_plans() as plans:
+        result = QUERIES[name](spark, data_dir).toArrow()
+    assert not [step for step in UNSCALABLE if step in "".join(plans)]
+    return result
 
 
 def check(spark, name, data_dir):

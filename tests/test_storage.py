@@ -7,14 +7,16 @@ from unittest.mock import Mock, patch
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter import scratch
 from blotter.runs import ReportWindow
 from blotter.schema import DATE, LONG, STAGING_SCHEMA, fields
 from blotter.sources import csv_files
-from blotter.sources.database import DatabaseStaging
-from blotter.sources.folders import AppendedTable, KeyedTable, ReplacedTable, RunOutputs
+from blotter.sources.buckets import BUCKETS_SETTING, BucketedTable, KeyedTable
+from blotter.sources.database import DatabaseStaging, embedded_url
+from blotter.sources.folders import AppendedTable, ReplacedTable, RunOutputs
 from blotter.sources.tables import export_data_lines, read_table, staged_reports
 from blotter.sources.warehouse import ConnectorWarehouse
 from tests.comparison import assert_same_table, values
@@ -95,6 +97,19 @@ def test_small_merges_leave_the_base_alone_until_they_add_up(spark, tmp_path):
     assert [Path(folder).parent.name for folder in table.superseded()] == ["base"] + ["changes"] * 3
 
 
+def test_a_table_keeps_its_buckets_and_needs_no_catalog_entry(spark, tmp_path):
+    def table():
+        return BucketedTable(spark, str(tmp_path / "o'dd name"), fields(id=LONG), ["id"])
+
+    spark.conf.set(BUCKETS_SETTING, "3")
+    table().append(spark.range(50))
+    spark.conf.unset(BUCKETS_SETTING)
+    spark.sql(f"DROP TABLE {table()._registered()}")
+    table().append(spark.range(50, 90))
+    found = table().read().join(table().probes(spark.range(40, 200)), "id", "left_semi")
+    assert (table().bucket_count(), values(found, "id")) == (3, list(range(40, 90)))
+
+
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(strategies.lists(strategies.text('a ,"\\\n\r\t\0#é\ufeff') | strategies.none(), min_size=60))
 def test_any_text_survives_a_csv_output(spark, tmp_path_factory, texts):
@@ -121,6 +136,22 @@ def test_export_files_read_like_their_archived_lines(spark, odd_data, tmp_path):
     assert_same_table(from_files.select("line_text"), archived.select("line_text"))
 
 
+def test_a_header_is_a_files_first_line_in_any_case(spark, tmp_path, as_on_a_cluster):
+    header, *lines = csv_lines([report(str(number)) for number in range(900)])
+    lines[600] = header.upper()
+    (tmp_path / "a.csv").write_text("\n".join([header.upper(), *lines]), encoding="utf-8-sig")
+    assert values(csv_files.read_data_lines(spark, str(tmp_path)), "line_text") == sorted(lines)
+
+
+@pytest.mark.parametrize("flaw", ["reordered", "second"])
+def test_a_file_that_does_not_begin_with_the_header_is_refused(spark, tmp_path, flaw):
+    header, line = csv_lines([report()])
+    lines = {"reordered": [header.replace("lat,lon", "lon,lat"), line], "second": [line, header]}
+    (tmp_path / "b.csv").write_text("\n".join(lines[flaw]))
+    with pytest.raises(ValueError, match="first line of .*b.csv"):
+        csv_files.read_data_lines(spark, str(tmp_path))
+
+
 def test_inferred_types_lose_the_zeros_that_text_keeps(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(csv_lines([report()])))
     assert csv_files.read_as_text(spark, str(tmp_path)).first()[:2] == ("0", "0000000001")
@@ -168,7 +199,7 @@ def test_a_window_of_staging_reads_only_its_months(spark, workspace):
 
 def test_the_database_filters_the_window_and_a_repeated_insert_shows_once(spark, small_data):
     staged, window = staged_reports(spark, small_data), ReportWindow.of_run("2023-03-31")
-    database = DatabaseStaging.embedded(spark)
+    database = DatabaseStaging(spark, embedded_url(spark))
     database.append(staged)
     database.create()
     database.append(staged.select(staged.columns[::-1]).where("id % 2 = 0"))
@@ -177,17 +208,32 @@ def test_the_database_filters_the_window_and_a_repeated_insert_shows_once(spark,
     assert "*GreaterThanOrEqual(date_rptd,2023-02-28)" in plan
 
 
+def test_tasks_that_insert_twice_double_no_stored_row(spark):
+    database, save = DatabaseStaging(spark, embedded_url(spark)), DataFrameWriter.save
+    attempts = iter([2, 1])
+
+    def save_again_once(writer, **options):
+        for _ in range(next(attempts) if options.get("mode") == "append" else 1):
+            save(writer, **options)
+
+    with patch.object(DataFrameWriter, "save", save_again_once):
+        database.append(staged_frame(spark, [report()] * 3))
+    assert values(database.read(ReportWindow.of_run("2023-12-01")), "id") == [1, 2, 3]
+    with pytest.raises(ValueError, match="too long"):
+        database.append(staged_frame(spark, [report("x" * 11)]))
+
+
 def test_the_embedded_database_needs_a_shared_folder_on_disk(spark, tmp_path):
     with patch.object(scratch, "shared_folder", return_value=tmp_path.as_uri()):
-        DatabaseStaging.embedded(spark).create()
+        DatabaseStaging(spark, embedded_url(spark)).create()
     assert any(path.is_dir() for path in tmp_path.iterdir())
     with patch.object(scratch, "shared_folder", return_value="hdfs://cluster/shared"):
         with pytest.raises(ValueError, match="JDBC URL"):
-            DatabaseStaging.embedded(spark)
+            embedded_url(spark)
 
 
 def test_a_connector_warehouse_keeps_its_table_when_the_rows_fail(spark):
-    url = DatabaseStaging.embedded(spark).url
+    url = embedded_url(spark)
     warehouse = ConnectorWarehouse(spark, "jdbc", {"url": url, "dbtable": "published_{table}"})
     warehouse.replace("numbers", spark.range(5))
     warehouse.replace("numbers", spark.range(2))
