@@ -31,7 +31,7 @@ from blotter.llm.arrays import offsets_of, run_starts
 from blotter.llm.documents import document_id
 from blotter.llm.texts import MEGABYTE, binary_column, flatten, in_slices
 from blotter.llm.tokens import ID, Encoder, id_count
-from blotter.scratch import materialize, tidied_up
+from blotter.scratch import materialize, shuffles_freed, tidied_up
 
 _MAGIC = b"TOKVBYT1"
 _HEADER = "<8sqqq"
@@ -53,7 +53,7 @@ def write_corpus(docs: DataFrame, encoder: Encoder, folder: str, ids_per_file: i
     spark = docs.sparkSession
     order = ["doc_id", F.xxhash64("text")]
     in_order = docs.select(document_id(), "text").repartitionByRange(*order)
-    with tidied_up(spark):
+    with tidied_up(spark), shuffles_freed(spark):
         # Stored before anything is counted, so that a retried task cannot move a document.
         stored = materialize(
             in_order.sortWithinPartitions(*order)

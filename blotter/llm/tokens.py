@@ -7,18 +7,19 @@ span, and asks the tokenizer about each distinct piece only once.
 """
 
 import itertools
+import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from blotter.llm.arrays import offsets_of, ranges
-from blotter.llm.documents import document_id
 from blotter.llm.texts import MEGABYTE, binary_column, flatten, in_slices
 
 ID = np.dtype("<u4")
@@ -28,7 +29,13 @@ _SEPARATOR = chr(0xFDD0)
 _PIECES_PER_CALL = 500
 # First bytes in UTF-8 of the control characters and of every kind of white space.
 _MAYBE_BLANK = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's 12.5%, isn't it?\n\nYes.\nOf  the\tbest, in the U.S., e.g. café  x ...a, ,b.\n"
+# The pattern with which vocabularies that mark word ends split their input.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LOCAL_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -52,28 +59,22 @@ class Encoder:
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> "Encoder":
-        """Load a vocabulary, without its truncation and padding.
-
-        Texts are cut only for a tokenizer that is seen to treat pieces as it treats the whole.
-        """
+        """Load a vocabulary, without its truncation and padding."""
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        probe = " a ".join([_PROBE, *added, _PROBE])
-        pieces, _ = _cut(pa.array([probe]), piecewise=True)
-        by_piece = [i for piece in pieces.to_pylist() for i in _ids(tokenizer, piece)]
-        piecewise = by_piece == _ids(tokenizer, probe.encode())
-        id_limit = max(tokenizer.get_vocab_size(), end_id + 1)
-        return cls(tokenizer.to_str(), end_id, id_limit, piecewise)
+        definition, id_limit = tokenizer.to_str(), max(tokenizer.get_vocab_size(), end_id + 1)
+        return cls(definition, end_id, id_limit, _splits_at_every_cut(json.loads(definition)))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Replace the column ``text`` by ``ids``."""
         tokenizer = Tokenizer.from_str(self.definition)
+        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        opens_word = ~np.isin(np.arange(256), [*_MAYBE_BLANK, *added]) if self.piecewise else None
         tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
         for batch in in_slices(batches, 32 * MEGABYTE):
             parts = list(in_slices([batch]))
-            pieces, firsts = zip(*(_cut(part["text"], self.piecewise) for part in parts))
+            pieces, firsts = zip(*(_cut(part["text"], opens_word) for part in parts))
             numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
             ids, bounds = self._encode_each(tokenizer, numbered.dictionary)
             numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(p) for p in pieces]))
@@ -102,13 +103,24 @@ class Encoder:
         return ids[ids != mark], np.concatenate([[0], ends - np.arange(len(ends))])
 
 
-def tokenize(docs: DataFrame, encoder: Encoder) -> DataFrame:
-    """Each row's ``doc_id`` and the ``ids`` of its whole text, followed by the end id.
+def _splits_at_every_cut(definition: dict) -> bool:
+    """Whether a tokenizer is of a kind known to split wherever `_cut` does.
 
-    A null or empty text has the end id alone. The rows keep their partitions and their order.
+    Any other tokenizer is given whole texts.
     """
-    texts = docs.select(document_id(), "text")
-    return texts.mapInArrow(lambda batches: encoder.encode(batches), "doc_id long, ids binary")
+    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
+    first = splitter.get("pretokenizers", [splitter])[0]
+    if first.get("type") == "ByteLevel":
+        known = first["use_regex"] and not first["add_prefix_space"] and not normalizer
+    else:
+        steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
+        keeps_words = {"pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+        known = first == {"type": "Split", **keeps_words}
+        known = known and all(step in _LOCAL_NORMALIZERS for step in steps)
+    return known and not any(
+        re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"]
+        for token in definition["added_tokens"]
+    )
 
 
 def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
@@ -116,19 +128,20 @@ def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
     return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
 
 
-def _cut(texts: pa.Array, piecewise: bool) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, opens_word: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
     """The pieces of the texts, and the piece with which each text begins.
 
     A piece begins at the last space or line feed before a word, and at a full stop or comma that
-    follows a letter.
+    follows a letter. ``opens_word`` marks the bytes that surely begin a word, and not more white
+    space or a special token. Without it, each text is one piece.
     """
     data, offsets = flatten(texts)
     begins = np.zeros(len(data) + 1, bool)
-    if piecewise:
-        left, right = data[:-1], data[1:]
-        begins[1:-1] = ((right == ord(".")) | (right == ord(","))) & (left - ord("a") < 26)
-        blanks = np.flatnonzero((left == ord(" ")) | (left == ord("\n")))
-        begins[blanks[~np.isin(right[blanks], list(_MAYBE_BLANK), kind="table")]] = True
     begins[offsets] = True
+    if opens_word is not None:
+        left, right, in_one_text = data[:-1], data[1:], ~begins[1:-1]
+        blanks = np.flatnonzero(((left == ord(" ")) | (left == ord("\n"))) & in_one_text)
+        begins[blanks[opens_word[right[blanks]]]] = True
+        begins[1:-1] |= ((right == ord(".")) | (right == ord(","))) & (left - ord("a") < 26)
     bounds = np.flatnonzero(begins)
     return binary_column(data, bounds), np.searchsorted(bounds, offsets)
