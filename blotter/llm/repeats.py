@@ -7,10 +7,10 @@ strings inside it. Neighbouring windows with the same destination travel as one
 1. Anchors are counted. A window whose anchor occurs once cannot repeat, so its bytes stay put.
 2. Every other anchor takes one of the places where it occurs as its *home*. The anchors of a shared
    passage agree on the place, so the passage travels in one piece.
-3. A home with too many different segments, such as a common line in many contexts, is split: first
-   by anchor, then by longer anchors, at last by the whole window. No shard outgrows a task.
-4. Each shard gets a suffix array. Windows repeat if their suffixes share a window's length.
-5. The repeated windows are mapped back to the documents and merged into spans.
+3. Each shard gets a suffix array. Windows repeat if their suffixes share a window's length.
+4. A home too large for one shard, such as a passage in a third of all documents, is salted over
+   several. Each of those passes on one occurrence of each of its windows, and these meet in a
+   further pass with longer anchors. At last the anchor is the whole window.
 """
 
 import math
@@ -22,15 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import GOLDEN_RATIO, ranges, run_starts, window_minima
+from blotter.llm.arrays import GOLDEN_RATIO, offsets_of, ranges, run_starts, window_minima
 from blotter.llm.documents import KEY_TYPE, document_key, whole_text
 from blotter.llm.expressions import gaps, merged, span
 from blotter.llm.suffix_array import permuted_common_prefixes, suffix_array
-from blotter.llm.texts import MEGABYTE, flatten, in_slices
-from blotter.scratch import checkpoint, materialize, tidied_up
+from blotter.llm.texts import MEGABYTE, binary_column, flatten, in_slices
+from blotter.scratch import checkpoint, materialize, shuffles_freed, tidied_up
 
 _HASHED_AT_ONCE = 2**15
 _HOME_BYTES = 2**14
+_NARROWING = 17
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = MEGABYTE) -> DataFrame:
@@ -44,11 +45,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = MEGABY
     and each gets its row, as does a null id. An empty table gives no rows.
     """
     texts = docs.select(document_key(), whole_text().cast("binary").alias("bytes"))
-    with tidied_up(docs.sparkSession):
+    with tidied_up(docs.sparkSession), shuffles_freed(docs.sparkSession):
         spans = checkpoint(_repeated_spans(texts, length, shard_bytes))
     marked = texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     pieces = F.transform(
-        gaps(F.col("spans"), F.length("bytes")), lambda gap: _bytes_in(gap).cast("string")
+        gaps(F.col("spans"), F.length("bytes")),
+        lambda gap: _bytes_between(gap["start"], gap["end"]).cast("string"),
     )
     return marked.select(
         "key.doc_id",
@@ -58,70 +60,55 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = MEGABY
     )
 
 
-def repeated_windows(segments: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The segment, start and end of each run of windows that occur twice among ``segments``."""
-    text, offsets = flatten(segments)
+def classify_windows(text: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The starts of the segments' windows that occur twice, and of the first of each kind."""
     order = suffix_array(text)
     new_prefix = (permuted_common_prefixes(text, order) < length)[order]
     # A suffix that leaves its segment within a window's length does not count as an occurrence.
     is_window = np.zeros(len(text), bool)
     is_window[ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))] = True
     counted = is_window[order]
-    prefix = np.cumsum(new_prefix)[counted]
-    starts = np.sort(order[counted][np.bincount(prefix)[prefix] > 1])
-
-    segment = np.searchsorted(offsets, starts, side="right") - 1
-    first = run_starts(starts - np.arange(len(starts)), segment)
-    start = starts[first] - offsets[segment[first]]
-    return segment[first], start, start + np.diff(first, append=len(starts)) - 1 + length
+    starts, kinds = order[counted], np.cumsum(new_prefix)[counted]
+    repeated = starts[np.bincount(kinds)[kinds] > 1]
+    return np.sort(repeated), np.sort(np.minimum.reduceat(starts, run_starts(kinds)))
 
 
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The merged ``spans`` of each ``key`` that has any."""
-    wide, anchor = math.ceil(0.7 * length), F.col("anchor")
-    place = F.min(F.xxhash64("key", F.floor(F.col("start") / _HOME_BYTES)))
     texts = texts.where(F.length("bytes") >= length).withColumn("at", F.lit(0))
-    levels = []
-    for reach, home in ((wide, place), (wide, anchor), (math.isqrt(wide), anchor), (1, anchor)):
-        segments = materialize(_candidate_segments(texts, length, reach, home))
-        # Two copies prove a repeat as well as a million do.
-        copies = F.least(F.count("*"), F.lit(2)).alias("copies")
-        distinct = materialize(segments.groupBy("home", "digest", "bytes").agg(copies))
-        homes = distinct.groupBy("home").agg(F.sum(F.length("bytes") * F.col("copies")).alias("size"))
-        total, largest = homes.agg(F.sum("size"), F.max("size")).fillna(1).first()
-        finished = reach == 1 or largest <= shard_bytes
-        if not finished:
-            crowded = materialize(homes.where(F.col("size") > shard_bytes).select("home"))
-            distinct = distinct.join(crowded, "home", "left_anti")
-            texts = segments.join(crowded, "home", "left_semi").select("key", "at", "bytes")
-        # Stored, so that the join with it is one whose hot keys Spark can split.
-        found = materialize(_search_shards(distinct, math.ceil(total / shard_bytes), length))
-        levels.append(segments.join(found, ["home", "digest"]))
-        if finished:
-            break
-    in_document = span(F.col("at") + F.col("start"), F.col("at") + F.col("end"))
-    every = reduce(DataFrame.unionByName, levels)
-    return every.groupBy("key").agg(merged(F.collect_set(in_document)).alias("spans"))
-
-
-def _candidate_segments(texts: DataFrame, length: int, reach: int, home: Column) -> DataFrame:
-    """The segments whose anchors occur twice or more, with their ``home`` and ``digest``.
+    passes, reach = [], math.ceil(0.7 * length)
+    while not passes or not texts.isEmpty():
+        segments = materialize(_candidate_segments(texts, length, reach))
+        # A shard must hold several windows, or passing on one of each would not shrink anything.
+        shards = _deal(segments, max(shard_bytes, 8 * length))
+        passes.append(materialize(_search_shards(shards, length)))
+        texts = passes[-1].where(F.col("bytes").isNotNull()).select("key", "at", "bytes")
+        reach = math.ceil(reach / _NARROWING)
+    repeated = reduce(DataFrame.union, passes).where(F.col("bytes").isNull())
+    spans = F.collect_set(span(F.col("at"), F.col("end")))
+    return repeated.groupBy("key").agg(merged(spans).alias("spans"))
+
+
+def _candidate_segments(texts: DataFrame, length: int, reach: int) -> DataFrame:
+    """The segments whose anchors occur twice or more, with their ``home`` and a ``serial`` number.
 
     ``texts`` and the result both have the ``bytes`` that lie ``at`` an offset in document ``key``.
+    Spans count windows here, not bytes, so that no window ends up in two segments.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, column="bytes"):
-            text, runs = _cut_segments(batch["bytes"], length, reach)
+            text, runs = _anchor_runs(batch["bytes"], length, reach)
             origin = {name: batch[name].take(text) for name in ("key", "at")}
             yield pa.record_batch({**origin, **runs})
 
     schema = f"key {KEY_TYPE}, at int, start int, end int, anchor long, occurrences int"
     anchored = materialize(texts.mapInArrow(cut, schema))
-    anchors = anchored.groupBy("anchor").agg(F.sum("occurrences").alias("n"), home.alias("home"))
-    repeated = materialize(anchors.where(F.col("n") > 1).drop("n"))
+    place = F.xxhash64("key", F.floor((F.col("at") + F.col("start")) / _HOME_BYTES))
+    home = F.min(place if reach > 1 else "anchor").alias("home")
+    anchors = anchored.groupBy("anchor").agg(F.sum("occurrences").alias("n"), home)
     wanted = (
-        anchored.join(repeated, "anchor")
+        anchored.join(materialize(anchors.where(F.col("n") > 1).drop("n")), "anchor")
         .groupBy("key", "at", "home")
         .agg(merged(F.collect_set(F.struct("start", "end"))).alias("spans"))
         .select("key", "at", "home", F.inline("spans"))
@@ -133,14 +120,28 @@ def _candidate_segments(texts: DataFrame, length: int, reach: int, home: Column)
         lambda part: F.struct(
             (F.col("at") + part["start"]).alias("at"),
             part["home"].alias("home"),
-            _bytes_in(part).alias("bytes"),
+            _bytes_between(part["start"], part["end"] + length - 1).alias("bytes"),
         ),
     )
     segments = texts.join(wanted, ["key", "at"]).select("key", F.inline(cut_out))
-    return segments.withColumn("digest", F.unhex(F.sha2("bytes", 256)))
+    return segments.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _deal(segments: DataFrame, shard_bytes: int) -> DataFrame:
+    """Give each segment a ``shard``. A ``salted`` shard holds a part of one large home."""
+    homes = materialize(segments.groupBy("home").agg(F.sum(F.length("bytes")).alias("size")))
+    count = math.ceil((homes.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
+    salts = F.ceil(F.col("size") / shard_bytes)
+    large = homes.where(salts > 1).select("home", salts.alias("salts"))
+    salted = F.col("salts").isNotNull()
+    own_shard = F.xxhash64("home", F.pmod(F.xxhash64("serial"), "salts"))
+    shard = F.when(salted, own_shard).otherwise(F.pmod(F.xxhash64("home"), F.lit(count)))
+    return segments.join(large, "home", "left").select(
+        "key", "at", "bytes", shard.alias("shard"), salted.alias("salted")
+    )
 
 
-def _cut_segments(texts: pa.Array, length: int, reach: int) -> tuple[np.ndarray, dict]:
+def _anchor_runs(texts: pa.Array, length: int, reach: int) -> tuple[np.ndarray, dict]:
     """The text and the columns of each run of windows with the same anchor.
 
     Each window picks its anchor among ``reach`` strings. A periodic text has the same anchor at
@@ -163,9 +164,9 @@ def _cut_segments(texts: pa.Array, length: int, reach: int) -> tuple[np.ndarray,
     # Between two cuts, all windows pick the same place and lie in the same text, or in none.
     cuts = np.union1d(starts, edges[(edges >= 0) & (edges <= len(data) - length + 1)])
     anchors = anchors[np.searchsorted(starts, cuts[:-1], side="right") - 1]
-    starts, ends = cuts[:-1], cuts[1:] - 1 + length
+    starts, ends = cuts[:-1], cuts[1:]
     text = np.searchsorted(offsets, starts, side="right") - 1
-    inside = ends <= offsets[text + 1]
+    inside = ends - 1 + length <= offsets[text + 1]
     text, starts, ends, anchors = text[inside], starts[inside], ends[inside], anchors[inside]
 
     origin = offsets[text]
@@ -192,20 +193,30 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _search_shards(distinct: DataFrame, shards: int, length: int) -> DataFrame:
+def _search_shards(shards: DataFrame, length: int) -> DataFrame:
+    """Runs of windows from ``at`` to ``end``: repeated ones, or with ``bytes`` those passed on."""
+
     def search(shard: pa.Table) -> pa.Table:
-        second_copies = np.flatnonzero(shard["copies"].to_numpy() > 1)
-        rows = np.concatenate([np.arange(len(shard)), second_copies])
-        row, start, end = repeated_windows(shard["bytes"].take(rows).combine_chunks(), length)
-        first_copy = row < len(shard)
-        found = shard.select(["home", "digest"]).take(row[first_copy])
-        for name, values in {"start": start, "end": end}.items():
-            found = found.append_column(name, pa.array(values[first_copy], pa.int32()))
-        return found
+        text, offsets = flatten(shard["bytes"].combine_chunks())
+
+        def runs(starts: np.ndarray, with_bytes: bool) -> pa.Table:
+            segments = np.searchsorted(offsets, starts, side="right") - 1
+            first = run_starts(starts - np.arange(len(starts)), segments)
+            segment, sizes = segments[first], np.diff(first, append=len(starts)) - 1 + length
+            at = shard["at"].to_numpy()[segment] + starts[first] - offsets[segment]
+            content = pa.nulls(len(first), pa.binary())
+            if with_bytes:
+                content = binary_column(text[ranges(starts[first], sizes)], offsets_of(sizes))
+            bounds = {"at": at.astype(np.int32), "end": (at + sizes).astype(np.int32)}
+            return pa.table({"key": shard["key"].take(segment), **bounds, "bytes": content})
+
+        repeated, firsts = classify_windows(text, offsets, length)
+        passed_on = firsts if shard["salted"][0].as_py() else firsts[:0]
+        return pa.concat_tables([runs(repeated, False), runs(passed_on, True)])
 
-    dealt = distinct.withColumn("shard", F.pmod(F.xxhash64("home"), F.lit(shards))).groupBy("shard")
-    return dealt.applyInArrow(search, "home long, digest binary, start int, end int")
+    schema = f"key {KEY_TYPE}, at int, end int, bytes binary"
+    return shards.groupBy("shard", "salted").applyInArrow(search, schema)
 
 
-def _bytes_in(part: Column) -> Column:
-    return F.substring("bytes", part["start"] + 1, part["end"] - part["start"])
+def _bytes_between(start: Column, end: Column) -> Column:
+    return F.substring("bytes", start + 1, end - start)

@@ -1,7 +1,7 @@
 """The suffix array of one shard by induced sorting (Nong, Zhang and Chan, 2009), and its prefixes.
 
-A suffix is *smaller* if it sorts before the one that starts a symbol later, and else *larger*. It is
-*leftmost smaller* if it is smaller and follows a larger one. Once those are in order, two scans
+A suffix is *smaller* if it sorts before the one that starts a symbol later, and else *larger*. It
+is *leftmost smaller* if it is smaller and follows a larger one. Once those are in order, two scans
 induce the order of all others.
 """
 
