@@ -35,7 +35,7 @@ _REFINEMENT_PRIOR = 20.0
 
 
 def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The event of every byte of every text and of its end, and the offset of each text's events."""
+    """The event of every byte of every text and of its end, and where each text's events begin."""
     data, offsets = flatten(enclose(texts, _START, _END))
     size = len(data) - 7
     in_word = data > ord(" ")
@@ -45,9 +45,8 @@ def events_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         reaching &= in_word[7 - lag : -lag]
         unseen -= reaching.view(np.uint8) << 3
     events = eight_bytes(data)[:size].view(">u8").astype(np.uint64) << unseen >> unseen
-    return np.delete(events, ranges(offsets[1:-1] - 7, np.full(len(texts) - 1, 7))), (
-        offsets - 7 * np.arange(len(offsets))
-    )
+    of_start_marks = ranges(offsets[1:-1] - 7, np.full(len(texts) - 1, 7))
+    return np.delete(events, of_start_marks), offsets - 7 * np.arange(len(offsets))
 
 
 def count_bits(events: np.ndarray, weights: np.ndarray, order: int, table_bits: int) -> np.ndarray:

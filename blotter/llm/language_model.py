@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -22,17 +23,19 @@ from blotter.llm.context_mixing import ORDERS, Mixer, compact, count_bits, event
 from blotter.llm.documents import document_id
 from blotter.llm.texts import MEGABYTE, in_slices
 from blotter.llm.unigrams import LOOKED_UP, Vocabulary
-from blotter.scratch import materialize, tidied_up
+from blotter.scratch import materialize, shuffles_freed, tidied_up
 
 _PARTS_PER_TABLE = 16
-_MEMO_BITS = 22
+_MEMO_BITS = 21
+# Bytes of text that are turned into events at a time; each event takes several 8-byte numbers.
+_EVENT_SLICE = MEGABYTE // 4
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The predictors' tables, the mixer, and the word counts of the baseline."""
 
-    tables: np.ndarray
+    tables: Broadcast
     mixer: Mixer
     vocabulary: Vocabulary
 
@@ -42,12 +45,13 @@ def train(docs: DataFrame, table_bits: int = 21, events_per_shard: int = 2**20)
 
     Each of the five tables has ``2 ** table_bits`` slots of four bytes, whatever the corpus.
     """
-    with tidied_up(docs.sparkSession):
+    with tidied_up(docs.sparkSession), shuffles_freed(docs.sparkSession):
         tallies = docs.select("text").mapInArrow(_tally_events, "event long, count long")
         events = materialize(tallies.groupBy("event").agg(F.sum("count").alias("count")))
         count = max(1, math.ceil(events.count() / events_per_shard))
-        shards = events.withColumn("shard", F.pmod(F.xxhash64("event"), F.lit(count))).groupBy("shard")
-        tables = _count_tables(shards, table_bits)
+        shard = F.pmod(F.xxhash64("event"), F.lit(count))
+        shards = events.withColumn("shard", shard).groupBy("shard")
+        tables = docs.sparkSession.sparkContext.broadcast(_count_tables(shards, table_bits))
         mixer = _learn_mixer(shards, tables)
     return LanguageModel(tables, mixer, Vocabulary.count(docs))
 
@@ -63,11 +67,13 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     tables, mixer, common = model.tables, model.mixer, model.vocabulary.common
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _Coder(tables, mixer)
-        for batch in in_slices(batches, 4 * MEGABYTE):
-            bits, sizes = np.hstack([coder.measure(part["text"]) for part in in_slices([batch])])
+        coder = _Coder(tables.value, mixer)
+        for batch in in_slices(batches, 2 * MEGABYTE):
+            parts = in_slices([batch], _EVENT_SLICE)
+            bits, sizes = np.hstack([coder.measure(part["text"]) for part in parts])
             found = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
-            yield pa.record_batch({"doc_id": batch["doc_id"], **found, **common.look_up(batch["text"])})
+            found |= common.look_up(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], **found})
 
     schema = f"doc_id long, score double, bits_per_byte double, {LOOKED_UP}"
     return model.vocabulary.complete(docs.select(document_id(), "text").mapInArrow(scored, schema))
@@ -98,8 +104,9 @@ class _Coder:
 def _tally_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, 32 * MEGABYTE):
         events, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for part in in_slices([batch], 4 * MEGABYTE):
-            every = np.concatenate([events_of(few["text"])[0] for few in in_slices([part], 2**18)])
+        for part in in_slices([batch], 2 * MEGABYTE):
+            slices = in_slices([part], _EVENT_SLICE)
+            every = np.concatenate([events_of(few["text"])[0] for few in slices])
             seen, times = np.unique(every, return_counts=True)
             at = np.searchsorted(events, seen)
             known = at != np.searchsorted(events, seen, side="right")
@@ -113,14 +120,12 @@ def _tally_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _count_tables(shards: GroupedData, table_bits: int) -> np.ndarray:
     """Sum the shards' tables, in parts of a fixed size."""
 
-    def count(shard: pa.Table) -> pa.Table:
-        events, counts = _unpacked(shard)
-        parts = [
-            part.astype(np.float32).tobytes()
-            for order in ORDERS
-            for part in np.split(count_bits(events, counts, order, table_bits), _PARTS_PER_TABLE)
-        ]
-        return pa.table({"part": np.arange(len(parts)), "counts": parts})
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        events, counts = _unpacked(pa.Table.from_batches(batches))
+        tables = (count_bits(events, counts, order, table_bits) for order in ORDERS)
+        parts = (part for table in tables for part in np.split(table, _PARTS_PER_TABLE))
+        for number, part in enumerate(parts):
+            yield pa.record_batch({"part": [number], "counts": [part.astype(np.float32).tobytes()]})
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part.as_buffer() for batch in batches for part in batch["counts"])
@@ -135,11 +140,11 @@ def _count_tables(shards: GroupedData, table_bits: int) -> np.ndarray:
     return tables
 
 
-def _learn_mixer(shards: GroupedData, tables: np.ndarray) -> Mixer:
+def _learn_mixer(shards: GroupedData, tables: Broadcast) -> Mixer:
     """The mean of the mixers that the shards learn."""
 
     def learn(shard: pa.Table) -> pa.Table:
-        mixer = Mixer.learn(tables, *_unpacked(shard))
+        mixer = Mixer.learn(tables.value, *_unpacked(shard))
         values = np.append(mixer.weights, mixer.corrections).astype(float)
         return pa.table({"parameter": np.arange(len(values)), "value": values})
 

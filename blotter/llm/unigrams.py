@@ -60,7 +60,7 @@ class Vocabulary:
         tallies = docs.select("text").mapInArrow(_tally_words, "word binary, count long")
         counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
         ends = F.sum(F.when(F.length("word") == 0, F.col("count")))
-        tokens, distinct, texts = (n or 0 for n in counts.agg(F.sum("count"), F.count("*"), ends).first())
+        tokens, distinct, texts = counts.agg(F.sum("count"), F.count("*"), ends).fillna(0).first()
         frequent = counts.where(F.col("count") >= tokens / max_common)
         table = frequent.where(F.length("word").between(1, _LONGEST_COMMON_WORD)).toArrow()
         words = table["word"].combine_chunks().cast(pa.binary())
@@ -89,7 +89,7 @@ class Vocabulary:
 
 def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of each batch. The empty word stands for the end of a text."""
-    for batch in in_slices(batches, 32 * MEGABYTE):
+    for batch in in_slices(batches, 16 * MEGABYTE):
         words = [Words.of(part["text"]).strings() for part in in_slices([batch])]
         tally = pa.chunked_array([*words, pa.repeat(b"", len(batch))]).value_counts()
         yield pa.record_batch(tally.flatten(), ["word", "count"])
