@@ -18,5 +18,7 @@ def dates_in(rows: DataFrame, day: Column | str) -> list[date | None]:
 
 def is_among(column: str, days: Sequence[date | None]) -> Column:
     """A filter on literal dates, in which ``None`` selects the rows without a date."""
-    listed = F.col(column).isin([day for day in days if day])
+    # One expression, because handing the JVM a thousand literals one by one takes a second.
+    literals = ", ".join(f"DATE '{day}'" for day in days if day)
+    listed = F.expr(f"`{column}` IN ({literals})") if literals else F.lit(False)
     return listed | F.col(column).isNull() if None in days else listed

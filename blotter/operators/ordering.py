@@ -77,7 +77,8 @@ def with_previous(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFra
         .agg(F.max_by(row, F.struct(*order)).alias("_last"))
         .select("_slice", F.lag("_last").over(Window.orderBy("_slice")).alias("_before_slice"))
     )
-    before = F.coalesce(F.lag(row).over(Window.partitionBy("_slice", key).orderBy(order)), "_before_slice")
+    in_slice = Window.partitionBy("_slice", key).orderBy(order)
+    before = F.coalesce(F.lag(row).over(in_slice), "_before_slice")
     return sliced.join(F.broadcast(one_row_per_slice), "_slice").select(
         *rows.columns, F.when(before[key] == F.col(key), before).alias("previous")
     )

@@ -72,7 +72,7 @@ def extract_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
-    """The rows that the feed's sound extracts store in the database at ``url``, or an embedded one."""
+    """What the feed's sound extracts store in the database at ``url``, or in an embedded one."""
     database = DatabaseStaging(spark, url or embedded_url(spark))
     replies = feed_replies(spark, data_dir)
     return extract.stage_extracts(replies, Workspace.fresh(spark), database).rows

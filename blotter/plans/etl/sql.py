@@ -1,7 +1,14 @@
 """What the batch jobs deliver, stated in DuckDB SQL for the tests to compare with."""
 
 from blotter.operators.sql import ANALYSIS_CLEANED, ETL_CLEANED, INCIDENTS, MONTH, SOURCE, filled
-from blotter.schema import CLEANED_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA, STAGING_SCHEMA, TEXT, TEXT_WIDTHS
+from blotter.schema import (
+    CLEANED_SCHEMA,
+    SOURCE_COLUMNS,
+    SOURCE_SCHEMA,
+    STAGING_SCHEMA,
+    TEXT,
+    TEXT_WIDTHS,
+)
 from blotter.sources.sql import EXPORTS, FEED
 
 CLEAN_INCIDENTS_ETL = f"WITH {INCIDENTS} SELECT {ETL_CLEANED} FROM incident"
@@ -13,7 +20,7 @@ TRANSFORM_WINDOW_TO_CSV = f"""
 """
 
 _EMPTY_AS_NULL = ", ".join(
-    f"nullif({field.name}, '') AS {field.name}" for field in CLEANED_SCHEMA if field.dataType == TEXT
+    f"nullif({f.name}, '') AS {f.name}" for f in CLEANED_SCHEMA if f.dataType == TEXT
 )
 
 PUBLISH_RUN_CSV = f"""
@@ -132,7 +139,8 @@ QUALIFY row_number() OVER (
 """
 
 _CHANGED = ", ".join(
-    f"if({name} IS DISTINCT FROM lag({name}) OVER report, '{name}', NULL)" for name in SOURCE_COLUMNS
+    f"if({name} IS DISTINCT FROM lag({name}) OVER report, '{name}', NULL)"
+    for name in SOURCE_COLUMNS
 )
 
 REPORT_VERSION_HISTORY = f"""

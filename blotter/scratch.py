@@ -4,15 +4,15 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.filesystem import FileSystem
+from blotter.session import overridden
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
@@ -52,18 +52,12 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager:
     """Inside the block, Spark frees an action's shuffle files as soon as the action has ended.
 
-    Otherwise they stay until a garbage collection. It suits a chain of steps that store their results.
+    Otherwise they stay until a garbage collection. This suits steps that store their results.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 @contextmanager

@@ -74,9 +74,12 @@ class BucketedTable(AppendedTable):
         """
         (day,) = self._sort_by
         stored = self.read().where(is_among(day, dates_in(rows, day))).select(self.key)
-        return rows.join(stored.join(self.probes(rows), self.key, "left_semi"), self.key, "left_anti")
+        known = stored.join(self.probes(rows), self.key, "left_semi")
+        return rows.join(known, self.key, "left_anti")
 
     def _save(self, rows: DataFrame, path: str) -> None:
+        # Taking the folder first keeps the files of a crashed write out of the next commit.
+        self._files.make_folder(path)
         laid_out = rows.select(self.schema.names).repartition(self.bucket_count(), *self.key)
         laid_out.withColumn("commit", F.lit(_partition(path))).write.insertInto(self._registered())
 
@@ -155,7 +158,8 @@ class UpdateLog:
     _SALTS = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = BucketedTable(spark, path, joined(schema, fields(salt=INT)), ["dr_no", "salt"])
+        salted = joined(schema, fields(salt=INT))
+        self._table = BucketedTable(spark, path, salted, ["dr_no", "salt"])
 
     def add(self, updates: DataFrame) -> None:
         """Store those of some distinct updates that the log lacks. They are read several times."""

@@ -155,4 +155,5 @@ class StagingTable:
 
     @staticmethod
     def _laid_out(rows: DataFrame) -> DataFrame:
-        return conform(rows, STAGING_WITH_ORIGIN).withColumn("report_month", month_start("date_rptd"))
+        conformed = conform(rows, STAGING_WITH_ORIGIN)
+        return conformed.withColumn("report_month", month_start("date_rptd"))

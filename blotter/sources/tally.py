@@ -17,8 +17,8 @@ class Tally:
     """A table of ``measures`` per ``groups``, backed by a ledger of the items it has counted.
 
     An entry of the ledger has an item's ``identity``, its groups and measures, and a ``day`` that
-    all copies of the item share. The ledger is bucketed by identity and sorted by day, so a batch is
-    checked against the days it touches, and no copy ever arrives too late to be recognised.
+    all copies of the item share. The ledger is bucketed by identity and sorted by day, so a batch
+    is checked against the days it touches, and no copy ever arrives too late to be recognised.
     """
 
     def __init__(

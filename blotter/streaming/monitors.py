@@ -95,7 +95,9 @@ def follow_cases(updates: DataFrame, workspace: Workspace, every: str | None = N
         arrived = materialize(batch.distinct())
         log.add(arrived)
         summaries = _summarise(arrived)
-        cases.merge(_with_past(summaries, cases.read(keys=arrived), log) if cases.exists() else summaries)
+        if cases.exists():
+            summaries = _with_past(summaries, cases.read(keys=arrived), log)
+        cases.merge(summaries)
 
     run_batches(events, workspace, "follow_cases", handle, every)
     return cases.read().select(
@@ -118,7 +120,8 @@ def _with_past(of_batch: DataFrame, stored: DataFrame, log: UpdateLog) -> DataFr
     pasts = stored.select("dr_no", F.struct("*").alias("past"))
     paired = materialize(of_batch.join(pasts, "dr_no", "left"))
     in_order = past.isNull() | (past["last"] < F.col("first"))
-    changes_so_far = past["changes"] + (past["last"]["status"] != F.col("first.status")).cast("long")
+    opens_with_change = past["last"]["status"] != F.col("first.status")
+    changes_so_far = past["changes"] + opens_with_change.cast("long")
     extended = paired.where(in_order).select(
         "dr_no",
         (F.col("events") + F.coalesce(past["events"], F.lit(0))).alias("events"),

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.filesystem import FileSystem
 from blotter.operators.columns import display_name
@@ -94,12 +95,14 @@ class Workspace:
         return AppendedTable(self.spark, self.path(f"rejects/{kind}"))
 
     def set_aside(self, kind: str, rows: DataFrame) -> DataFrame:
-        """Add those rows to the rejects of their kind that are not there yet; return all, stored."""
+        """Add to the rejects of a kind the rows that are not there yet. Returns all, stored."""
         table = AppendedTable(self.spark, self.rejects(kind).path, rows.schema)
         if not table.commits():
             return table.read([table.append(rows)])
         rows = materialize(rows)
-        unknown = materialize(rows.exceptAll(table.read()))
+        digest = F.xxhash64(*rows.columns).alias("_digest")
+        alike = table.read().select("*", digest).join(rows.select(digest), "_digest", "left_semi")
+        unknown = materialize(rows.exceptAll(alike.select(rows.columns)))
         if not unknown.isEmpty():
             table.append(unknown)
         return rows
@@ -107,9 +110,10 @@ class Workspace:
     def superseded(self) -> list[str]:
         """The folders of replaced tables and outputs, for the storage's retention policy."""
         files = FileSystem(self.spark, self.root)
-        markers = files.glob(self.path("{warehouse,tables,csv}/*/commit=*-replace"))
-        tables = [ReplacedTable(self.spark, path) for path in {m.rpartition("/")[0] for m in markers}]
-        return [path for t in (*tables, self.run_csv(), self.history()) for path in t.superseded()]
+        commits = files.glob(self.path("{warehouse,tables,csv}/*/commit=*-replace"))
+        paths = {commit.rpartition("/")[0] for commit in commits}
+        tables = [self.run_csv(), self.history(), *(ReplacedTable(self.spark, p) for p in paths)]
+        return [folder for table in tables for folder in table.superseded()]
 
     def finish(self, job: str, rows: DataFrame, **figures: Any) -> JobResult:
         """Log a job's figures, keep them as ``figures/<job>/<time>.json``, and hand them back."""

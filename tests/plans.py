@@ -45,5 +45,6 @@ def executed_plans() -> Iterator[list[str]]:
     with ExitStack() as patches:
         for name in ("collect", "count", "checkpoint", "toArrow"):
             patches.enter_context(patch.object(DataFrame, name, noting(getattr(DataFrame, name))))
-        patches.enter_context(patch.object(DataFrame, "write", property(noting(DataFrame.write.fget))))
+        noted_write = property(noting(DataFrame.write.fget))
+        patches.enter_context(patch.object(DataFrame, "write", noted_write))
         yield seen

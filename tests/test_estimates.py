@@ -134,7 +134,8 @@ def test_the_model_learns_a_planted_pattern_and_scores_odd_rows(spark, workspace
 
     scored = score_late_reports(staged, workspace, "2023-01-01")
     assert scored.figures["converged"]
-    assert not score_late_reports(staged, workspace, "2023-01-01", max_passes=1).figures["converged"]
+    cut_short = score_late_reports(staged, workspace, "2023-01-01", max_passes=1)
+    assert not cut_short.figures["converged"]
     found = values(scored.rows, "first_id", "is_late", "late_probability")
     expected = [(1, False, 0.9), (2, True, 0.1), (3, True, 0.5), (4, False, 0.5)]
     np.testing.assert_allclose(found, expected, atol=0.05)

@@ -135,7 +135,7 @@ def test_the_order_search_finds_a_season_and_forecasts_with_it(spark):
 
 
 def test_the_city_forecast_is_published_and_scored(spark, any_data, workspace):
-    result = outlook.forecast_city_rate(staged_reports(spark, any_data), workspace, ceiling=None)
+    result = outlook.forecast_city_rate(staged_reports(spark, any_data), workspace)
     rows = table(result.rows)
     counts = table(QUERIES["city_seasonal_decompose"](spark, any_data)).incidents[:-1]
 
@@ -154,6 +154,12 @@ def test_the_city_forecast_is_published_and_scored(spark, any_data, workspace):
     assert scores["model_in_sample"] == pytest.approx(mape)
 
 
+def test_the_city_model_does_not_diverge_when_left_unbounded(spark, medium_data, workspace):
+    staged = staged_reports(spark, medium_data)
+    rows = table(outlook.forecast_city_rate(staged, workspace, ceiling=None).rows)
+    assert rows.prediction[1:].between(0, 2 * rows.crime_rate.max()).all()
+
+
 def test_only_the_citys_future_months_are_bounded(spark, workspace):
     days = [add_months(date(2020, 1, 1), month) for month in range(31) for _ in range(31 - month)]
     falling = staged_frame(spark, [report(str(n), date_occ=day) for n, day in enumerate(days)])

@@ -71,7 +71,8 @@ def test_a_merge_shuffles_no_stored_table(
 
 
 @pytest.mark.parametrize(
-    "job, folder", [(ingest.ingest_reports, "fingerprints/"), (monitors.follow_cases, "case_status/")]
+    "job, folder",
+    [(ingest.ingest_reports, "fingerprints/"), (monitors.follow_cases, "case_status/")],
 )
 def test_a_later_batch_reads_no_staged_row_and_shuffles_no_history(
     spark, job, folder, small_data, releases, tmp_path, monkeypatch
