@@ -1,10 +1,10 @@
 """Identifying, selecting and sampling documents."""
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id: long, digest: long>"
+
 _LOTS_PER_DOUBLING = 64
 
 
@@ -23,10 +23,7 @@ def document_key() -> Column:
 
     Rows with the same id and text share a key. Its type is `KEY_TYPE`.
     """
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("digest")).alias("key")
-
-
-KEY_TYPE = "struct<doc_id: long, digest: long>"
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast(KEY_TYPE).alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -34,19 +31,20 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
-def bounded_sample(docs: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
-    """Random whole documents: at most ``max_rows``, with at most ``max_bytes`` of text in all.
+def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int | None = None) -> DataFrame:
+    """Random whole rows: at most ``max_rows``, and if given at most ``max_bytes`` of text in all.
 
-    Documents fall into about 4,000 lots of geometrically growing size, by hash. The lots are
-    measured, and taken as long as they fit. So the bounds are certain, a small table is taken
-    whole, and the choice does not depend on how the table is partitioned.
+    Rows fall into about 4,000 lots of geometrically growing size, by a hash of their id and text.
+    The lots are measured, and taken as long as they fit. So the bounds are certain, a small table
+    is taken whole, and the choice does not depend on how the table is partitioned.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) + 1.0
+    text = F.lit("") if max_bytes is None else whole_text()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", text), 1) + 1.0
     lot = F.floor(F.log2(draw) * _LOTS_PER_DOUBLING)
-    lots = docs.groupBy(lot).agg(F.count("*"), F.sum(F.octet_length(whole_text())))
-    chosen, taken = [], Counter()
-    for number, rows, size in sorted(lots.collect()):
-        if taken["rows"] + rows <= max_rows and taken["bytes"] + size <= max_bytes:
+    lots = rows.groupBy(lot).agg(F.count("*"), F.sum(F.octet_length(text)))
+    chosen, rows_left, bytes_left = [], max_rows, max_bytes or 0
+    for number, count, size in sorted(lots.collect()):
+        if count <= rows_left and size <= bytes_left:
             chosen.append(number)
-            taken.update(rows=rows, bytes=size)
-    return docs.where(lot.isin(chosen))
+            rows_left, bytes_left = rows_left - count, bytes_left - size
+    return rows.where(lot.isin(chosen))

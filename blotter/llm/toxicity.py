@@ -27,15 +27,18 @@ def train(
     ``max_bytes``. Copies of a text count once per class. Other labels, null ones too, and labels
     with a null or unknown ``doc_id`` are ignored. Without labels, every text scores 0.5.
     """
-    judged = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct()
+
+    def drawn(rows: DataFrame, *bounds: int) -> DataFrame:
+        clean, toxic = (bounded_sample(rows.where(F.col("toxic") == n), *bounds) for n in (0, 1))
+        return clean.union(toxic)
+
+    # The labels are drawn first. Their bound allows a broadcast, so no text is shuffled for them.
+    judged = drawn(labels.select("doc_id", "toxic").dropna(), max_rows).distinct()
     with tidied_up(docs.sparkSession):
         texts = docs.select("doc_id", whole_text().alias("text"))
-        examples = materialize(texts.join(judged, "doc_id"))
-        clean, toxic = (
-            bounded_sample(examples.where(F.col("toxic") == label), max_rows, max_bytes)
-            for label in (0, 1)
-        )
-        sample = clean.union(toxic).select("text", F.col("toxic").cast("int")).distinct().toArrow()
+        labelled = materialize(texts.join(F.broadcast(judged), "doc_id"))
+        examples = drawn(labelled, max_rows, max_bytes)
+        sample = examples.select("text", F.col("toxic").cast("int")).distinct().toArrow()
     sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
     parts = in_slices(sample.to_batches(), _SLICE_BYTES)
     batches = [Bags.of(part["text"], bucket_bits) for part in parts]
