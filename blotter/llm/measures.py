@@ -77,9 +77,9 @@ def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values that share their key with another. Sorting them must also sort their keys."""
 
     def beside_an_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda value, i: key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
-        )
+        def key_at(place: Column) -> Column:
+            return key(F.get(ordered, place))
+
+        return F.filter(ordered, lambda value, i: key(value).isin(key_at(i - 1), key_at(i + 1)))
 
     return bind(F.sort_array(values), beside_an_equal)

@@ -35,10 +35,12 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each whole text and cut its ids, end id included, into pieces.
 
-    Gives ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids``. A document first yields as
-    many pieces of the full ``capacity`` as it can. The rest is cut every ``max_rest`` ids: smaller
-    pieces leave less padding, but break more documents. A null or empty text is one piece, the end
-    id. Repeated rows and null ids are like any others, and an empty table gives no rows.
+    Gives ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens`` and ``ids``. A document
+    first yields as many pieces of the full ``capacity`` as it can. The rest is cut every
+    ``max_rest`` ids: smaller pieces leave less padding, but break more documents.
+
+    A null or empty text is one piece, the end id. Repeated rows and null ids are like any others,
+    and an empty table gives no rows.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,14 +63,17 @@ def cut_pieces(
             )
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return docs.select(document_id(), "text").mapInArrow(cut, schema)
+    pieces = docs.select(document_id(), "text").mapInArrow(cut, schema)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Only ``length`` is read, which must lie between 1 and ``capacity``. All other columns are
-    carried along, except that those two are replaced. Sequence ids are unique, not consecutive.
+    carried along, except that those two are replaced. Sequence ids are unique, not consecutive, and
+    which pieces share one depends on the order of the input.
     """
     carried = pieces.drop("sequence_id", "offset")
     row = F.struct("*").alias("row")
@@ -95,16 +100,6 @@ def pack(pieces: DataFrame, capacity: int = 2048, group_size: int = 4096) -> Dat
     return dealt.applyInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 
-def manifest(docs: DataFrame, encoder: Encoder, capacity: int = 2048) -> DataFrame:
-    """Cut and pack the documents, with a checksum in place of each piece's ids.
-
-    Only these narrow rows are shuffled. To build the sequences, `pack` the pieces with their ids.
-    """
-    pieces = cut_pieces(docs, encoder, capacity, max_rest=math.ceil(capacity / 4))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"), capacity)
-
-
 def assemble(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """The training rows: each ``sequence_id`` with its ``n_tokens`` and its padded ``ids``.
 

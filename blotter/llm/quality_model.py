@@ -72,7 +72,8 @@ class Features:
         repetitions = sum(sign.astype(np.uint64) << i for i, sign in enumerate(signs))
 
         buckets = mix(np.array([hashes, shapes, repetitions])) >> 64 - _FEATURE_BITS
-        cells, counts = np.unique(text << _FEATURE_BITS | buckets.view(np.int64), return_counts=True)
+        entries = text << _FEATURE_BITS | buckets.view(np.int64)
+        cells, counts = np.unique(entries, return_counts=True)
         text, bucket = np.divmod(cells, 1 << _FEATURE_BITS)
         return cls(text, bucket, np.sqrt(counts / words.counts[text]), len(texts))
 
@@ -112,7 +113,7 @@ def train(
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """Each row's ``doc_id``, the ``score`` of its whole text from 0 to 1, and whether it is ``kept``.
+    """Each row's ``doc_id``, its whole text's ``score`` from 0 to 1, and whether it is ``kept``.
 
     A score equal to the threshold is kept. A text without words, or a null one, scores 0. Repeated
     rows and null ids are like any others, and an empty table gives no rows.

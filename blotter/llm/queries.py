@@ -128,7 +128,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     encoder = Encoder.from_file(vocabulary_file("word_bpe_49k.json"), end_id=1)
-    return packing.manifest(documents(spark, data_dir), encoder)
+    return packing.pack(packing.cut_pieces(documents(spark, data_dir), encoder).drop("ids"))
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

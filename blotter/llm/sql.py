@@ -1,6 +1,8 @@
 """What two of the corpus queries return, stated in DuckDB SQL for the tests to compare with."""
 
-_LOWER_CASE = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWER_CASE = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAPS = f"""
@@ -43,7 +45,8 @@ WITH document AS (
 ),
 repeated_triple AS (
     FROM (SELECT doc_id, unnest(range(1, len(words) - 1)) AS place,
-                 unnest(list_transform(range(1, len(words) - 1), lambda i: words[i:i + 2])) AS triple
+                 unnest(list_transform(range(1, len(words) - 1),
+                                       lambda i: words[i:i + 2])) AS triple
           FROM document)
     QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1
 ),

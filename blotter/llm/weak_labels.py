@@ -59,7 +59,7 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """Fit to distinct rows of votes and their counts, until the likelihood stops rising.
 
-        At first each bad vote halves a text's chance to be good, which settles which class is which.
+        At first each bad vote halves a text's chance to be good; that settles which class is which.
         """
         cast = np.eye(3)[votes]
         good, best = 0.5 ** (votes == BAD).sum(axis=1), -np.inf

@@ -32,9 +32,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row in sequences of 2,048 tokens. A null text is its end id."""
+    """Place the pieces of every row, with their ids, in sequences of 2,048 tokens.
+
+    A null text is its end id. `packing.assemble` turns the result into padded training rows.
+    """
     encoder = Encoder.from_file(vocabulary_file("word_bpe_49k.json"), end_id=1)
-    return packing.manifest(docs, encoder)
+    return packing.pack(packing.cut_pieces(docs, encoder))
 
 
 STAGES = [
@@ -47,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents. Each result is written as Parquet and reread."""
+    """Apply the stages to a data folder's documents, storing each result as Parquet."""
     docs = tables.documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -50,8 +50,10 @@ def odd_rows() -> Rows:
         " \t\r\n\v\f",
         "One",
         "Two Words",
-        "ÉCOLE Straße İstanbul 東京 😀😀 no\xa0break em line\x85next \0 nul \x1f",
-        "Жилой дом,  стоит　тут\n\n\n é ́x <|endoftext|> it's ﷐ ﻿ 12,5.",
+        "ÉCOLE Straße İstanbul 東京 😀😀 no\xa0break\u2003em\u2028line"
+        "\x85next \0 nul \x1f",
+        "Жилой дом,  стоит\u3000тут\n\n\n e\u0301 \u0301x "
+        "<|endoftext|> it's \ufdd0 \ufeff 12,5.",
         "x" * 30_000,
         "again " * 3_000,
         prose(1, 30_000),

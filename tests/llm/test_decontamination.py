@@ -63,7 +63,8 @@ def test_no_shared_window_is_missed_among_ties_and_near_misses(spark, gram, as_o
 
     docs = [(n, text(rng.randrange(70))) for n in range(150)]
     items = [(n, text(rng.randrange(7, 25))) for n in range(12)] + [(100, "a " * 12)]
-    found = decontamination.find_overlaps(frame(spark, docs), frame(spark, items, "item_id"), 10, gram)
+    benchmark = frame(spark, items, "item_id")
+    found = decontamination.find_overlaps(frame(spark, docs), benchmark, 10, gram)
     hit = "flatten(transform(spans, s -> sequence(s.start, s.end - 1)))"
     expected = list(brute_force(docs, items))
     assert_same_rows(found.selectExpr("doc_id", "n_words", hit, "item_ids"), expected)

@@ -18,11 +18,13 @@ def test_running_totals_of_every_length(spark):
 def test_merged_spans_and_gaps_divide_a_range(spark):
     rng = random.Random(2)
     cases = [([tuple(sorted(rng.sample(range(13), 2))) for _ in range(n % 5)],) for n in range(200)]
-    rows, spans = spark.createDataFrame(cases, "spans array<struct<start: int, end: int>>"), F.col("spans")
+    rows = spark.createDataFrame(cases, "spans array<struct<start: int, end: int>>")
+    spans = F.col("spans")
     found = rows.select(spans, expressions.merged(spans), expressions.gaps(spans, F.lit(12)))
     for given, merged, gaps in found.collect():
         expected = {True: [], False: []}
-        for covered, run in itertools.groupby(range(12), lambda i: any(a <= i < b for a, b in given)):
+        inside = {place for start, end in given for place in range(start, end)}
+        for covered, run in itertools.groupby(range(12), inside.__contains__):
             places = list(run)
             expected[covered].append((places[0], places[-1] + 1))
         assert (merged, gaps) == (expected[True], expected[False])
