@@ -47,7 +47,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = MEGABY
     texts = docs.select(document_key(), whole_text().cast("binary").alias("bytes"))
     with tidied_up(docs.sparkSession), shuffles_freed(docs.sparkSession):
         spans = checkpoint(_repeated_spans(texts, length, shard_bytes))
-    marked = texts.join(spans, "key", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    # Spans grow with the corpus, and a checkpoint's size is only a guess: never broadcast them.
+    joined = texts.join(spans.hint("merge"), "key", "left")
+    marked = joined.withColumn("spans", F.coalesce("spans", F.array()))
     pieces = F.transform(
         gaps(F.col("spans"), F.length("bytes")),
         lambda gap: _bytes_between(gap["start"], gap["end"]).cast("string"),
