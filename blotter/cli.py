@@ -20,7 +20,6 @@ from blotter.scratch import tidied_up
 from blotter.session import build_session
 from blotter.sources import csv_files, paged, tables
 from blotter.sources.database import DatabaseStaging
-from blotter.sources.staging import StagingTable
 from blotter.sources.warehouse import ConnectorWarehouse
 from blotter.streaming import ingest, monitors
 from blotter.workspace import Workspace

@@ -15,7 +15,7 @@ from blotter.operators.components import connected_components, contract, label_t
 from blotter.scratch import checkpoint, materialize
 
 _BLOCK_CELLS = 4
-_TILE_CELLS = 32
+_CELLS_PER_TILE = 2**15
 _SALTS = 1024
 
 
@@ -27,12 +27,13 @@ def merge_touching_cells(
     ``cells`` has one row per ``scope`` and place on the ``axes``, with a unique long ``node``. It
     is read several times. ``linked`` may demand more of two touching cells, ``near`` and ``far``.
 
-    Cells are first merged within tiles of 32 cells a side, whose size the geometry bounds. Only
-    the edges between tiles are left to contract.
+    Cells are first merged within square or cubic tiles, whose size the geometry bounds. Only the
+    edges between tiles are left to contract.
     """
+    side = round(_CELLS_PER_TILE ** (1 / len(axes)))
 
     def tile(end: str) -> Column:
-        return F.xxhash64(*scope, *(cell_number(F.col(end)[axis], _TILE_CELLS) for axis in axes))
+        return F.xxhash64(*scope, *(cell_number(F.col(end)[axis], side) for axis in axes))
 
     pairs = _touching_pairs(cells, axes, scope)
     edges = materialize(

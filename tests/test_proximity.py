@@ -77,8 +77,8 @@ def test_nearby_points(spark, centre):
 
 
 def test_a_chain_through_many_tiles_is_one_component(spark):
-    chain = spark.range(-3000, 3000).selectExpr("id", "1 AS kind", "int(10 * id) AS x")
-    linked = link_nearby_points(chain, "id", "kind", {"x": 10})
+    chain = spark.range(-3000, 3000).selectExpr("id", "1 AS kind", "10 * id AS x", "-id AS y")
+    linked = link_nearby_points(chain, "id", "kind", {"x": 10, "y": 1})
     assert values(linked.groupBy("component").count(), "count") == [6000]
 
 
