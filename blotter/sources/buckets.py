@@ -162,19 +162,15 @@ class UpdateLog:
         self._table = BucketedTable(spark, path, salted, ["dr_no", "salt"])
 
     def add(self, updates: DataFrame) -> None:
-        """Store those of some distinct updates that the log lacks. They are read several times."""
-        salted = updates.withColumn("salt", F.pmod(F.hash("update_id"), F.lit(self._SALTS)))
-        known = self._matching(salted).select("update_id")
-        self._table.append(salted.join(known, "update_id", "left_anti"))
+        """Store updates, without reading the log. Repeated ones are dropped when they are read."""
+        salt = F.pmod(F.hash("update_id"), F.lit(self._SALTS))
+        self._table.append(updates.withColumn("salt", salt))
 
     def of_reports(self, reports: DataFrame) -> DataFrame:
-        """All stored updates of the report numbers in ``reports``."""
+        """The distinct stored updates of the report numbers in ``reports``."""
         salts = F.explode(F.sequence(F.lit(0), F.lit(self._SALTS - 1)))
-        return self._matching(reports.select("dr_no").distinct().withColumn("salt", salts))
-
-    def _matching(self, keys: DataFrame) -> DataFrame:
-        table = self._table
-        return table.read().join(table.probes(keys), table.key, "left_semi").drop("salt")
+        probes = self._table.probes(reports.select("dr_no").distinct().withColumn("salt", salts))
+        return self._table.read().join(probes, self._table.key, "left_semi").distinct().drop("salt")
 
 
 def _partition(commit_path: str) -> str:
