@@ -8,14 +8,16 @@ For scoring the model is frozen. So a text's score does not depend on the texts
 how the table is partitioned.
 """
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import GOLDEN_RATIO, sums
@@ -24,8 +26,10 @@ from blotter.llm.documents import document_id
 from blotter.llm.texts import MEGABYTE, in_slices
 from blotter.llm.unigrams import LOOKED_UP, Vocabulary
 from blotter.scratch import materialize, shuffles_freed, tidied_up
+from blotter.session import overridden
 
-_PARTS_PER_TABLE = 16
+_PARTS = 32
+_EVENTS_HELD = 2**21
 _MEMO_BITS = 21
 # Bytes of text that are turned into events at a time; each event takes several 8-byte numbers.
 _EVENT_SLICE = MEGABYTE // 4
@@ -45,15 +49,18 @@ def train(docs: DataFrame, table_bits: int = 21, events_per_shard: int = 2**20)
 
     Each of the five tables has ``2 ** table_bits`` slots of four bytes, whatever the corpus.
     """
-    with tidied_up(docs.sparkSession), shuffles_freed(docs.sparkSession):
+    spark = docs.sparkSession
+    with shuffles_freed(spark), _small_batches(spark):
+        vocabulary = Vocabulary.count(docs)
+    with shuffles_freed(spark), _small_batches(spark), tidied_up(spark):
         tallies = docs.select("text").mapInArrow(_tally_events, "event long, count long")
         events = materialize(tallies.groupBy("event").agg(F.sum("count").alias("count")))
         count = max(1, math.ceil(events.count() / events_per_shard))
         shard = F.pmod(F.xxhash64("event"), F.lit(count))
         shards = events.withColumn("shard", shard).groupBy("shard")
-        tables = docs.sparkSession.sparkContext.broadcast(_count_tables(shards, table_bits))
+        tables = spark.sparkContext.broadcast(_count_tables(shards, table_bits))
         mixer = _learn_mixer(shards, tables)
-    return LanguageModel(tables, mixer, Vocabulary.count(docs))
+    return LanguageModel(tables, mixer, vocabulary)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -76,7 +83,9 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], **found})
 
     schema = f"doc_id long, score double, bits_per_byte double, {LOOKED_UP}"
-    return model.vocabulary.complete(docs.select(document_id(), "text").mapInArrow(scored, schema))
+    looked_up = docs.select(document_id(), "text").mapInArrow(scored, schema)
+    with _small_batches(docs.sparkSession):
+        return model.vocabulary.complete(looked_up)
 
 
 class _Coder:
@@ -101,10 +110,17 @@ class _Coder:
         return np.array([sums(costs.astype(float), offsets), np.diff(offsets)])
 
 
+def _small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Tasks that hold the tables have no room for the usual 64 MB batches and their copies."""
+    return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * MEGABYTE))
+
+
 def _tally_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, 32 * MEGABYTE):
+    """Keep sorted counts of the events, and pass them on whenever they have grown large."""
+    parts = in_slices(batches, 2 * MEGABYTE)
+    for first in parts:
         events, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for part in in_slices([batch], 2 * MEGABYTE):
+        for part in itertools.chain([first], parts):
             slices = in_slices([part], _EVENT_SLICE)
             every = np.concatenate([events_of(few["text"])[0] for few in slices])
             seen, times = np.unique(every, return_counts=True)
@@ -113,31 +129,36 @@ def _tally_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             counts[at[known]] += times[known]
             events = np.insert(events, at[~known], seen[~known])
             counts = np.insert(counts, at[~known], times[~known])
+            if len(events) > _EVENTS_HELD:
+                break
         tally = pa.table({"event": events.view(np.int64), "count": counts})
-        yield from tally.to_batches(max_chunksize=2**18)
+        yield from tally.to_batches(max_chunksize=2**17)
 
 
 def _count_tables(shards: GroupedData, table_bits: int) -> np.ndarray:
-    """Sum the shards' tables, in parts of a fixed size."""
+    """Sum the shards' tables. A part is the same stretch of all tables, so parts weigh alike."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         events, counts = _unpacked(pa.Table.from_batches(batches))
-        tables = (count_bits(events, counts, order, table_bits) for order in ORDERS)
-        parts = (part for table in tables for part in np.split(table, _PARTS_PER_TABLE))
-        for number, part in enumerate(parts):
-            yield pa.record_batch({"part": [number], "counts": [part.astype(np.float32).tobytes()]})
+        for table, order in enumerate(ORDERS):
+            stretches = np.split(count_bits(events, counts, order, table_bits), _PARTS)
+            for part, stretch in enumerate(stretches):
+                content = stretch.astype(np.float32).tobytes()
+                yield pa.record_batch({"part": [part], "table": [table], "counts": [content]})
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part.as_buffer() for batch in batches for part in batch["counts"])
-        total = sum(np.frombuffer(part, np.float32).astype(float) for part in parts)
+        total = np.zeros((len(ORDERS), (2 << table_bits) // _PARTS))
+        for batch in batches:
+            for table, content in zip(batch["table"].to_pylist(), batch["counts"]):
+                total[table] += np.frombuffer(content.as_buffer(), np.float32)
         yield pa.record_batch({"part": key, "counts": [compact(total.reshape(-1, 2)).tobytes()]})
 
-    schema = "part long, counts binary"
-    summed = shards.applyInArrow(count, schema).groupBy("part").applyInArrow(add_up, schema)
-    tables = np.zeros((len(ORDERS), 1 << table_bits), "<u4")
+    stretches = shards.applyInArrow(count, "part long, table long, counts binary")
+    summed = stretches.groupBy("part").applyInArrow(add_up, "part long, counts binary")
+    tables = np.zeros((len(ORDERS), _PARTS, (1 << table_bits) // _PARTS), "<u4")
     for part, counts in summed.collect():
-        tables.reshape(len(ORDERS) * _PARTS_PER_TABLE, -1)[part] = np.frombuffer(counts, "<u4")
-    return tables
+        tables[:, part] = np.frombuffer(counts, "<u4").reshape(len(ORDERS), -1)
+    return tables.reshape(len(ORDERS), -1)
 
 
 def _learn_mixer(shards: GroupedData, tables: Broadcast) -> Mixer:

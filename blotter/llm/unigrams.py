@@ -1,5 +1,6 @@
 """The baseline that a language model is compared with: word counts, smoothed by adding one."""
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -11,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.arrays import offsets_of, sums
-from blotter.llm.texts import MEGABYTE, Words, in_slices
+from blotter.llm.texts import Words, in_slices
 from blotter.scratch import materialize
 
 LOOKED_UP = "n_tokens long, n_known long, log_counts double, other_words array<binary>"
 _LONGEST_COMMON_WORD = 24
+_SLICES_PER_TALLY = 16
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,8 @@ class Vocabulary:
 
 
 def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The counts of each batch. The empty word stands for the end of a text."""
-    for batch in in_slices(batches, 16 * MEGABYTE):
-        words = [Words.of(part["text"]).strings() for part in in_slices([batch])]
-        tally = pa.chunked_array([*words, pa.repeat(b"", len(batch))]).value_counts()
+    """The counts of each stretch of texts. The empty word stands for the end of a text."""
+    for parts in itertools.batched(in_slices(batches), _SLICES_PER_TALLY):
+        words = [Words.of(part["text"]).strings() for part in parts]
+        tally = pa.chunked_array([*words, pa.repeat(b"", sum(map(len, parts)))]).value_counts()
         yield pa.record_batch(tally.flatten(), ["word", "count"])
