@@ -6,36 +6,44 @@ Most words of a corpus come again and again. So a task cuts its texts at places
 span, and asks the tokenizer about each distinct piece only once.
 """
 
+import array
 import itertools
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from blotter.llm.arrays import offsets_of, ranges
 from blotter.llm.texts import MEGABYTE, binary_column, flatten, in_slices
 
 ID = np.dtype("<u4")
 
-# A noncharacter, which Unicode reserves for internal use. It separates pieces in one call.
-_SEPARATOR = chr(0xFDD0)
-_PIECES_PER_CALL = 500
-# First bytes in UTF-8 of the control characters and of every kind of white space.
-_MAYBE_BLANK = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-# The pattern with which vocabularies that mark word ends split their input.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# All bytes but those that can begin a control character, white space or a special token.
+_OPENS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
+# How vocabularies that mark the ends of words split their input.
+_WORD_SPLIT = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# Latin and Cyrillic letters that no normalisation changes but for their case.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
+# Byte-level vocabularies spell the bytes that do not print as the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" ")]
+_BYTE_SPELLING = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -48,14 +56,43 @@ def id_count(ids: Column | str) -> Column:
     return (F.octet_length(ids) / ID.itemsize).cast("long")
 
 
+@dataclass(frozen=True)
+class WordStyle:
+    """How a tokenizer that splits wherever `_cut` does prepares a plain word for its model."""
+
+    keeps_space: bool
+    lowers: bool
+
+    @classmethod
+    def of(cls, definition: dict) -> "WordStyle | None":
+        """The style of the two common kinds of byte-level tokenizer; ``None`` for any other."""
+        for token in definition["added_tokens"]:
+            is_bracketed = re.fullmatch(r"[<\[][^\s.,]+", token["content"])
+            if not is_bracketed or token["lstrip"] or token["rstrip"]:
+                return None
+        normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
+        normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
+        *splits, last = splitter.get("pretokenizers") or [splitter]
+        if last.get("type") != "ByteLevel" or last["add_prefix_space"]:
+            return None
+        if last["use_regex"]:
+            return None if splits or normalizers else cls(keeps_space=True, lowers=False)
+        if splits == [_WORD_SPLIT] and all(step in _LOCAL_NORMALIZERS for step in normalizers):
+            return cls(keeps_space=False, lowers={"type": "Lowercase"} in normalizers)
+        return None
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """A tokenizer that travels with the tasks, and the id that ends each document."""
+    """A tokenizer that travels with the tasks, and the id that ends each document.
+
+    A tokenizer without a known ``style`` is given whole texts.
+    """
 
     definition: str
     end_id: int
     id_limit: int
-    piecewise: bool
+    style: WordStyle | None
 
     @classmethod
     def from_file(cls, path: str, end_id: int) -> "Encoder":
@@ -64,21 +101,20 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         definition, id_limit = tokenizer.to_str(), max(tokenizer.get_vocab_size(), end_id + 1)
-        return cls(definition, end_id, id_limit, _splits_at_every_cut(json.loads(definition)))
+        return cls(definition, end_id, id_limit, WordStyle.of(json.loads(definition)))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace the column ``text`` by ``ids``."""
+        """Replace the column ``text`` by ``ids``: those of the whole text, and then the end id."""
         tokenizer = Tokenizer.from_str(self.definition)
-        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
-        opens_word = ~np.isin(np.arange(256), [*_MAYBE_BLANK, *added]) if self.piecewise else None
-        tokenizer.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        encode_piece = self._piece_encoder(tokenizer)
         for batch in in_slices(batches, 32 * MEGABYTE):
             parts = list(in_slices([batch]))
-            pieces, firsts = zip(*(_cut(part["text"], opens_word) for part in parts))
-            numbered = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-            ids, bounds = self._encode_each(tokenizer, numbered.dictionary)
-            numbers = np.split(numbered.indices.to_numpy(), np.cumsum([len(p) for p in pieces]))
-            for part, first, number in zip(parts, firsts, numbers):
+            pieces, firsts = zip(*(_cut(part["text"], bool(self.style)) for part in parts))
+            numbered = pa.chunked_array(pieces).dictionary_encode()
+            ids, bounds = _encode_distinct(numbered, encode_piece)
+            numbers = (chunk.indices.to_numpy() for chunk in numbered.chunks if len(chunk))
+            for part, first in zip(parts, firsts):
+                number = next(numbers) if first[-1] else first[:0]
                 starts = bounds[number]
                 lengths = bounds[number + 1] - starts
                 offsets = offsets_of(lengths)[first]
@@ -86,62 +122,48 @@ class Encoder:
                 column = binary_column(ended, offsets + np.arange(len(offsets)))
                 yield part.drop_columns("text").append_column("ids", column)
 
-    def _encode_each(self, tokenizer: Tokenizer, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pieces, and the offset of each piece's ids."""
-        separator, mark = _SEPARATOR.encode(), tokenizer.token_to_id(_SEPARATOR)
-        found, plain = [np.zeros(0, ID)], None
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            group = pieces.slice(start, _PIECES_PER_CALL).to_numpy(zero_copy_only=False)
-            ids = _ids(tokenizer, separator.join(group) + separator)
-            if ids.count(mark) != len(group):
-                # A text holds the separator itself.
-                plain = plain or Tokenizer.from_str(self.definition)
-                ids = list(itertools.chain(*([*_ids(plain, piece), mark] for piece in group)))
-            found.append(np.array(ids, ID))
-        ids = np.concatenate(found)
-        ends = np.flatnonzero(ids == mark)
-        return ids[ids != mark], np.concatenate([[0], ends - np.arange(len(ends))])
-
-
-def _splits_at_every_cut(definition: dict) -> bool:
-    """Whether a tokenizer is of a kind known to split wherever `_cut` does.
-
-    Any other tokenizer is given whole texts.
-    """
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    first = splitter.get("pretokenizers", [splitter])[0]
-    if first.get("type") == "ByteLevel":
-        known = first["use_regex"] and not first["add_prefix_space"] and not normalizer
-    else:
-        steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
-        keeps_words = {"pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-        known = first == {"type": "Split", **keeps_words}
-        known = known and all(step in _LOCAL_NORMALIZERS for step in steps)
-    return known and not any(
-        re.search(r"[\s.,]", token["content"]) or token["lstrip"] or token["rstrip"]
-        for token in definition["added_tokens"]
-    )
-
-
-def _ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
-    texts = [text.decode(errors="replace")]
-    return tokenizer.encode_batch_fast(texts, add_special_tokens=False)[0].ids
-
-
-def _cut(texts: pa.Array, opens_word: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
+    def _piece_encoder(self, tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+        """A plain word needs neither normalising nor splitting, which take most of the time."""
+        style, look_up = self.style, tokenizer.model.tokenize
+
+        def encode_piece(piece: str) -> list[int]:
+            if not (style and _PLAIN_WORD.fullmatch(piece)):
+                return tokenizer.encode(piece, add_special_tokens=False).ids
+            word = piece if style.keeps_space else piece.lstrip()
+            spelled = (word.lower() if style.lowers else word).encode().decode("latin-1")
+            return [token.id for token in look_up(spelled.translate(_BYTE_SPELLING))]
+
+        return encode_piece
+
+
+def _encode_distinct(
+    numbered: pa.ChunkedArray, encode_piece: Callable[[str], list[int]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all pieces in the chunks' shared dictionary, and the offset of each one's ids."""
+    ids, offsets = array.array("I"), array.array("q", [0])
+    if len(numbered):
+        data, bounds = flatten(numbered.chunks[-1].dictionary)
+        content = data.tobytes()
+        for start, end in itertools.pairwise(bounds.tolist()):
+            ids.fromlist(encode_piece(content[start:end].decode(errors="replace")))
+            offsets.append(len(ids))
+    return np.array(ids, ID), np.array(offsets)
+
+
+def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:
     """The pieces of the texts, and the piece with which each text begins.
 
-    A piece begins at the last space or line feed before a word, and at a full stop or comma that
-    follows a letter. ``opens_word`` marks the bytes that surely begin a word, and not more white
-    space or a special token. Without it, each text is one piece.
+    A word is cut off together with a space before it, but apart from a line feed before it, and
+    from a full stop or comma after it.
     """
     data, offsets = flatten(texts)
     begins = np.zeros(len(data) + 1, bool)
     begins[offsets] = True
-    if opens_word is not None:
+    if into_words:
         left, right, in_one_text = data[:-1], data[1:], ~begins[1:-1]
         blanks = np.flatnonzero(((left == ord(" ")) | (left == ord("\n"))) & in_one_text)
-        begins[blanks[opens_word[right[blanks]]]] = True
+        blanks = blanks[_OPENS_WORD[right[blanks]]]
+        begins[blanks] = begins[blanks[left[blanks] == ord("\n")] + 1] = True
         begins[1:-1] |= ((right == ord(".")) | (right == ord(","))) & (left - ord("a") < 26)
     bounds = np.flatnonzero(begins)
     return binary_column(data, bounds), np.searchsorted(bounds, offsets)

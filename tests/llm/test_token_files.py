@@ -19,7 +19,8 @@ BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
 def encoded(path, texts, end_id=0):
-    whole = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    texts = [text or "" for text in texts]
+    whole = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     return [np.array([*encoding.ids, end_id], ID).tobytes() for encoding in whole]
 
 
@@ -30,12 +31,19 @@ def check_encoder(path, texts):
 
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, "word_bpe_49k.json"])
 def test_pieces_give_the_ids_of_whole_texts(name):
-    parts = [*"  \n\n\t\r.,'sA1é́\xa0\x85 　\x1cΣЖ東😀<", "the", "<|endoftext|>"]
+    parts = [*"  \n\n\t\r.,'sA1é\u0301\xa0\x85\u2003\u3000\x1cΣЖ東😀<", "the", "<|endoftext|>"]
     drawn = np.random.default_rng(1).choice(parts, (4_000, 12))
-    assert Encoder.from_file(vocabulary_file(name), 0).piecewise
+    assert Encoder.from_file(vocabulary_file(name), 0).style
     check_encoder(vocabulary_file(name), [*map("".join, drawn), *(text for _, text in odd_rows())])
 
 
+@pytest.mark.parametrize("name", [BYTE_VOCABULARY, "word_bpe_49k.json"])
+def test_every_character_of_the_common_alphabets_keeps_its_ids(name):
+    characters = map(chr, range(0x500))
+    check_encoder(vocabulary_file(name), [f"{c} a{c} {c}b\n{c}{c}, z" for c in characters])
+    check_encoder(vocabulary_file(name), ["x " * 2**19, "", None])
+
+
 def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(tmp_path):
     vocabulary = {"q": 0, " ": 1, "q ": 2, "q q": 3}
     Tokenizer(models.BPE(vocabulary, [("q", " "), ("q ", "q")])).save(str(tmp_path / "own.json"))
@@ -43,7 +51,7 @@ def test_a_tokenizer_whose_tokens_span_words_gets_whole_texts(tmp_path):
 
 
 @settings(deadline=None, derandomize=True)
-@given(strategies.lists(strategies.integers(0, 32).flatmap(lambda n: strategies.integers(0, 2**n - 1))))
+@given(strategies.lists(strategies.one_of(strategies.integers(0, 256**n - 1) for n in range(5))))
 def test_any_numbers_survive_the_code(numbers):
     control, data = token_files.encode_ranks(np.array(numbers, ID))
     assert token_files.decode_ranks(control, data, len(numbers)).tolist() == numbers
