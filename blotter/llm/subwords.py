@@ -5,6 +5,7 @@ softmax turns that into class probabilities. A misspelt word that training never
 most of its n-grams, and so its vectors, with the right spelling.
 """
 
+import io
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -56,7 +57,7 @@ class Bags:
         return sums(by_word.take(self.words) * self.shares, self.text_offsets)
 
     def spread(self, by_text: np.ndarray, size: int) -> np.ndarray:
-        """The transpose of `average`: for each of ``size`` buckets, its part of the texts' values."""
+        """The transpose of `average`: each of ``size`` buckets' part of the texts' values."""
         parts = np.repeat(by_text, np.diff(self.text_offsets)) * self.shares
         by_word = np.bincount(self.words, parts, len(self.word_offsets) - 1)
         return np.bincount(self.buckets, np.repeat(by_word, np.diff(self.word_offsets)), size)
@@ -83,6 +84,17 @@ class SubwordModel:
     output: np.ndarray  # by dimension and class
     bias: np.ndarray
 
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "SubwordModel":
+        """The model that `to_bytes` wrote."""
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        """The model as a compressed NumPy archive. Most vectors are zero, so it is small."""
+        archive = io.BytesIO()
+        np.savez_compressed(archive, **vars(self))
+        return archive.getvalue()
+
     @property
     def bucket_bits(self) -> int:
         """The bits of the hash that picks a vector."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def train(
 ) -> SubwordModel:
     """Fit the subword model to the texts that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The fit takes a random sample of each class, of at most ``max_rows`` whole texts and
+    One task fits a random sample of each class, of at most ``max_rows`` whole texts and
     ``max_bytes``. Copies of a text count once per class. Other labels, null ones too, and labels
     with a null or unknown ``doc_id`` are ignored. Without labels, every text scores 0.5.
     """
@@ -32,17 +33,26 @@ def train(
         clean, toxic = (bounded_sample(rows.where(F.col("toxic") == n), *bounds) for n in (0, 1))
         return clean.union(toxic)
 
+    def fit_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bags, classes = [], []
+        for part in in_slices(batches, _SLICE_BYTES):
+            bags.append(Bags.of(part["text"], bucket_bits))
+            classes += part["toxic"].to_pylist()
+        model = fit(bags, np.array(classes, int), bucket_bits)
+        yield pa.record_batch({"model": [model.to_bytes()]})
+
     # The labels are drawn first. Their bound allows a broadcast, so no text is shuffled for them.
-    judged = drawn(labels.select("doc_id", "toxic").dropna(), max_rows).distinct()
+    chosen = drawn(labels.select("doc_id", "toxic").dropna(), max_rows).distinct()
     with tidied_up(docs.sparkSession):
         texts = docs.select("doc_id", whole_text().alias("text"))
-        labelled = materialize(texts.join(F.broadcast(judged), "doc_id"))
+        labelled = materialize(texts.join(F.broadcast(chosen), "doc_id"))
         examples = drawn(labelled, max_rows, max_bytes)
-        sample = examples.select("text", F.col("toxic").cast("int")).distinct().toArrow()
-    sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
-    parts = in_slices(sample.to_batches(), _SLICE_BYTES)
-    batches = [Bags.of(part["text"], bucket_bits) for part in parts]
-    return fit(batches, sample["toxic"].to_numpy(), bucket_bits)
+        sample = examples.select("text", F.col("toxic").cast("int")).distinct()
+        in_order = sample.repartition(1).sortWithinPartitions("text", "toxic")
+        fitted = in_order.mapInArrow(fit_sample, "model binary").first()
+    if fitted is None:
+        return fit([], np.zeros(0, int), bucket_bits)
+    return SubwordModel.from_bytes(fitted["model"])
 
 
 def score(docs: DataFrame, model: SubwordModel) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The quality and toxicity classifiers, judged on labels that they did not learn from."""
+"""The quality and toxicity classifiers, measured on labels that they did not learn from."""
 
 import random
 import zlib
@@ -38,7 +38,7 @@ def test_expectation_maximisation_recovers_the_accuracies_of_simulated_labellers
     assert ((model.posterior(votes) > 0.5) == truth.T).mean() > (majority == truth.T).mean() + 0.05
 
 
-def test_the_quality_model_agrees_with_judgements_that_it_never_saw(spark, medium_data):
+def test_the_quality_model_agrees_with_labels_that_it_never_saw(spark, medium_data):
     scored = queries.quality_scores(spark, medium_data)
     kept = rate(scored, tables.labels(spark, medium_data), "quality", "kept")
     assert kept[1] > 0.97 and kept[0] < 0.1
