@@ -1,7 +1,7 @@
-"""A quality classifier that needs no judged examples.
+"""A quality classifier that needs no hand-labelled examples.
 
 The label model of `blotter.llm.weak_labels` turns heuristic votes into the probability that a text
-is good. Those probabilities train a logistic regression on hashed features, which then also judges
+is good. Those probabilities train a logistic regression on hashed features, which then also scores
 the texts on which the heuristics abstain or disagree.
 """
 

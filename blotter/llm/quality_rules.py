@@ -36,10 +36,10 @@ RULES: Rules = {**BASE_RULES, **STYLE_RULES}
 _TIMER_RESOLUTION = 0.002
 
 
-def judge(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
+def apply_rules(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``kept``, and else the rule it was ``rejected_by``.
 
-    Rows are judged on their whole text alone, so repeated rows and null ids are like any others.
+    Only the whole text of a row counts, so repeated rows and null ids are like any others.
     The default rules reject null and empty texts as too short. An empty table gives no rows.
     """
     verdicts = docs.select(document_id(), _cascade(docs, rules).alias("rejected_by"))
@@ -47,7 +47,7 @@ def judge(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
 
 
 def drop_rejected(docs: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The rows that `judge` keeps, unchanged."""
+    """The rows that `apply_rules` keeps, unchanged."""
     return docs.where(_cascade(docs, rules).isNull())
 
 
@@ -68,7 +68,9 @@ def order_rules(
     """
     tests = {name: with_measures(F.col("text"), rejects) for name, rejects in rules.items()}
     with tidied_up(docs.sparkSession):
-        drawn = bounded_sample(docs, sample_rows, sample_bytes)
+        # Drawing by id first spares a pass over all texts.
+        by_id = materialize(bounded_sample(docs.select("doc_id", "text"), sample_rows))
+        drawn = bounded_sample(by_id, sample_rows, sample_bytes)
         sample = materialize(drawn.select(whole_text().alias("text")).repartition(1))
         rejecting = F.array_compact(F.array(*(F.when(tests[name], name) for name in tests)))
         outcomes = [(set(names), n) for names, n in sample.groupBy(rejecting).count().collect()]

@@ -84,7 +84,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = quality_rules.BASE_RULES
     cascade = {**base, **quality_rules.order_rules(docs, quality_rules.STYLE_RULES)}
 
-    def judged(measures: Measures) -> Column:
+    def assessed(measures: Measures) -> Column:
         def with_verdicts(counts: Column) -> Column:
             # These counts are reported for every document anyway, so the rules reuse them.
             known = dataclasses.replace(measures, **{name: counts[name] for name in shown})
@@ -95,7 +95,7 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = (getattr(measures, name).cast("long").alias(name) for name in shown)
         return bind(F.struct(*counts), with_verdicts)
 
-    return docs.select(document_id(), F.inline(F.array(with_measures(whole_text(), judged))))
+    return docs.select(document_id(), F.inline(F.array(with_measures(whole_text(), assessed))))
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,5 +14,5 @@ def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judgements of some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
+    """Annotations of some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
     return spark.read.parquet(f"{data_dir}/labels.parquet")

@@ -1,4 +1,4 @@
-"""Labels without judges: heuristics vote, and their agreement shows how far each can be trusted.
+"""Weak labels: heuristics vote, and their agreement shows how far each can be trusted.
 
 The label model is that of Dawid and Skene (1979): given a text's true class, each labeller votes
 on its own, with unknown chances. Expectation-maximisation finds those chances from how often each

@@ -57,8 +57,8 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         "repeated_lines": "\nhome\nnext\n".join(" ".join(words[n::8]) for n in range(8)),
         "stuttering": " ".join(f"{word} {word}" for word in words),
     }
-    judged = quality_rules.judge(frame(spark, list(enumerate(junk.values()))))
-    assert_same_rows(judged, [(n, name is None, name) for n, name in enumerate(junk)])
+    verdicts = quality_rules.apply_rules(frame(spark, list(enumerate(junk.values()))))
+    assert_same_rows(verdicts, [(n, name is None, name) for n, name in enumerate(junk)])
 
 
 def test_rules_are_ordered_by_what_they_still_reject_for_their_cost():
