@@ -42,9 +42,10 @@ def cut_pieces(
     A null or empty text is one piece, the end id. Repeated rows and null ids are like any others,
     and an empty table gives no rows.
     """
+    encode = encoder.for_tasks(docs.sparkSession)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in encoder.encode(batches):
+        for batch in encode(batches):
             data, offsets = flatten(batch["ids"])
             offsets = offsets // ID.itemsize
             full, rest = np.divmod(np.diff(offsets), capacity)

@@ -51,6 +51,7 @@ def write_corpus(docs: DataFrame, encoder: Encoder, folder: str, ids_per_file: i
     without documents. Equally frequent ids are ranked in ascending order.
     """
     spark = docs.sparkSession
+    encode = encoder.for_tasks(spark)
     order = ["doc_id", F.xxhash64("text")]
     in_order = docs.select(document_id(), "text").repartitionByRange(*order)
     with tidied_up(spark), shuffles_freed(spark):
@@ -58,7 +59,7 @@ def write_corpus(docs: DataFrame, encoder: Encoder, folder: str, ids_per_file: i
         stored = materialize(
             in_order.sortWithinPartitions(*order)
             .mapInArrow(
-                lambda batches: _with_places(encoder.encode(batches)),
+                lambda batches: _with_places(encode(batches)),
                 "doc_id long, ids binary, slice int, end long",
             ),
             compression="zstd",

@@ -7,7 +7,6 @@ span, and asks the tokenizer about each distinct piece only once.
 """
 
 import array
-import itertools
 import json
 import os
 import re
@@ -16,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -25,6 +24,8 @@ from blotter.llm.texts import MEGABYTE, binary_column, flatten, in_slices
 
 ID = np.dtype("<u4")
 
+# About 100 MB in a worker.
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 690_000, 24
 # All bytes but those that can begin a control character, white space or a special token.
 _OPENS_WORD = ~np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3, *b"<["])
 # How vocabularies that mark the ends of words split their input.
@@ -103,15 +104,26 @@ class Encoder:
         definition, id_limit = tokenizer.to_str(), max(tokenizer.get_vocab_size(), end_id + 1)
         return cls(definition, end_id, id_limit, WordStyle.of(json.loads(definition)))
 
-    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace the column ``text`` by ``ids``: those of the whole text, and then the end id."""
-        tokenizer = Tokenizer.from_str(self.definition)
-        encode_piece = self._piece_encoder(tokenizer)
+    def for_tasks(self, spark: SparkSession) -> Callable[[Iterable], Iterator[pa.RecordBatch]]:
+        """`encode`, with a memory that each worker keeps from one task to the next.
+
+        A worker holds its own copy of a broadcast value. Losing it costs only time.
+        """
+        memory = spark.sparkContext.broadcast({})
+        return lambda batches: self.encode(batches, memory.value)
+
+    def encode(self, batches: Iterable[pa.RecordBatch], memory: dict) -> Iterator[pa.RecordBatch]:
+        """Replace the column ``text`` by ``ids``: those of the whole text, and then the end id.
+
+        ``memory`` starts empty, and keeps the loaded tokenizer and the ids of known pieces.
+        """
+        if not memory:
+            memory.update(encoder=self._piece_encoder(), known={})
         for batch in in_slices(batches, 32 * MEGABYTE):
             parts = list(in_slices([batch]))
             pieces, firsts = zip(*(_cut(part["text"], bool(self.style)) for part in parts))
             numbered = pa.chunked_array(pieces).dictionary_encode()
-            ids, bounds = _encode_distinct(numbered, encode_piece)
+            ids, bounds = _encode_distinct(numbered, memory["encoder"], memory["known"])
             numbers = (chunk.indices.to_numpy() for chunk in numbered.chunks if len(chunk))
             for part, first in zip(parts, firsts):
                 number = next(numbers) if first[-1] else first[:0]
@@ -122,8 +134,9 @@ class Encoder:
                 column = binary_column(ended, offsets + np.arange(len(offsets)))
                 yield part.drop_columns("text").append_column("ids", column)
 
-    def _piece_encoder(self, tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    def _piece_encoder(self) -> Callable[[str], list[int]]:
         """A plain word needs neither normalising nor splitting, which take most of the time."""
+        tokenizer = Tokenizer.from_str(self.definition)
         style, look_up = self.style, tokenizer.model.tokenize
 
         def encode_piece(piece: str) -> list[int]:
@@ -137,17 +150,18 @@ class Encoder:
 
 
 def _encode_distinct(
-    numbered: pa.ChunkedArray, encode_piece: Callable[[str], list[int]]
+    numbered: pa.ChunkedArray, encode_piece: Callable[[str], list[int]], known: dict[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all pieces in the chunks' shared dictionary, and the offset of each one's ids."""
-    ids, offsets = array.array("I"), array.array("q", [0])
-    if len(numbered):
-        data, bounds = flatten(numbered.chunks[-1].dictionary)
-        content = data.tobytes()
-        for start, end in itertools.pairwise(bounds.tolist()):
-            ids.fromlist(encode_piece(content[start:end].decode(errors="replace")))
-            offsets.append(len(ids))
-    return np.array(ids, ID), np.array(offsets)
+    pieces = numbered.chunks[-1].dictionary.to_numpy(zero_copy_only=False) if len(numbered) else []
+    encoded = list(map(known.get, pieces))
+    for place in [place for place, ids in enumerate(encoded) if ids is None]:
+        piece = pieces[place]
+        encoded[place] = array.array("I", encode_piece(piece.decode(errors="replace"))).tobytes()
+        if len(known) < _REMEMBERED_PIECES and len(piece) <= _LONGEST_REMEMBERED:
+            known[piece] = encoded[place]
+    data, offsets = flatten(pa.array(encoded, pa.large_binary()))
+    return data.view(np.uint32).astype(ID), offsets // ID.itemsize
 
 
 def _cut(texts: pa.Array, into_words: bool) -> tuple[pa.Array, np.ndarray]:

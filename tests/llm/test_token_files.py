@@ -25,8 +25,10 @@ def encoded(path, texts, end_id=0):
 
 
 def check_encoder(path, texts):
-    batches = Encoder.from_file(path, 0).encode([pa.record_batch({"text": texts})])
-    assert [ids for batch in batches for ids in batch["ids"].to_pylist()] == encoded(path, texts)
+    encoder, memory, expected = Encoder.from_file(path, 0), {}, encoded(path, texts)
+    for _ in ("afresh", "from memory"):
+        batches = encoder.encode([pa.record_batch({"text": texts})], memory)
+        assert [ids for batch in batches for ids in batch["ids"].to_pylist()] == expected
 
 
 @pytest.mark.parametrize("name", [BYTE_VOCABULARY, "word_bpe_49k.json"])
