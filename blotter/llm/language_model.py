@@ -24,8 +24,8 @@ from blotter.llm.arrays import GOLDEN_RATIO, sums
 from blotter.llm.context_mixing import ORDERS, Mixer, compact, count_bits, events_of
 from blotter.llm.documents import document_id
 from blotter.llm.texts import MEGABYTE, in_slices
-from blotter.llm.unigrams import LOOKED_UP, Vocabulary
-from blotter.scratch import materialize, shuffles_freed, tidied_up
+from blotter.llm.unigrams import LOOKED_UP, Vocabulary, add_tallies
+from blotter.scratch import shuffles_freed, tidied_up
 from blotter.session import overridden
 
 _PARTS = 32
@@ -54,7 +54,7 @@ def train(docs: DataFrame, table_bits: int = 21, events_per_shard: int = 2**20)
         vocabulary = Vocabulary.count(docs)
     with shuffles_freed(spark), _small_batches(spark), tidied_up(spark):
         tallies = docs.select("text").mapInArrow(_tally_events, "event long, count long")
-        events = materialize(tallies.groupBy("event").agg(F.sum("count").alias("count")))
+        events = add_tallies(tallies, "event")
         count = max(1, math.ceil(events.count() / events_per_shard))
         shard = F.pmod(F.xxhash64("event"), F.lit(count))
         shards = events.withColumn("shard", shard).groupBy("shard")

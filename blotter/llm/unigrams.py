@@ -60,7 +60,7 @@ class Vocabulary:
         cannot be more than that many. All other words are looked up by a join.
         """
         tallies = docs.select("text").mapInArrow(_tally_words, "word binary, count long")
-        counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
+        counts = add_tallies(tallies, "word")
         ends = F.sum(F.when(F.length("word") == 0, F.col("count")))
         tokens, distinct, texts = counts.agg(F.sum("count"), F.count("*"), ends).fillna(0).first()
         frequent = counts.where(F.col("count") >= tokens / max_common)
@@ -89,6 +89,14 @@ class Vocabulary:
         )
 
 
+def add_tallies(tallies: DataFrame, key: str) -> DataFrame:
+    """Store each key's total ``count``, from the counts that tasks have already made.
+
+    Shuffling first spares Spark a large hash table per task, which would find little to combine.
+    """
+    return materialize(tallies.repartition(key).groupBy(key).agg(F.sum("count").alias("count")))
+
+
 def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of each stretch of texts. The empty word stands for the end of a text."""
     for parts in itertools.batched(in_slices(batches), _SLICES_PER_TALLY):
