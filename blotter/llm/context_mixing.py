@@ -19,7 +19,10 @@ from blotter.llm.arrays import eight_bytes, mix, ranges, sigmoid
 from blotter.llm.texts import enclose, flatten
 
 # The bytes of context that each predictor sees.
-ORDERS = (1, 2, 3, 4, 7)
+SHORT_ORDERS, LONG_ORDERS = (1, 2, 3), (4, 7)
+ORDERS = SHORT_ORDERS + LONG_ORDERS
+# One for each order.
+Tables = list[np.ndarray]
 
 _START = b"\n" * 7
 # Never part of UTF-8. Predicting it makes the probabilities of all texts sum to at most one.
@@ -62,8 +65,17 @@ def count_bits(events: np.ndarray, weights: np.ndarray, order: int, table_bits:
 
 def compact(counts: np.ndarray) -> np.ndarray:
     """Each slot's two counts in 32 bits. Large ones are scaled down, which keeps their ratio."""
-    scale = np.maximum(counts.max(axis=1, keepdims=True) / 0xFFFF, 1)
-    return np.rint(counts / scale).astype("<u2").view("<u4").ravel()
+    large = np.flatnonzero(counts > 0xFFFF) // 2
+    cells = np.minimum(counts, 0xFFFF).astype("<u2")
+    cells[large] = np.rint(counts[large] * 0xFFFF / counts[large].max(axis=1, keepdims=True))
+    return cells.view("<u4").ravel()
+
+
+def with_long_tables(short_tables: np.ndarray, events: np.ndarray, counts: np.ndarray) -> Tables:
+    """The tables of all predictors, given the short ones and the events that the long ones saw."""
+    table_bits = short_tables.shape[1].bit_length() - 1
+    long_tables = (compact(count_bits(events, counts, order, table_bits)) for order in LONG_ORDERS)
+    return [*short_tables, *long_tables]
 
 
 @dataclass(frozen=True)
@@ -80,7 +92,7 @@ class Mixer:
         return cls(weights, np.zeros(256 * (2 * _LOGIT_LIMIT + 2), np.float32))
 
     @classmethod
-    def learn(cls, tables: np.ndarray, events: np.ndarray, counts: np.ndarray) -> "Mixer":
+    def learn(cls, tables: Tables, events: np.ndarray, counts: np.ndarray) -> "Mixer":
         """Learn from events that the tables have counted, in one pass and in a scrambled order.
 
         Each bit is predicted as if it had not been counted, or a context seen once would seem to
@@ -112,7 +124,7 @@ class Mixer:
                 mixer.corrections[:] += slope / (curvature + np.abs(slope))
         return mixer
 
-    def cost(self, tables: np.ndarray, events: np.ndarray) -> np.ndarray:
+    def cost(self, tables: Tables, events: np.ndarray) -> np.ndarray:
         """The bits that it takes to code the byte of each event."""
         costs = np.zeros(len(events), np.float32)
         for start in range(0, len(events), _EVENTS_AT_ONCE):
@@ -154,7 +166,7 @@ def _slots(events: np.ndarray, prefixes: np.ndarray, order: int, table_bits: int
 
 
 def _predictors(
-    tables: np.ndarray, events: np.ndarray, prefixes: np.ndarray, left_out: np.ndarray | None = None
+    tables: Tables, events: np.ndarray, prefixes: np.ndarray, left_out: np.ndarray | None = None
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """Each predictor's logit of a 1, and the gate, for the eight bits of each event."""
     inputs, gates = [], np.arange(8, dtype=np.uint8)[:, None]
@@ -164,7 +176,7 @@ def _predictors(
         if left_out is not None:
             zeros, ones = np.maximum(zeros - (1 - left_out), 0), np.maximum(ones - left_out, 0)
         inputs.append(np.log((ones + _PRIOR) / (zeros + _PRIOR)))
-        if order in ORDERS[-2:]:
+        if order in LONG_ORDERS:
             seen = zeros + ones
             confidence = sum((seen > step).view(np.uint8) for step in _CONFIDENCE_STEPS)
             gates = gates * (len(_CONFIDENCE_STEPS) + 1) + confidence

@@ -1,11 +1,14 @@
 """Training the context-mixing model on a whole corpus, and scoring documents with it.
 
 Training counts the corpus's events (see `blotter.llm.context_mixing`) and deals the distinct ones
-into shards. Each shard adds its bits to the predictors' tables; then each learns a mixer online,
-and the mixers are averaged. Every byte of every training text takes part in both steps.
+into shards by their last four bytes of context. A shard thus holds all that is known of its long
+contexts, and has hashed tables of its own for them: a larger corpus gets more shards, not fuller
+tables. Only the few short contexts share one set of tables. Each shard learns a mixer online, and
+the mixers are averaged. Every byte of every training text takes part in both steps.
 
 For scoring the model is frozen. So a text's score does not depend on the texts around it, nor on
-how the table is partitioned.
+how the table is partitioned. The costs of the commonest events travel with the tasks; every other
+event is sent to its shard, which gives the same cost.
 """
 
 import itertools
@@ -15,52 +18,82 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import GOLDEN_RATIO, sums
-from blotter.llm.context_mixing import ORDERS, Mixer, compact, count_bits, events_of
+from blotter.llm.arrays import GOLDEN_RATIO, offsets_of, sums
+from blotter.llm.context_mixing import (
+    LONG_ORDERS,
+    SHORT_ORDERS,
+    Mixer,
+    compact,
+    count_bits,
+    events_of,
+    with_long_tables,
+)
 from blotter.llm.documents import document_id
 from blotter.llm.texts import MEGABYTE, in_slices
 from blotter.llm.unigrams import LOOKED_UP, Vocabulary, add_tallies
-from blotter.scratch import shuffles_freed, tidied_up
+from blotter.scratch import materialize, shuffles_freed, tidied_up
 from blotter.session import overridden
 
 _PARTS = 32
 _EVENTS_HELD = 2**21
-_MEMO_BITS = 21
+_EVENTS_PER_TASK = 2**20
+_GRADES_PER_DOUBLING = 8
 # Bytes of text that are turned into events at a time; each event takes several 8-byte numbers.
 _EVENT_SLICE = MEGABYTE // 4
 
 
+@dataclass(frozen=True)
+class Predictors:
+    """Every distinct ``event`` of a corpus with its ``count``, and the short contexts' tables."""
+
+    events: DataFrame
+    shards: int
+    short_tables: Broadcast
+
+    def shard(self) -> Column:
+        """The shard of the column ``event``. Events with a long context in common share it."""
+        context = F.shiftrightunsigned("event", 8).bitwiseAND(256 ** min(LONG_ORDERS) - 1)
+        return F.pmod(F.xxhash64(context), F.lit(self.shards)).cast("int").alias("shard")
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The predictors' tables, the mixer, and the word counts of the baseline."""
+    """The predictors, their mixer, the costs of common events, and the baseline's word counts."""
 
-    tables: Broadcast
+    predictors: Predictors
     mixer: Mixer
+    common_costs: Broadcast
     vocabulary: Vocabulary
 
 
-def train(docs: DataFrame, table_bits: int = 21, events_per_shard: int = 2**20) -> LanguageModel:
+def train(
+    docs: DataFrame, table_bits: int = 21, events_per_shard: int = 2**17, max_common: int = 2**20
+) -> LanguageModel:
     """Learn from every whole text. Repeated rows count again; an empty table teaches nothing.
 
-    Each of the five tables has ``2 ** table_bits`` slots of four bytes, whatever the corpus.
+    A table has ``2 ** table_bits`` slots of four bytes, of which an event fills up to eight.
+    The costs of at most ``max_common`` events are broadcast, which changes no score.
     """
     spark = docs.sparkSession
     with shuffles_freed(spark), _small_batches(spark):
         vocabulary = Vocabulary.count(docs)
-    with shuffles_freed(spark), _small_batches(spark), tidied_up(spark):
         tallies = docs.select("text").mapInArrow(_tally_events, "event long, count long")
         events = add_tallies(tallies, "event")
-        count = max(1, math.ceil(events.count() / events_per_shard))
-        shard = F.pmod(F.xxhash64("event"), F.lit(count))
-        shards = events.withColumn("shard", shard).groupBy("shard")
-        tables = spark.sparkContext.broadcast(_count_tables(shards, table_bits))
-        mixer = _learn_mixer(shards, tables)
-    return LanguageModel(tables, mixer, vocabulary)
+        shards = max(1, math.ceil(events.count() / events_per_shard))
+        with tidied_up(spark):
+            short_tables = spark.sparkContext.broadcast(_count_short_tables(events, table_bits))
+            predictors = Predictors(events, shards, short_tables)
+            mixer = _learn_mixer(predictors)
+            common = _commonest(events, max_common).select(F.col("event").alias("row"), "event")
+            priced = total_bits(common, predictors, mixer).toArrow()
+    costs = priced["row"].to_numpy().view(np.uint64), priced["bits"].to_numpy().astype(np.float32)
+    return LanguageModel(predictors, mixer, spark.sparkContext.broadcast(costs), vocabulary)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -71,43 +104,105 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     seen in training) and ``base_score``. A null or empty text is its end alone. Repeated rows and
     null ids are like any others, and an empty table gives no rows.
     """
-    tables, mixer, common = model.tables, model.mixer, model.vocabulary.common
+    spark = docs.sparkSession
+    common_costs, common_words = model.common_costs, model.vocabulary.common
 
-    def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _Coder(tables.value, mixer)
+    def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common_events = _CommonEvents(*common_costs.value)
         for batch in in_slices(batches, 2 * MEGABYTE):
             parts = in_slices([batch], _EVENT_SLICE)
-            bits, sizes = np.hstack([coder.measure(part["text"]) for part in parts])
-            found = {"score": -bits * math.log10(2), "bits_per_byte": bits / sizes}
-            found |= common.look_up(batch["text"])
-            yield pa.record_batch({"doc_id": batch["doc_id"], **found})
+            found = pa.concat_arrays([common_events.look_up(part["text"]) for part in parts])
+            words = common_words.look_up(batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "events": found, **words})
 
-    schema = f"doc_id long, score double, bits_per_byte double, {LOOKED_UP}"
-    looked_up = docs.select(document_id(), "text").mapInArrow(scored, schema)
-    with _small_batches(docs.sparkSession):
-        return model.vocabulary.complete(looked_up)
+    schema = f"doc_id long, events {_CommonEvents.LOOKED_UP}, {LOOKED_UP}"
+    looked_up = docs.select(document_id(), "text").mapInArrow(look_up, schema)
+    with shuffles_freed(spark), _small_batches(spark):
+        # Stored, so that a retried task cannot number the rows differently.
+        rows = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
+        others = rows.select("row", F.explode("events.others").alias("event"))
+        other_bits = materialize(total_bits(others, model.predictors, model.mixer))
+    bits = F.col("events.bits") + F.coalesce("bits", F.lit(0.0))
+    return (
+        model.vocabulary.complete(rows)
+        .join(other_bits, "row", "left")
+        .select(
+            "doc_id",
+            (-bits * math.log10(2)).alias("score"),
+            (bits / F.col("events.size")).alias("bits_per_byte"),
+            "n_tokens",
+            "n_known",
+            "base_score",
+        )
+    )
+
+
+def total_bits(
+    asked: DataFrame, predictors: Predictors, mixer: Mixer, per_task: int = _EVENTS_PER_TASK
+) -> DataFrame:
+    """For each ``row`` of ``asked``, the ``bits`` that it takes to code every ``event`` it has.
+
+    A shard that is asked for more than ``per_task`` events is copied, and the rows are dealt among
+    its copies. ``asked`` is read twice.
+    """
+    short_tables = predictors.short_tables
+
+    def price(request: pa.Table, known: pa.Table) -> pa.Table:
+        tables = with_long_tables(short_tables.value, *_unpacked(known))
+        event, events = pd.factorize(request["wanted"].to_numpy())
+        row, rows = pd.factorize(request["row"].to_numpy())
+        costs = mixer.cost(tables, events.view(np.uint64))
+        return pa.table({"row": rows, "bits": np.bincount(row, costs[event]).astype(float)})
+
+    wanted = asked.select("row", F.col("event").alias("wanted"), predictors.shard())
+    needed = F.ceil(F.count("*") / per_task).cast("int").alias("copies")
+    copies = materialize(wanted.groupBy("shard").agg(needed))
+    dealt = wanted.join(copies, "shard").select(
+        "shard", F.pmod(F.hash("row"), "copies").alias("copy"), "row", "wanted"
+    )
+    copied = (
+        predictors.events.select("event", "count", predictors.shard())
+        .join(copies, "shard")
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+        .select("shard", "copy", "event", "count")
+    )
+    meetings = _spread(dealt, "shard", "copy").cogroup(_spread(copied, "shard", "copy"))
+    shares = meetings.applyInArrow(price, "row long, bits double")
+    return shares.groupBy("row").agg(F.sum("bits").alias("bits"))
+
+
+class _CommonEvents:
+    """The costs that a task knows without asking a shard."""
+
+    LOOKED_UP = "struct<size: long, bits: double, others: array<long>>"
+
+    def __init__(self, events: np.ndarray, costs: np.ndarray):
+        # An odd factor keeps events distinct, and scatters similar ones over the hash index.
+        self._index = pd.Index(events * GOLDEN_RATIO)
+        self._costs = np.append(costs.astype(float), 0.0)
+
+    def look_up(self, texts: pa.Array) -> pa.StructArray:
+        """Each text's number of events, the total bits of the common ones, and all others."""
+        events, offsets = events_of(texts)
+        found = self._index.get_indexer(events * GOLDEN_RATIO)
+        missing = found < 0
+        others = pa.ListArray.from_arrays(offsets_of(missing)[offsets], events[missing].view("i8"))
+        fields = [np.diff(offsets), sums(self._costs[found], offsets), others]
+        return pa.StructArray.from_arrays(fields, ["size", "bits", "others"])
 
 
-class _Coder:
-    """Works out the cost of texts, and remembers that of recent events."""
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Groups that take much work for their size, which Spark must not merge into a few tasks."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).groupBy(*keys)
 
-    def __init__(self, tables: np.ndarray, mixer: Mixer):
-        self._tables, self._mixer = tables, mixer
-        self._events = np.zeros(1 << _MEMO_BITS, np.uint64)
-        self._costs = np.full(1 << _MEMO_BITS, mixer.cost(tables, self._events[:1])[0])
 
-    def measure(self, texts: pa.Array) -> np.ndarray:
-        """The total bits and the number of events of each text, in two rows."""
-        events, offsets = events_of(texts)
-        slots = (events * GOLDEN_RATIO >> 64 - _MEMO_BITS).view(np.int64)
-        costs = self._costs.take(slots)
-        missing = np.flatnonzero(self._events.take(slots) != events)
-        unknown, number = np.unique(events[missing], return_inverse=True)
-        costs[missing] = self._mixer.cost(self._tables, unknown)[number]
-        self._events[slots[missing]] = events[missing]
-        stored = missing[self._events[slots[missing]] == events[missing]]
-        self._costs[slots[stored]] = costs[stored]
-        return np.array([sums(costs.astype(float), offsets), np.diff(offsets)])
+def _commonest(events: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` events. Counts fall into some 500 grades, taken while they fit."""
+    grade = F.floor(F.log2("count") * _GRADES_PER_DOUBLING)
+    grades = sorted(events.groupBy(grade).agg(F.count("*")).collect(), reverse=True)
+    totals = itertools.accumulate(size for _, size in grades)
+    return events.where(grade.isin([n for (n, _), total in zip(grades, totals) if total <= limit]))
 
 
 def _small_batches(spark: SparkSession) -> AbstractContextManager:
@@ -135,40 +230,47 @@ def _tally_events(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from tally.to_batches(max_chunksize=2**17)
 
 
-def _count_tables(shards: GroupedData, table_bits: int) -> np.ndarray:
-    """Sum the shards' tables. A part is the same stretch of all tables, so parts weigh alike."""
+def _count_short_tables(events: DataFrame, table_bits: int) -> np.ndarray:
+    """Sum the tasks' tables. A part is the same stretch of all tables, so parts weigh alike."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         events, counts = _unpacked(pa.Table.from_batches(batches))
-        for table, order in enumerate(ORDERS):
+        for table, order in enumerate(SHORT_ORDERS):
             stretches = np.split(count_bits(events, counts, order, table_bits), _PARTS)
             for part, stretch in enumerate(stretches):
                 content = stretch.astype(np.float32).tobytes()
                 yield pa.record_batch({"part": [part], "table": [table], "counts": [content]})
 
     def add_up(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(ORDERS), (2 << table_bits) // _PARTS))
+        total = np.zeros((len(SHORT_ORDERS), (2 << table_bits) // _PARTS))
         for batch in batches:
             for table, content in zip(batch["table"].to_pylist(), batch["counts"]):
                 total[table] += np.frombuffer(content.as_buffer(), np.float32)
         yield pa.record_batch({"part": key, "counts": [compact(total.reshape(-1, 2)).tobytes()]})
 
-    stretches = shards.applyInArrow(count, "part long, table long, counts binary")
+    shortened = F.col("event").bitwiseAND(256 ** (max(SHORT_ORDERS) + 1) - 1).alias("event")
+    short = add_tallies(events.select(shortened, "count"), "event")
+    lots = max(1, math.ceil(short.count() / _EVENTS_PER_TASK))
+    dealt = short.withColumn("lot", F.pmod(F.xxhash64("event"), F.lit(lots))).groupBy("lot")
+    stretches = dealt.applyInArrow(count, "part long, table long, counts binary")
     summed = stretches.groupBy("part").applyInArrow(add_up, "part long, counts binary")
-    tables = np.zeros((len(ORDERS), _PARTS, (1 << table_bits) // _PARTS), "<u4")
+    tables = np.zeros((len(SHORT_ORDERS), _PARTS, (1 << table_bits) // _PARTS), "<u4")
     for part, counts in summed.collect():
-        tables[:, part] = np.frombuffer(counts, "<u4").reshape(len(ORDERS), -1)
-    return tables.reshape(len(ORDERS), -1)
+        tables[:, part] = np.frombuffer(counts, "<u4").reshape(len(SHORT_ORDERS), -1)
+    return tables.reshape(len(SHORT_ORDERS), -1)
 
 
-def _learn_mixer(shards: GroupedData, tables: Broadcast) -> Mixer:
+def _learn_mixer(predictors: Predictors) -> Mixer:
     """The mean of the mixers that the shards learn."""
+    short_tables = predictors.short_tables
 
     def learn(shard: pa.Table) -> pa.Table:
-        mixer = Mixer.learn(tables.value, *_unpacked(shard))
+        events, counts = _unpacked(shard)
+        mixer = Mixer.learn(with_long_tables(short_tables.value, events, counts), events, counts)
         values = np.append(mixer.weights, mixer.corrections).astype(float)
         return pa.table({"parameter": np.arange(len(values)), "value": values})
 
+    shards = _spread(predictors.events.select("event", "count", predictors.shard()), "shard")
     learned = shards.applyInArrow(learn, "parameter long, value double")
     means = learned.groupBy("parameter").agg(F.avg("value").alias("value")).toArrow()
     start = Mixer.untrained()

@@ -69,10 +69,11 @@ class Vocabulary:
         common = CommonWords(words, np.log10(table["count"].to_numpy() + 1), texts)
         return cls(counts, common, tokens, distinct)
 
-    def complete(self, looked_up: DataFrame) -> DataFrame:
-        """Turn the columns `LOOKED_UP` into ``n_tokens``, ``n_known`` and ``base_score``."""
-        # Stored, so that a retried task cannot number the rows differently.
-        rows = materialize(looked_up.withColumn("row", F.monotonically_increasing_id()))
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Turn the columns `LOOKED_UP` into ``n_tokens``, ``n_known`` and ``base_score``.
+
+        Each of the ``rows`` has its own number, ``row``. They are read twice.
+        """
         others = (
             rows.select("row", F.explode("other_words").alias("word"))
             .join(self.counts.hint("shuffle_hash"), "word")
@@ -85,7 +86,7 @@ class Vocabulary:
             rows.join(others, "row", "left")
             .withColumn("n_known", F.col("n_known") + F.coalesce("known", F.lit(0)))
             .withColumn("base_score", log_counts - F.col("n_tokens") * log_total)
-            .drop("row", "log_counts", "other_words", "known", "logs")
+            .drop("log_counts", "other_words", "known", "logs")
         )
 
 

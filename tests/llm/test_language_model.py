@@ -8,9 +8,10 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from blotter.llm import language_model, queries, tables
-from blotter.llm.context_mixing import Mixer, events_of
+from blotter.llm.context_mixing import Mixer, events_of, with_long_tables
 from blotter.llm.unigrams import Vocabulary
 from tests.comparison import values
 from tests.llm.corpora import assert_same_rows, frame, lower, prose, read_rows, words_of
@@ -28,8 +29,30 @@ def token_counts(texts):
     return Counter(token for text in texts for token in [*words_of(lower(text)), ""])
 
 
+def shards_of(model, events):
+    contexts, number = np.unique(events >> 8 & 0xFFFFFFFF, return_inverse=True)
+    hashes = np.array([xxhash.xxh64_intdigest(c.tobytes(), 42) for c in contexts], np.uint64)
+    return hashes.view(np.int64)[number] % model.predictors.shards
+
+
+def shard_tables(model):
+    known = model.predictors.events.toArrow()
+    events, counts = known["event"].to_numpy().view(np.uint64), known["count"].to_numpy()
+    short, shards = model.predictors.short_tables.value, shards_of(model, events)
+    for shard in range(model.predictors.shards):
+        yield with_long_tables(short, events[shards == shard], counts[shards == shard])
+
+
+def costs(model, events):
+    """The bits of each event, worked out in this process."""
+    shards, bits = shards_of(model, events), np.zeros(len(events))
+    for shard, of_shard in enumerate(shard_tables(model)):
+        bits[shards == shard] = model.mixer.cost(of_shard, events[shards == shard])
+    return bits
+
+
 def bits_per_byte(model, texts):
-    return model.mixer.cost(model.tables.value, events_of(pa.array(texts))[0]).mean()
+    return costs(model, events_of(pa.array(texts))[0]).mean()
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +99,7 @@ def test_an_event_holds_four_earlier_bytes_and_more_of_a_long_word():
 @pytest.mark.parametrize("context", [b" the", b"\n\n\n\n", b"\x01\x02zq"])
 def test_the_probabilities_of_the_next_byte_sum_to_one(model, context):
     events = np.uint64(int.from_bytes(context) << 8) + np.arange(256, dtype=np.uint64)
-    bits = model.mixer.cost(model.tables.value, events)
+    bits = costs(model, events)
     assert (2.0**-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -99,8 +122,9 @@ def test_garbled_text_costs_far_more(model, unseen_texts):
 def test_a_score_is_the_sum_over_the_texts_own_events(spark, model, unseen_texts):
     texts = [*unseen_texts, "", prose(1, 250_000), *unseen_texts[:9]]
     scores = language_model.score(frame(spark, list(enumerate(texts))).coalesce(1), model)
-    bits = np.array([bits_per_byte(model, [text]) for text in texts])
+    events = np.concatenate([events_of(pa.array([text]))[0] for text in texts])
     sizes = np.array([len(text.encode()) + 1 for text in texts])
+    bits = np.array([own.mean() for own in np.split(costs(model, events), sizes.cumsum()[:-1])])
     _, found_scores, found_bits = zip(*values(scores, "doc_id", "score", "bits_per_byte"))
     np.testing.assert_allclose(found_bits, bits, rtol=1e-5)
     np.testing.assert_allclose(found_scores, -bits * sizes * math.log10(2), rtol=1e-5)
@@ -111,5 +135,25 @@ def test_shards_count_the_same_tables_and_learn_as_good_a_mixer(
 ):
     docs = tables.documents(spark, medium_data).where("doc_id % 5 > 0").repartition(5)
     sharded = language_model.train(docs, events_per_shard=100_000)
-    np.testing.assert_array_equal(sharded.tables.value, model.tables.value)
+    np.testing.assert_array_equal(*(m.predictors.short_tables.value for m in (sharded, model)))
     assert bits_per_byte(sharded, unseen_texts) < 1.02 * bits_per_byte(model, unseen_texts)
+
+
+def test_a_larger_corpus_gets_more_tables_instead_of_full_ones(
+    spark, medium_data, model, unseen_texts
+):
+    docs = tables.documents(spark, medium_data).where("doc_id % 5 = 1")
+    smaller = language_model.train(docs, max_common=1000)
+    assert 0 < len(smaller.common_costs.value[0]) <= 1000
+    assert smaller.predictors.shards < model.predictors.shards
+    assert all((of_shard[-1] > 0).mean() < 0.5 for of_shard in shard_tables(model))
+    assert bits_per_byte(model, unseen_texts) < bits_per_byte(smaller, unseen_texts)
+
+
+def test_copies_of_a_hot_shard_give_the_same_bits(spark, model, unseen_texts, as_on_a_cluster):
+    events = events_of(pa.array([*unseen_texts[:3], "z" * 20_000]))[0]
+    rows = np.arange(len(events)) % 50
+    asked = spark.createDataFrame(pa.table({"row": rows, "event": events.view(np.int64)}))
+    found = language_model.total_bits(asked, model.predictors, model.mixer, per_task=5000)
+    expected = np.bincount(rows, costs(model, events))
+    np.testing.assert_allclose([bits for _, bits in sorted(found.collect())], expected, rtol=1e-6)
