@@ -3,9 +3,11 @@
 import uuid
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +55,12 @@ def score_late_reports(
 
     probability, figures = F.lit(late / size if size else 0.5), {}
     if 0 < late < size:
-        # Hashing needs no vocabulary, so it costs no pass over the data and takes unseen values.
-        hasher = FeatureHasher(inputCols=[*features], outputCol="features", numFeatures=_HASH_SLOTS)
+        # Hashing bounds the model's size and takes unseen values. Slots that no example fills
+        # would keep a weight of zero, so they are left out instead of being sent in every pass.
+        hasher = FeatureHasher(inputCols=[*features], outputCol="slots", numFeatures=_HASH_SLOTS)
+        (uses,) = hasher.transform(training).agg(Summarizer.numNonZeros(F.col("slots"))).first()
+        filled = uses.toArray().nonzero()[0].tolist()
+        slicer = VectorSlicer(inputCol="slots", outputCol="features", indices=filled)
         learner = LogisticRegression(
             family="binomial",
             regParam=1 / (_PRIOR_DEVIATION**2 * size),
@@ -62,13 +68,13 @@ def score_late_reports(
             tol=tolerance,
             maxIter=max_passes,
         )
-        model = learner.fit(hasher.transform(training))
+        model = Pipeline(stages=[hasher, slicer, learner]).fit(training)
         model_path = workspace.path(f"models/late_reports/{uuid.uuid4().hex}")
         model.save(model_path)
-        passes = model.summary.totalIterations
+        passes = model.stages[-1].summary.totalIterations
         figures = {"model": model_path, "passes": passes, "converged": passes < max_passes}
         # The fitted model's training summary holds the session, which cannot be sent to tasks.
-        scored = LogisticRegressionModel.load(model_path).transform(hasher.transform(scored))
+        scored = PipelineModel.load(model_path).transform(scored)
         probability = vector_to_array(F.col("probability"))[1]
     scores = scored.select("first_id", "is_late", probability.alias("late_probability"))
     return workspace.finish("score_late_reports", scores, training_incidents=size, **figures)
