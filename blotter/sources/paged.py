@@ -17,7 +17,7 @@ from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -175,7 +175,7 @@ def scan(
         "page_no", F.posexplode(objects).alias("record_no", "record")
     )
     place = ["page_no", "record_no"]
-    records = materialize(conform(texts.select(*place, "record.*"), schema, place))
+    records = materialize(conform(texts.select(*place, "record.*"), schema, place), "zstd")
     fetched = records.groupBy("page_no").agg(
         F.count("*").alias("rows_fetched"),
         F.min_by(row_id, "record_no").alias("first_id"),
@@ -188,7 +188,7 @@ def scan(
             f"{row_count} announced. If the service caps its pages, use a smaller batch size."
         )
 
-    merged = target.replace(records.groupBy(schema.names).agg(F.min("page_no").alias("page_no")))
+    merged = target.replace(_without_repeats(records, schema.names, row_id))
     new = merged.groupBy("page_no").agg(F.count("*").alias("new_rows"))
     return (
         account.join(new, "page_no", "left")
@@ -197,6 +197,31 @@ def scan(
     )
 
 
+def _without_repeats(records: DataFrame, columns: list[str], row_id: str) -> DataFrame:
+    """The distinct records, each with the first ``page_no`` that it was on.
+
+    A record whose id came only once has no copy. Each page's longest stretch of such records,
+    usually all between its two overlaps, stays in place. The rest is shuffled and compared in full.
+    """
+    place = F.min("page_no").alias("page_no"), F.min("record_no").alias("record_no")
+    singles = records.groupBy(row_id).agg(F.count("*").alias("_times"), *place).where("_times = 1")
+    rank = F.row_number().over(Window.partitionBy("page_no").orderBy("record_no"))
+    bounds = F.min("record_no").alias("first"), F.max("record_no").alias("last")
+    longest = F.max_by(F.struct("first", "last"), F.col("last") - F.col("first"))
+    one_row_per_page = materialize(
+        singles.withColumn("_skipped", F.col("record_no") - rank)
+        .groupBy("page_no", "_skipped")
+        .agg(*bounds)
+        .groupBy("page_no")
+        .agg(longest.alias("_stretch"))
+    )
+    marked = records.join(F.broadcast(one_row_per_page), "page_no", "left")
+    inside = F.col("record_no").between(F.col("_stretch.first"), F.col("_stretch.last"))
+    rest = marked.where(~inside.eqNullSafe(True))
+    compared = rest.groupBy(columns).agg(F.min("page_no").alias("page_no"))
+    return marked.where(inside).select(compared.columns).union(compared)
+
+
 def _offset(page_no: Column, batch_size: int) -> Column:
     return F.greatest(page_no.cast("long") * batch_size - batch_size // 10, F.lit(0))
 

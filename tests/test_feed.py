@@ -9,6 +9,7 @@ from unittest.mock import MagicMock, patch
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql.classic.dataframe import DataFrame
 
 from blotter.plans.etl import extract
 from blotter.plans.quality import source_audits
@@ -64,6 +65,30 @@ def test_a_scan_stores_each_record_once(workspace):
     assert [r.asDict() for r in target.read().drop("page_no").sort("dr_no").collect()] == REPORTS
 
 
+def test_a_scan_compares_only_the_overlaps_in_full(workspace):
+    reports, target = [report(f"{number:03d}") for number in range(950)], workspace.table("scan")
+    with patch.object(DataFrame, "groupBy", autospec=True, side_effect=DataFrame.groupBy) as group:
+        paged.scan(ListService(reports), WINDOW, SOURCE_SCHEMA, "dr_no", target, batch_size=100)
+    calls = [call.args for call in group.call_args_list]
+    (compared,) = [rows for rows, key, *_ in calls if key == SOURCE_SCHEMA.names]
+    assert compared.count() == 2 * (30 + 8 * 20)
+    assert [r.asDict() for r in target.read().drop("page_no").sort("dr_no").collect()] == reports
+
+
+def test_a_scan_merges_distant_copies_and_keeps_versions_that_share_an_id(workspace):
+    amended, unnumbered = {**REPORTS[5], "vict_age": 99}, report(None)
+    reports = [*REPORTS[:10], REPORTS[3], unnumbered, *REPORTS[10:], amended, REPORTS[7]]
+    reports += [unnumbered, {**unnumbered, "vict_age": 99}, report("last")]
+    target = workspace.table("scan")
+    paged.scan(ListService(reports), WINDOW, SOURCE_SCHEMA, "dr_no", target, batch_size=10)
+    first_pages = {}
+    for page_no in range(5):
+        for row in reports[max(10 * page_no - 1, 0) :][:12]:
+            first_pages.setdefault(tuple(row[name] for name in SOURCE_SCHEMA.names), page_no)
+    expected = [(*row, page_no) for row, page_no in first_pages.items()]
+    assert sorted(map(tuple, target.read().collect()), key=repr) == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize(
     "service, message",
     [
