@@ -110,6 +110,21 @@ def test_a_table_keeps_its_buckets_and_needs_no_catalog_entry(spark, tmp_path):
     assert (table().bucket_count(), values(found, "id")) == (3, list(range(40, 90)))
 
 
+def test_a_larger_table_gets_more_buckets_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("blotter.session._VALUES_PER_TASK", 2_000)
+    size = 5_000 * spark.sparkContext.defaultParallelism
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    table = KeyedTable(spark, str(tmp_path), fields(id=LONG, version=LONG), "id")
+    assert table.read(keys=spark.range(3)).isEmpty()
+    table.merge(spark.range(size).withColumn("version", F.lit(1).cast(LONG)))
+    files = spark.read.parquet(str(tmp_path / "base")).groupBy("_metadata.file_name").count()
+    assert max(values(files, "count")) < 1_250
+    table.merge(spark.range(size - 5, size + 5).withColumn("version", F.lit(2).cast(LONG)))
+    versions = values(table.read().groupBy("version").count(), "version", "count")
+    assert versions == [(1, size - 5), (2, 10)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+
+
 @settings(max_examples=8, deadline=None, derandomize=True)
 @given(strategies.lists(strategies.text('a ,"\\\n\r\t\0#é\ufeff') | strategies.none(), min_size=60))
 def test_any_text_survives_a_csv_output(spark, tmp_path_factory, texts):
